@@ -11,7 +11,6 @@ from __future__ import annotations
 
 import unicodedata
 
-import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql.functions import pandas_udf
 
@@ -23,11 +22,26 @@ def fold_text(value: str | None) -> str | None:
     return " ".join(unicodedata.normalize("NFC", value).split()).casefold()
 
 
-@pandas_udf("string")
-def _fold_series(values: pd.Series) -> pd.Series:
-    return values.map(fold_text, na_action="ignore")
+def _fold_udf():
+    # Built in a closure so the function ships to Python workers by value and
+    # executors need no copy of this package.
+    def fold(values):
+        import unicodedata as ud
+
+        def one(v):
+            return " ".join(ud.normalize("NFC", v).split()).casefold()
+
+        return values.map(one, na_action="ignore")
+
+    return pandas_udf(fold, "string")
+
+
+_FOLD = None
 
 
 def folded_name(c: Column) -> Column:
     """Column expression folding names to a matching key (see :func:`fold_text`)."""
-    return _fold_series(c)
+    global _FOLD
+    if _FOLD is None:
+        _FOLD = _fold_udf()
+    return _FOLD(c)

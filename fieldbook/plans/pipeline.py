@@ -24,7 +24,7 @@ from fieldbook.operators import timeseries as TS
 from fieldbook.operators.roles import Roles
 from fieldbook.plans.quality import occurrences, valid_records, validated
 from fieldbook.sources.sinks import check_output_format, read_report, write_report
-from fieldbook.sources.workspace import fresh_dir
+from fieldbook.sources.workspace import fresh_dir, stable
 
 REPORT_NAMES = (
     "01_total_por_region",
@@ -35,13 +35,6 @@ REPORT_NAMES = (
 )
 
 
-def _stable(df: DataFrame) -> DataFrame:
-    """Cut lineage of a small aggregate: reliable checkpoint if a folder is set."""
-    if df.sparkSession.sparkContext.getCheckpointDir():
-        return df.checkpoint(eager=True)
-    return df.cache()
-
-
 def build_reports(
     df: DataFrame, rules: Q.QualityRules = Q.DEFAULT_RULES, k: float = TS.DEFAULT_K, top_n: int = 10
 ) -> dict[str, DataFrame]:
@@ -62,7 +55,7 @@ def build_reports(
         "m",
         "is_valid",
     ).agg(F.count(F.lit(1)).alias("n"), F.grouping_id().alias("gid"))
-    counts = _stable(counts)
+    counts = stable(counts)
     # grouping_id bits follow (region, entity, y, m, is_valid): 1 marks an absent column.
     by_region = counts.where(F.col("gid") == 0b01110)
     by_entity = counts.where(F.col("gid") == 0b10110)

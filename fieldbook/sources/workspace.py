@@ -27,3 +27,15 @@ def shared_dir(spark: SparkSession) -> str:
 def fresh_dir(spark: SparkSession, label: str) -> str:
     """A new, unused folder path under the shared folder."""
     return f"{shared_dir(spark)}/{label}-{uuid.uuid4().hex[:12]}"
+
+
+def stable(df):
+    """Cut the lineage of an intermediate result.
+
+    With a shared checkpoint folder the data is written there reliably, so a
+    lost executor does not force recomputation from the start; without one
+    (a bare local session) the result is cached instead.
+    """
+    if df.sparkSession.sparkContext.getCheckpointDir():
+        return df.checkpoint(eager=True)
+    return df.cache()

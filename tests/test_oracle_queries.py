@@ -3,7 +3,9 @@
 import pytest
 
 from fieldbook.plans import quality as PQ
+from fieldbook.plans import records as PRC
 from fieldbook.plans import reports as PR
+from fieldbook.plans import taxonomy as PT
 from tests.oracle import assert_matches
 
 CASES = [
@@ -46,3 +48,22 @@ def test_job_matches_sql(spark, sf001, job, sql, ordered):
 def test_job_matches_sql_on_odd_rows(spark, data_root, job, sql, ordered):
     folder = f"{data_root}/odd"
     assert_matches(job(spark, folder), folder, sql, ordered=ordered)
+
+
+MORE = [
+    (PRC.basis_of_record_mix, PRC.BASIS_OF_RECORD_MIX_SQL),
+    (PRC.issue_flag_counts, PRC.ISSUE_FLAG_COUNTS_SQL),
+    (PRC.invalid_rate_by_dataset, PRC.INVALID_RATE_BY_DATASET_SQL),
+    (PRC.dataset_quality_scorecard, PRC.DATASET_QUALITY_SCORECARD_SQL),
+    (PRC.publication_lag_by_dataset, PRC.PUBLICATION_LAG_BY_DATASET_SQL),
+    (PRC.exact_duplicate_rows, PRC.EXACT_DUPLICATE_ROWS_SQL),
+    (PRC.curation_verdict_summary, PRC.CURATION_VERDICT_SUMMARY_SQL),
+    (PT.taxon_name_match, PT.TAXON_NAME_MATCH_SQL),
+    (PT.canonical_region_totals, PT.CANONICAL_REGION_TOTALS_SQL),
+    (PT.coordinates_outside_province, PT.COORDINATES_OUTSIDE_PROVINCE_SQL),
+]
+
+
+@pytest.mark.parametrize("job,sql", MORE, ids=[c[0].__name__ for c in MORE])
+def test_more_jobs_match_sql(spark, sf001, job, sql):
+    assert_matches(job(spark, sf001), sf001, sql)
