@@ -210,3 +210,6 @@ SELECT 'occurrence' AS source, stateProvince AS region, scientificName AS entity
 UNION ALL
 SELECT 'partner_records', provincia, taxon, fecha, countryCode, decimalLatitude, decimalLongitude
 FROM partner_records"""
+
+STREAMED_VALIDATION_SQL = "WITH " + VALIDATED_SQL + """
+SELECT recordKey, lastInterpreted, event_date, is_valid, invalid_reason FROM validated"""
