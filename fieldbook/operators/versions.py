@@ -34,24 +34,30 @@ def exact_duplicates(df: DataFrame) -> DataFrame:
     )
 
 
+def latest_rows(df: DataFrame) -> DataFrame:
+    """One row per recordKey: the version with the greatest lastInterpreted.
+
+    A ``max_by`` over (lastInterpreted, fingerprint): partially aggregated on
+    every task, and deterministic when different versions tie on time.
+    """
+    cols = df.columns
+    fp = df.withColumn("_fp", fingerprint(df))
+    latest = fp.groupBy(KEY).agg(
+        F.max_by(F.struct(*[F.col(c) for c in cols if c != KEY]), F.struct(ORDER, "_fp")).alias("_row")
+    )
+    return latest.select(KEY, "_row.*").select(*cols)
+
+
 def current_versions(df: DataFrame) -> DataFrame:
     """One row per recordKey: its latest version and the number of distinct versions.
 
-    The latest row is a ``max_by`` over (lastInterpreted, fingerprint), which
-    is partially aggregated on every task and deterministic under ties.
     Versions are counted as distinct (recordKey, fingerprint) pairs in two
     aggregation levels.  Both results are keyed by recordKey, and so is the
     join that puts them together.
     """
-    cols = df.columns
     fp = df.withColumn("_fp", fingerprint(df))
-    latest = fp.groupBy(KEY).agg(
-        F.max_by(F.struct(*[F.col(c) for c in cols if c != KEY]), F.struct(ORDER, "_fp")).alias("_row")
-    )
-    versions = (
-        fp.select(KEY, "_fp").distinct().groupBy(KEY).agg(F.count(F.lit(1)).alias("versions"))
-    )
-    return latest.join(versions, KEY).select(KEY, "_row.*", "versions").select(*cols, "versions")
+    versions = fp.select(KEY, "_fp").distinct().groupBy(KEY).agg(F.count(F.lit(1)).alias("versions"))
+    return latest_rows(df).join(versions, KEY)
 
 
 def repeated_record_ids(df: DataFrame) -> DataFrame:
