@@ -92,10 +92,17 @@ def _diagonal_edges(points: DataFrame, cells: DataFrame, tol: float, di: int) ->
     return hits.join(a_cells, keys).join(b_cells, keys).select("src", "dst")
 
 
-def connected_labels(nodes: DataFrame, edges: DataFrame) -> DataFrame:
-    """Smallest node id reachable from each node, by iterative label propagation."""
-    both = edges.unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
-    labels = stable(nodes.select("node", F.col("node").alias("label")))
+def connected_labels(edges: DataFrame) -> DataFrame:
+    """Smallest node id reachable from each node that has an edge.
+
+    Labels start as the node ids and repeatedly take the smallest label
+    among neighbours until no label changes; the number of rounds is the
+    largest component's diameter, small for near-duplicates.
+    """
+    both = stable(
+        edges.unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst"))).distinct()
+    )
+    labels = stable(both.select(F.col("src").alias("node")).distinct().withColumn("label", F.col("node")))
     while True:
         offered = both.join(labels, both.src == labels.node).select(
             F.col("dst").alias("node"), F.col("label")
@@ -134,9 +141,11 @@ def duplicate_clusters(points: DataFrame, tol: float = TOLERANCE) -> DataFrame:
         .unionByName(_diagonal_edges(pts, cells, tol, +1))
         .unionByName(_diagonal_edges(pts, cells, tol, -1))
     )
-    labels = connected_labels(cells.select("node"), edges)
+    labels = connected_labels(edges)
     keyed = pts.join(cells.select(*GROUP, "ci", "cj", "node"), [*GROUP, "ci", "cj"])
-    labelled = keyed.join(labels, "node").select("recordKey", F.col("label").alias("cluster_id"))
+    labelled = keyed.join(labels, "node", "left").select(
+        "recordKey", F.coalesce("label", "node").alias("cluster_id")
+    )
     sizes = labelled.groupBy("cluster_id").agg(F.count(F.lit(1)).alias("cluster_size"))
     return labelled.join(sizes, "cluster_id").where(F.col("cluster_size") >= 2).select(
         "recordKey", "cluster_id", "cluster_size"
