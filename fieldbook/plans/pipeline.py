@@ -22,7 +22,7 @@ from fieldbook.operators import quality as Q
 from fieldbook.operators import reports as R
 from fieldbook.operators import timeseries as TS
 from fieldbook.operators.roles import Roles
-from fieldbook.plans.quality import occurrences, valid_records, validated
+from fieldbook.plans.quality import VALIDATED_SQL, occurrences, valid_records, validated
 from fieldbook.sources.sinks import check_output_format, read_report, write_report
 from fieldbook.sources.workspace import fresh_dir, stable
 
@@ -220,3 +220,31 @@ def replicate_rows(spark: SparkSession, tables: str, n: int = 1) -> DataFrame:
 
 def repartition_rows(spark: SparkSession, tables: str, n: int = 8) -> DataFrame:
     return L.repartition_rows(valid_records(spark, tables), n)
+
+
+# Reference SQL (DuckDB dialect) for the jobs above.
+VALIDATE_AND_QUARANTINE_SQL = "WITH " + VALIDATED_SQL + """
+SELECT CASE WHEN is_valid THEN 'valid' ELSE 'invalid' END AS side, invalid_reason, count(*) AS records
+FROM validated GROUP BY ALL"""
+
+CSV_SINGLE_FILE_SINK_SQL = "WITH " + VALIDATED_SQL + """
+SELECT CAST(1 AS BIGINT) AS part_files, CAST(1 AS BIGINT) AS header_lines,
+  count(DISTINCT coalesce(stateProvince, 'SIN_REGION')) AS data_lines
+FROM validated"""
+
+SINK_SAVE_MODES_SQL = "WITH " + VALIDATED_SQL + """,
+n AS (SELECT count(DISTINCT stateProvince) AS n FROM valid)
+SELECT 'overwrite' AS mode, n AS rows FROM n
+UNION ALL SELECT 'append', 2 * n FROM n"""
+
+REPORT_JOB_SQL = "WITH " + VALIDATED_SQL + """,
+series AS (SELECT y, m, count(*) AS total FROM valid_ym
+           WHERE y IS NOT NULL AND m IS NOT NULL GROUP BY y, m),
+stats AS (SELECT avg(total) AS mu, stddev_samp(total) AS sigma FROM series)
+SELECT '01_total_por_region' AS dataset, (SELECT count(DISTINCT stateProvince) FROM valid) AS rows
+UNION ALL SELECT '02_top10_entidades', (SELECT least(count(DISTINCT scientificName), 10) FROM valid)
+UNION ALL SELECT '03_pct_invalidas_por_region',
+  (SELECT count(DISTINCT coalesce(stateProvince, 'SIN_REGION')) FROM validated)
+UNION ALL SELECT '04_conteo_mensual', (SELECT count(*) FROM series)
+UNION ALL SELECT '05_spikes_mensuales',
+  (SELECT count(*) FROM series, stats WHERE sigma IS NOT NULL AND total >= mu + 2.0 * sigma)"""

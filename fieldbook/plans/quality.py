@@ -213,3 +213,31 @@ FROM partner_records"""
 
 STREAMED_VALIDATION_SQL = "WITH " + VALIDATED_SQL + """
 SELECT recordKey, lastInterpreted, event_date, is_valid, invalid_reason FROM validated"""
+
+VALID_RECORDS_SQL = "WITH " + VALIDATED_SQL + """
+SELECT * FROM validated WHERE is_valid"""
+
+INVALID_RECORDS_SQL = "WITH " + VALIDATED_SQL + """
+SELECT * FROM validated WHERE NOT is_valid"""
+
+VALIDATE_WITH_RULE_SWITCHES_SQL = "WITH " + EVENT_DATES_SQL + """,
+switches AS (
+  SELECT e.e AS require_entity, c.c AS require_country_ec, k.k AS require_coords, d.d AS require_eventdate
+  FROM (VALUES (true), (false)) e(e), (VALUES (true), (false)) c(c),
+       (VALUES (true), (false)) k(k), (VALUES (true), (false)) d(d)),
+judged AS (
+  SELECT s.*,
+    coalesce(stateProvince IS NOT NULL
+      AND (NOT require_entity OR scientificName IS NOT NULL)
+      AND (NOT require_country_ec OR countryCode = 'EC')
+      AND (NOT require_coords OR (decimalLatitude IS NOT NULL AND decimalLongitude IS NOT NULL))
+      AND (NOT require_eventdate OR event_date IS NOT NULL), false) AS is_valid,
+    CASE WHEN stateProvince IS NULL THEN 'MISSING_REGION'
+         WHEN require_entity AND scientificName IS NULL THEN 'MISSING_ENTITY'
+         WHEN require_country_ec AND countryCode <> 'EC' THEN 'NOT_EC'
+         WHEN require_coords AND (decimalLatitude IS NULL OR decimalLongitude IS NULL) THEN 'MISSING_COORDS'
+         WHEN require_eventdate AND event_date IS NULL THEN 'BAD_DATE' END AS invalid_reason
+  FROM dated, switches s)
+SELECT require_entity, require_country_ec, require_coords, require_eventdate, is_valid, invalid_reason,
+  count(*) AS records
+FROM judged GROUP BY ALL"""

@@ -112,3 +112,33 @@ WITH current AS (
 SELECT c.datasetKey, f.verdict, count(*) AS flags, count(DISTINCT f.recordKey) AS records
 FROM curation_flags f LEFT JOIN current c USING (recordKey)
 GROUP BY ALL"""
+
+OCCURRENCE_COLUMNS = (
+    "recordKey", "datasetKey", "occurrenceID", "basisOfRecord", "institutionCode", "catalogNumber",
+    "recordedBy", "kingdom", "family", "genus", "species", "scientificName", "taxonRank", "taxonKey",
+    "countryCode", "stateProvince", "locality", "decimalLatitude", "decimalLongitude",
+    "coordinateUncertaintyInMeters", "eventDate", "year", "month", "day", "issue", "lastInterpreted",
+)
+
+
+def _changed_sql(column: str) -> str:
+    return (
+        f"CASE WHEN count(DISTINCT {column}) + max(CASE WHEN {column} IS NULL THEN 1 ELSE 0 END) > 1 "
+        f"THEN '{column}' END"
+    )
+
+
+REPEATED_RECORD_IDS_SQL = """
+SELECT recordKey, count(*) AS versions, min(lastInterpreted) AS first_interpreted,
+  max(lastInterpreted) AS last_interpreted,
+  list_filter([""" + ", ".join(
+    _changed_sql(c) for c in sorted(c for c in OCCURRENCE_COLUMNS if c not in ("recordKey", "lastInterpreted"))
+) + """], lambda x: x IS NOT NULL) AS changed_columns
+FROM (SELECT DISTINCT * FROM occurrence)
+GROUP BY recordKey HAVING count(*) >= 2"""
+
+OCCURRENCE_CURRENT_VERSIONS_SQL = """
+WITH d AS (SELECT DISTINCT * FROM occurrence),
+v AS (SELECT recordKey, count(*) AS versions, max(lastInterpreted) AS latest FROM d GROUP BY 1)
+SELECT d.*, v.versions FROM d JOIN v ON d.recordKey = v.recordKey AND d.lastInterpreted = v.latest
+QUALIFY row_number() OVER (PARTITION BY d.recordKey ORDER BY d.occurrenceID, d.datasetKey) = 1"""

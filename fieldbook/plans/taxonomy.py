@@ -121,3 +121,62 @@ JOIN provinces pr ON pr.province_code = a.p.code
 WHERE isfinite(v.decimalLatitude) AND isfinite(v.decimalLongitude)
   AND (v.decimalLatitude NOT BETWEEN pr.min_lat AND pr.max_lat
        OR v.decimalLongitude NOT BETWEEN pr.min_lon AND pr.max_lon)"""
+
+RESOLVED_SQL = """
+walk(start, status, cur, hops, path) AS (
+  SELECT taxonKey, taxonomicStatus, taxonKey, 0, [taxonKey] FROM taxa
+  UNION ALL
+  SELECT w.start, w.status, t.acceptedKey, w.hops + 1, list_append(w.path, t.acceptedKey)
+  FROM walk w JOIN taxa t ON t.taxonKey = w.cur
+  WHERE t.taxonomicStatus = 'SYNONYM' AND t.acceptedKey IS NOT NULL
+    AND NOT list_contains(w.path, t.acceptedKey)),
+ends AS (SELECT start, arg_max(cur, hops) AS cur, max(hops) AS hops, any_value(status) AS status
+         FROM walk GROUP BY start),
+resolved AS (
+  SELECT e.start AS taxonKey, e.status AS taxonomicStatus,
+    CASE WHEN t.taxonKey IS NOT NULL AND t.taxonomicStatus <> 'SYNONYM' THEN e.cur END AS accepted_key,
+    CASE WHEN t.taxonKey IS NOT NULL AND t.taxonomicStatus <> 'SYNONYM' THEN CAST(e.hops AS INTEGER) END AS hops
+  FROM ends e LEFT JOIN taxa t ON t.taxonKey = e.cur)"""
+
+SYNONYM_RESOLUTION_SQL = "WITH RECURSIVE " + RESOLVED_SQL + """
+SELECT * FROM resolved"""
+
+ACCEPTED_TAXON_TOTALS_SQL = "WITH RECURSIVE " + VALIDATED_SQL + ", " + RESOLVED_SQL + """
+SELECT r.accepted_key, t.canonicalName, t.taxonRank, count(*) AS records
+FROM valid v JOIN resolved r ON r.taxonKey = v.taxonKey
+JOIN taxa t ON t.taxonKey = r.accepted_key
+WHERE r.accepted_key IS NOT NULL
+GROUP BY ALL"""
+
+SPECIES_RICHNESS_BY_REGION_SQL = "WITH RECURSIVE " + VALIDATED_SQL + ", " + RESOLVED_SQL + ", " + PROVINCE_ALIASES_SQL + f"""
+SELECT a.p.code AS province_code, count(DISTINCT r.accepted_key) AS species, count(*) AS records
+FROM valid v
+JOIN aliases a ON a.k = {_FOLD.format('v.stateProvince')}
+JOIN resolved r ON r.taxonKey = v.taxonKey
+JOIN taxa t ON t.taxonKey = r.accepted_key AND t.taxonRank = 'SPECIES'
+GROUP BY 1"""
+
+GRID_CELL_RICHNESS_SQL = "WITH RECURSIVE " + VALIDATED_SQL + ", " + RESOLVED_SQL + """
+SELECT CAST(floor(v.decimalLatitude) AS INTEGER) AS cell_lat, CAST(floor(v.decimalLongitude) AS INTEGER) AS cell_lon,
+  count(DISTINCT r.accepted_key) AS species, count(*) AS records
+FROM valid v
+JOIN resolved r ON r.taxonKey = v.taxonKey
+JOIN taxa t ON t.taxonKey = r.accepted_key AND t.taxonRank = 'SPECIES'
+WHERE NOT isnan(v.decimalLatitude) AND NOT isnan(v.decimalLongitude)
+  AND v.decimalLatitude BETWEEN -90 AND 90 AND v.decimalLongitude BETWEEN -180 AND 180
+GROUP BY 1, 2"""
+
+TAXONOMY_ROLLUP_COUNTS_SQL = "WITH RECURSIVE " + VALIDATED_SQL + ", " + RESOLVED_SQL + """,
+up(taxonKey, ancestor, path) AS (
+  SELECT taxonKey, taxonKey, [taxonKey] FROM taxa
+  UNION ALL
+  SELECT u.taxonKey, p.taxonKey, list_append(u.path, p.taxonKey)
+  FROM up u JOIN taxa c ON c.taxonKey = u.ancestor JOIN taxa p ON p.taxonKey = c.parentKey
+  WHERE NOT list_contains(u.path, p.taxonKey)),
+direct AS (
+  SELECT r.accepted_key AS taxonKey, count(*) AS n
+  FROM valid v JOIN resolved r ON r.taxonKey = v.taxonKey
+  WHERE r.accepted_key IS NOT NULL GROUP BY 1),
+rolled AS (SELECT u.ancestor AS taxonKey, sum(d.n) AS records FROM direct d JOIN up u USING (taxonKey) GROUP BY 1)
+SELECT r.taxonKey, t.taxonRank, t.canonicalName, coalesce(d.n, 0) AS direct, CAST(r.records AS BIGINT) AS records
+FROM rolled r LEFT JOIN direct d USING (taxonKey) LEFT JOIN taxa t USING (taxonKey)"""

@@ -2,6 +2,7 @@
 
 import pytest
 
+from fieldbook.plans import pipeline as PP
 from fieldbook.plans import quality as PQ
 from fieldbook.plans import records as PRC
 from fieldbook.plans import reports as PR
@@ -67,3 +68,38 @@ MORE = [
 @pytest.mark.parametrize("job,sql", MORE, ids=[c[0].__name__ for c in MORE])
 def test_more_jobs_match_sql(spark, sf001, job, sql):
     assert_matches(job(spark, sf001), sf001, sql)
+
+
+FULL = [
+    (PQ.valid_records, PQ.VALID_RECORDS_SQL),
+    (PQ.invalid_records, PQ.INVALID_RECORDS_SQL),
+    (PQ.validate_with_rule_switches, PQ.VALIDATE_WITH_RULE_SWITCHES_SQL),
+    (PP.replicate_rows, PQ.VALID_RECORDS_SQL),
+    (PP.repartition_rows, PQ.VALID_RECORDS_SQL),
+    (PP.validate_and_quarantine, PP.VALIDATE_AND_QUARANTINE_SQL),
+    (PP.csv_single_file_sink, PP.CSV_SINGLE_FILE_SINK_SQL),
+    (PP.parquet_sink, PR.INVALID_RATE_BY_REGION_SQL),
+    (PP.sink_save_modes, PP.SINK_SAVE_MODES_SQL),
+    (PP.report_job, PP.REPORT_JOB_SQL),
+    (PP.invalid_rate_two_tables, PR.INVALID_RATE_BY_REGION_SQL),
+    (PRC.repeated_record_ids, PRC.REPEATED_RECORD_IDS_SQL),
+    (PRC.occurrence_current_versions, PRC.OCCURRENCE_CURRENT_VERSIONS_SQL),
+    (PT.synonym_resolution, PT.SYNONYM_RESOLUTION_SQL),
+    (PT.accepted_taxon_totals, PT.ACCEPTED_TAXON_TOTALS_SQL),
+    (PT.species_richness_by_region, PT.SPECIES_RICHNESS_BY_REGION_SQL),
+    (PT.grid_cell_richness, PT.GRID_CELL_RICHNESS_SQL),
+    (PT.taxonomy_rollup_counts, PT.TAXONOMY_ROLLUP_COUNTS_SQL),
+]
+
+
+@pytest.mark.parametrize("job,sql", FULL, ids=[c[0].__name__ for c in FULL])
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_full_jobs_match_sql(spark, data_root, job, sql, scale):
+    folder = f"{data_root}/{scale}"
+    df = job(spark, folder)
+    if job is PRC.occurrence_current_versions and scale == "odd":
+        # Different versions tying on lastInterpreted may keep either row.
+        keyed = "SELECT recordKey, lastInterpreted, versions FROM (" + sql + ")"
+        assert_matches(df.select("recordKey", "lastInterpreted", "versions"), folder, keyed)
+    else:
+        assert_matches(df, folder, sql)
