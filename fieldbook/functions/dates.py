@@ -32,8 +32,13 @@ def complete_partial_date(raw: Column) -> Column:
 
 
 def parse_iso_date(norm: Column) -> Column:
-    """The calendar date spelled YYYY-MM-DD, or NULL when the text spells none."""
-    return F.when(norm.rlike(ISO_DATE_PATTERN), F.try_to_date(norm, "yyyy-MM-dd"))
+    """The calendar date spelled YYYY-MM-DD, or NULL when the text spells none.
+
+    The pattern admits exactly four, two and two digits; the cast then
+    rejects impossible days and months ("2020-02-30", "2020-13-01") by
+    returning NULL.  A cast is several times cheaper than a formatter.
+    """
+    return F.when(norm.rlike(ISO_DATE_PATTERN), norm.try_cast("date"))
 
 
 def event_date_columns(date_text: Column) -> dict[str, Column]:

@@ -27,15 +27,34 @@ def with_year_month(annotated: DataFrame) -> DataFrame:
     )
 
 
-def dated(annotated: DataFrame) -> DataFrame:
-    """Rows with a year and month; undated rows still count in other reports."""
-    return with_year_month(annotated).where(F.col("y").isNotNull() & F.col("m").isNotNull())
+def has_month(df: DataFrame):
+    return F.col("y").isNotNull() & F.col("m").isNotNull()
+
+
+def month_groups(annotated: DataFrame, *keys: str, aggs=None) -> DataFrame:
+    """Aggregates per (keys..., y, m) over rows with a year and month.
+
+    Rows are grouped by one year-month number (y * 100 + m) so the date
+    derivation appears once in the plan; the undated NULL group is dropped
+    and y and m are split out after aggregation, on one row per month.
+    """
+    aggs = aggs or [F.count(F.lit(1)).alias("total")]
+    ym = fallback_year(F.col("event_date"), F.col("event_date_raw")) * 100 + fallback_month(
+        F.col("event_date"), F.col("event_date_raw")
+    )
+    grouped = annotated.groupBy(*keys, ym.alias("_ym")).agg(*aggs).where(F.col("_ym").isNotNull())
+    names = [c for c in grouped.columns if c not in (*keys, "_ym")]
+    return grouped.select(
+        *keys,
+        (F.col("_ym") / 100).cast("int").alias("y"),
+        (F.col("_ym") % 100).cast("int").alias("m"),
+        *names,
+    )
 
 
 def monthly_counts(valid: DataFrame, *keys: str) -> DataFrame:
     """Records per (keys..., y, m); no zero filling; ordered by keys, y, m."""
-    cols = [*keys, "y", "m"]
-    return dated(valid).groupBy(*cols).agg(F.count(F.lit(1)).alias("total")).orderBy(*cols)
+    return month_groups(valid, *keys).orderBy(*keys, "y", "m")
 
 
 def series_stats(series: DataFrame) -> DataFrame:
@@ -76,9 +95,15 @@ def monthly_spikes(series: DataFrame, k: float = DEFAULT_K) -> DataFrame:
 
 def region_year_rollup(valid: DataFrame, region: str = "stateProvince") -> DataFrame:
     """Counts per (region, year), with per-region subtotals and a grand total."""
-    rows = with_year_month(valid).where(F.col("y").isNotNull())
-    agg = rows.rollup(F.col(region).alias("region"), "y").agg(
-        F.count(F.lit(1)).alias("total"), F.grouping_id().alias("gid")
+    per_year = (
+        with_year_month(valid)
+        .groupBy(F.col(region).alias("region"), "y")
+        .agg(F.count(F.lit(1)).alias("n"))
+        .where(F.col("y").isNotNull())
+    )
+    # Subtotals are rolled up from the per-year counts, not from records.
+    agg = per_year.rollup("region", "y").agg(
+        F.sum("n").cast("bigint").alias("total"), F.grouping_id().alias("gid")
     )
     level = (
         F.when(F.col("gid") == 0, F.lit("region_year"))
@@ -95,9 +120,9 @@ def seasonal_profile(valid: DataFrame, entity: str = "scientificName") -> DataFr
     """
     counts = (
         with_year_month(valid)
-        .where(F.col("m").isNotNull())
         .groupBy(F.col(entity).alias("entidad"), "m")
         .agg(F.count(F.lit(1)).alias("records"))
+        .where(F.col("m").isNotNull())
     )
     w = Window.partitionBy("entidad")
     return counts.withColumn("share", F.col("records") / F.sum("records").over(w))

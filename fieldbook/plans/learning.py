@@ -100,9 +100,7 @@ def monthly_count_forecast(spark: SparkSession, tables: str, horizon: int = 12)
     from fieldbook.plans.quality import valid_records
 
     provinces = read_table(spark, tables, "provinces")
-    per_value = TS.dated(valid_records(spark, tables)).groupBy("stateProvince", "y", "m").agg(
-        F.count(F.lit(1)).alias("n")
-    )
+    per_value = TS.month_groups(valid_records(spark, tables), "stateProvince", aggs=[F.count(F.lit(1)).alias("n")])
     mapping = region_mapping(per_value, provinces).where(F.col("province_code").isNotNull())
     series = (
         join_dimension(per_value, mapping, "stateProvince", "inner")

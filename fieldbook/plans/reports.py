@@ -24,8 +24,8 @@ def invalid_rate_by_region(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def invalid_rate_by_month(spark: SparkSession, tables: str) -> DataFrame:
-    rows = TS.dated(validated(spark, tables))
-    return R.invalid_rate_by_key(rows, "y", "m").select("y", "m", "total", "invalidas", "pct_invalidas")
+    rate = R.invalid_rate_by_key(TS.with_year_month(validated(spark, tables)), "y", "m")
+    return rate.where(TS.has_month(rate)).select("y", "m", "total", "invalidas", "pct_invalidas")
 
 
 def monthly_counts(spark: SparkSession, tables: str) -> DataFrame:

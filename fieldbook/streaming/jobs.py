@@ -101,7 +101,7 @@ def invalid_rate_aggregate(rows: DataFrame) -> DataFrame:
 
 def monthly_aggregate(rows: DataFrame) -> DataFrame:
     valid = Q.validate(rows).where(F.col("is_valid"))
-    return TS.dated(valid).groupBy("y", "m").agg(F.count(F.lit(1)).alias("total"))
+    return TS.month_groups(valid)
 
 
 def spike_alert_stream(rows: DataFrame, out: str, k: float = TS.DEFAULT_K, available_now: bool = True):
