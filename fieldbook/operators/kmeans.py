@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from fieldbook.operators.joins import join_dimension
+from fieldbook.operators.joins import BROADCAST_ROW_LIMIT
 from fieldbook.sources.workspace import stable
 
 
@@ -32,14 +32,15 @@ def seed_centres(points: DataFrame, key: str, k: int) -> DataFrame:
     return seeds.withColumn("_r", F.row_number().over(w)).where(F.col("_r") == 1).drop("_r")
 
 
-def assign(points: DataFrame, centres: DataFrame, key: str) -> DataFrame:
+def assign(points: DataFrame, centres: DataFrame, key: str, small: bool = True) -> DataFrame:
     """Each point with the id of its nearest centre (ties to the smaller id).
 
     A group's centres travel as one small array joined to its points, so
     choosing the nearest is a per-row expression with no shuffle of points.
+    ``small`` says the centre table was found small enough to broadcast.
     """
     per_group = centres.groupBy(key).agg(F.collect_list(F.struct("cluster", "cx", "cy")).alias("_cs"))
-    joined = join_dimension(points, per_group, key, "inner")
+    joined = points.join(F.broadcast(per_group) if small else per_group, key, "inner")
     best = F.array_min(
         F.transform(
             "_cs",
@@ -54,28 +55,40 @@ def assign(points: DataFrame, centres: DataFrame, key: str) -> DataFrame:
     )
 
 
-def kmeans_by_group(points: DataFrame, key: str, k: int = 3, max_iter: int = 20, tol: float = 1e-6) -> DataFrame:
+def kmeans_by_group(points: DataFrame, key: str, k: int = 3, max_iter: int = 20, tol: float = 1e-4) -> DataFrame:
     """Centres, member counts and mean distances per (group, cluster).
 
-    ``points`` has the group ``key`` and coordinates ``x`` and ``y``.
+    ``points`` has the group ``key`` and coordinates ``x`` and ``y``.  A
+    group stops iterating once no centre of it moves more than ``tol``; later
+    rounds read only the points of groups still moving.
     """
     pts = stable(points.select(key, "x", "y"))
     centres = stable(seed_centres(pts, key, k))
+    # The centre table has at most k rows per group and keeps that size.
+    small = centres.limit(BROADCAST_ROW_LIMIT + 1).count() <= BROADCAST_ROW_LIMIT
+    settled = []
+    moving = centres
     for _ in range(max_iter):
-        assigned = assign(pts, centres, key)
-        moved = stable(
-            assigned.groupBy(key, "cluster").agg(F.avg("x").alias("cx"), F.avg("y").alias("cy"))
+        active = pts.join(moving.select(key).distinct(), key, "left_semi")
+        moved = assign(active, moving, key, small).groupBy(key, "cluster").agg(
+            F.avg("x").alias("cx"), F.avg("y").alias("cy")
         )
-        shift = (
+        shift = F.greatest(F.abs(F.col("n.cx") - F.col("o.cx")), F.abs(F.col("n.cy") - F.col("o.cy")))
+        step = stable(
             moved.alias("n")
-            .join(centres.alias("o"), [key, "cluster"])
-            .agg(F.max(F.greatest(F.abs(F.col("n.cx") - F.col("o.cx")), F.abs(F.col("n.cy") - F.col("o.cy")))))
-            .first()[0]
+            .join(moving.alias("o"), [key, "cluster"], "left")
+            .withColumn("_shift", F.coalesce(shift, F.lit(float("inf"))))
+            .withColumn("_done", F.max("_shift").over(Window.partitionBy(key)) <= F.lit(tol))
+            .select(key, "cluster", "n.cx", "n.cy", "_done")
         )
-        centres = moved
-        if shift is None or shift <= tol:
+        settled.append(step.where("_done").drop("_done"))
+        moving = step.where(~F.col("_done")).drop("_done")
+        if moving.isEmpty():
             break
-    final = assign(pts, centres, key)
+    final_centres = settled[0]
+    for part in settled[1:] + [moving]:
+        final_centres = final_centres.unionByName(part)
+    final = assign(pts, final_centres, key, small)
     return final.groupBy(key, "cluster").agg(
         F.avg("x").alias("centre_x"),
         F.avg("y").alias("centre_y"),
