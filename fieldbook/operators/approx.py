@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fieldbook.operators.joins import bounded_broadcast
 from fieldbook.operators.reports import region_bucket
 
 # Relative standard deviation of the distinct-count sketch: a 5% bound is five deviations.
@@ -30,7 +31,7 @@ def approx_distinct(rows: DataFrame, keys: list[str], value: str, out: str = "es
     )
     small = est.where(F.col("_est") < EXACT_BELOW).select(*keys)
     exact = (
-        rows.join(small, keys, "left_semi")
+        rows.join(bounded_broadcast(small), keys, "left_semi")
         .select(*keys, value)
         .distinct()
         .groupBy(*keys)

@@ -59,6 +59,9 @@ def _diagonal_edges(points: DataFrame, cells: DataFrame, tol: float, di: int) ->
     by latitude and keeping a running maximum of A's longitudes answers
     every query in one pass.
     """
+    # Only distinct coordinates matter for whether two cells link, so
+    # repeated observations at one spot collapse before the ordered pass.
+    points = points.select(*GROUP, "ci", "cj", "lat", "lon").distinct()
     a_pts = points.select(
         *GROUP, "ci", "cj", F.col("lat").alias("key"), F.col("lon").alias("val"),
         F.lit(None).cast("double").alias("need"), F.lit(0).alias("kind"),

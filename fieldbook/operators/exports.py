@@ -21,6 +21,7 @@ from fieldbook.operators.roles import (
     RECORD_ID_CANDIDATES,
     REGION_CANDIDATES,
 )
+from fieldbook.operators.joins import bounded_broadcast
 from fieldbook.sources.tsv import check_input_format
 
 BOM = "\ufeff"
@@ -48,7 +49,9 @@ def data_lines(lines: DataFrame) -> DataFrame:
     body = lines.where(F.col("line_no") > 1).select(
         "export_id", "line_no", _text(F.col("line"), F.col("line_no")).alias("text")
     )
-    return body.join(headers(lines), "export_id").withColumn(
+    # One header row per file: broadcast when few enough, so lines of one
+    # very large file are never gathered into one partition by a shuffle.
+    return body.join(bounded_broadcast(headers(lines)), "export_id").withColumn(
         "fields", F.when(F.col("text") == "", F.array().cast("array<string>")).otherwise(_split(F.col("text")))
     )
 

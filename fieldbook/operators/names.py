@@ -85,4 +85,4 @@ def with_folded(df: DataFrame, column: str, out: str) -> DataFrame:
     """Append the folded key of ``column``, computed once per distinct value."""
     distinct = df.select(column).distinct().where(F.col(column).isNotNull())
     keys = distinct.withColumn(out, folded_name(F.col(column)))
-    return df.join(keys, column, "left")
+    return join_dimension(df, keys, column, "left")

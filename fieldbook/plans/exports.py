@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from fieldbook.operators import exports as X
+from fieldbook.operators.joins import bounded_broadcast
 from fieldbook.sources.tables import read_table
 from fieldbook.sources.workspace import fresh_dir
 
@@ -65,11 +66,14 @@ def ingest_exports(lines: DataFrame, target: str) -> dict[str, str]:
         "ledger": os.path.join(target, "ledger"),
     }
     done = _read_or_empty(spark, paths["ledger"], LEDGER_SCHEMA)
-    pending = lines.join(done, "export_id", "left_anti")
+    pending = lines.join(bounded_broadcast(done), "export_id", "left_anti")
     records, quarantined = X.parse_records(pending)
     for df, key in ((records, "records"), (quarantined, "quarantine")):
+        # Rebalance by file before a partitioned write: one file per export
+        # instead of one per (task, export), with AQE splitting huge exports.
         (
-            df.write.mode("overwrite")
+            df.hint("rebalance", "export_id")
+            .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy("export_id")
             .parquet(paths[key])
