@@ -1,4 +1,4 @@
-"""Matching written names to reference lists.
+"""Matching written names to canonical lists.
 
 Regions and scientific names are written many ways.  Folding (see
 :mod:`fieldbook.functions.text`) gives each a key; keys are computed for the

@@ -2,7 +2,7 @@
 
 The backbone is a forest of taxa linked by ``parentKey`` (next higher rank)
 and, for synonyms, by ``acceptedKey``.  Links are followed with iterative
-joins, one hop per round, until no walk is still moving; every walk carries
+joins, one hop per iteration, until no walk is still moving; every walk carries
 the keys it has visited, so a loop ends it instead of running forever.
 Occurrence rows are aggregated per taxonKey before they meet the backbone.
 """

@@ -123,7 +123,7 @@ def export_header_profile(spark: SparkSession, tables: str) -> DataFrame:
     return X.header_profile(read_table(spark, tables, "export_lines"))
 
 
-# Reference SQL (DuckDB dialect) for the jobs above.
+# Expected results as SQL (DuckDB dialect) for the jobs above.
 _LINES_SQL = r"""
 l AS (
   SELECT export_id, line_no,

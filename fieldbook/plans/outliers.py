@@ -34,7 +34,7 @@ def robust_centres(points: DataFrame, min_rows: int = MIN_ROWS) -> DataFrame:
     """Per species with enough rows: medians and median absolute deviations of both axes.
 
     Latitude and longitude are stacked into one (species, axis, value) table
-    so each median round sorts the data once for both axes.
+    so each median pass sorts the data once for both axes.
     """
     counts = points.groupBy("accepted_key").agg(F.count(F.lit(1)).alias("n"))
     enough = counts.where(F.col("n") >= min_rows).select("accepted_key")

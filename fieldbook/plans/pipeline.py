@@ -222,7 +222,7 @@ def repartition_rows(spark: SparkSession, tables: str, n: int = 8) -> DataFrame:
     return L.repartition_rows(valid_records(spark, tables), n)
 
 
-# Reference SQL (DuckDB dialect) for the jobs above.
+# Expected results as SQL (DuckDB dialect) for the jobs above.
 VALIDATE_AND_QUARANTINE_SQL = "WITH " + VALIDATED_SQL + """
 SELECT CASE WHEN is_valid THEN 'valid' ELSE 'invalid' END AS side, invalid_reason, count(*) AS records
 FROM validated GROUP BY ALL"""

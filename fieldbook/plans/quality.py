@@ -105,7 +105,7 @@ def partner_invalid_rate_by_region(spark: SparkSession, tables: str) -> DataFram
     return R.invalid_rate_by_region(annotated, region="provincia")
 
 
-# Reference SQL (DuckDB dialect) stating what the jobs above return, over
+# Expected results as SQL (DuckDB dialect) stating what the jobs above return, over
 # views named after the tables.  Tests run it and compare.
 EVENT_DATES_SQL = """
 dated AS (

@@ -60,7 +60,7 @@ def curation_verdict_summary(spark: SparkSession, tables: str) -> DataFrame:
     )
 
 
-# Reference SQL (DuckDB dialect) for the jobs above.
+# Expected results as SQL (DuckDB dialect) for the jobs above.
 BASIS_OF_RECORD_MIX_SQL = """
 SELECT c.datasetKey, c.basisOfRecord, d.title, c.records,
   c.records / sum(c.records) OVER (PARTITION BY c.datasetKey) AS share

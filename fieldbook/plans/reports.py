@@ -95,7 +95,7 @@ def grid_cell_counts(spark: SparkSession, tables: str) -> DataFrame:
     )
 
 
-# Reference SQL (DuckDB dialect) for the reports above.
+# Expected results as SQL (DuckDB dialect) for the reports above.
 REGION_TOTALS_SQL = "WITH " + VALIDATED_SQL + """
 SELECT coalesce(stateProvince, 'SIN_REGION') AS region, count(*) AS total_registros
 FROM valid GROUP BY 1 ORDER BY total_registros DESC, region"""

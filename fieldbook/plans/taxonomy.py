@@ -84,7 +84,7 @@ def grid_cell_richness(spark: SparkSession, tables: str) -> DataFrame:
     )
 
 
-# Reference SQL (DuckDB dialect).  Folding is NFC, white space collapsed and
+# Expected results as SQL (DuckDB dialect).  Folding is NFC, white space collapsed and
 # trimmed, then lower case, which equals case folding for these names.
 _FOLD = "lower(trim(regexp_replace(nfc_normalize({0}), '\\s+', ' ', 'g')))"
 

@@ -1,4 +1,4 @@
-"""Export-line jobs against reference SQL, plus restartable ingestion."""
+"""Export-line jobs against SQL statements of their expected results, plus restartable ingestion."""
 
 import pytest
 from pyspark.sql import functions as F

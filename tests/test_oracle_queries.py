@@ -1,4 +1,4 @@
-"""Every job with reference SQL returns the same rows as DuckDB at sf0.01."""
+"""Every job with an SQL statement of its expected result returns the same rows as DuckDB at sf0.01."""
 
 import pytest
 
