@@ -10,7 +10,7 @@ from fieldbook.functions.geo import coordinate_problem
 from fieldbook.operators import quality as Q
 from fieldbook.operators import reports as R
 from fieldbook.operators import timeseries as TS
-from fieldbook.operators.roles import project_roles
+from fieldbook.operators.roles import Roles, project_roles
 from fieldbook.sources.tables import read_table
 
 
@@ -241,3 +241,46 @@ judged AS (
 SELECT require_entity, require_country_ec, require_coords, require_eventdate, is_valid, invalid_reason,
   count(*) AS records
 FROM judged GROUP BY ALL"""
+
+
+def _rule_outcome(spark: SparkSession, tables: str, code: str) -> DataFrame:
+    """Per row, the outcome of one quality rule: true, false, or NULL when undecidable."""
+    occ = occurrences(spark, tables)
+    roles = Roles.resolve(occ)
+    preds = dict(Q.rule_predicates(roles, Q.QualityRules(require_eventdate=True)))
+    return Q.with_event_dates(occ, roles).select("recordKey", "lastInterpreted", preds[code].alias("passed"))
+
+
+def rule_region(spark: SparkSession, tables: str) -> DataFrame:
+    """Region present (stateProvince not NULL); the rule that always applies."""
+    return _rule_outcome(spark, tables, Q.MISSING_REGION)
+
+
+def rule_entity(spark: SparkSession, tables: str) -> DataFrame:
+    """Entity present (scientificName not NULL)."""
+    return _rule_outcome(spark, tables, Q.MISSING_ENTITY)
+
+
+def rule_country(spark: SparkSession, tables: str) -> DataFrame:
+    """Country code exactly "EC"; NULL when the code is missing."""
+    return _rule_outcome(spark, tables, Q.NOT_EC)
+
+
+def rule_coords(spark: SparkSession, tables: str) -> DataFrame:
+    """Both coordinates present; no range check."""
+    return _rule_outcome(spark, tables, Q.MISSING_COORDS)
+
+
+def rule_date(spark: SparkSession, tables: str) -> DataFrame:
+    """Event date usable under the length rule."""
+    return _rule_outcome(spark, tables, Q.BAD_DATE)
+
+
+RULE_REGION_SQL = "SELECT recordKey, lastInterpreted, stateProvince IS NOT NULL AS passed FROM occurrence"
+RULE_ENTITY_SQL = "SELECT recordKey, lastInterpreted, scientificName IS NOT NULL AS passed FROM occurrence"
+RULE_COUNTRY_SQL = "SELECT recordKey, lastInterpreted, countryCode = 'EC' AS passed FROM occurrence"
+RULE_COORDS_SQL = """
+SELECT recordKey, lastInterpreted, decimalLatitude IS NOT NULL AND decimalLongitude IS NOT NULL AS passed
+FROM occurrence"""
+RULE_DATE_SQL = "WITH " + EVENT_DATES_SQL + """
+SELECT recordKey, lastInterpreted, event_date IS NOT NULL AS passed FROM dated"""

@@ -118,3 +118,11 @@ def test_core_plans_stay_in_the_jvm_and_scan_once(spark, sf0001):
         assert plan.count("Scan parquet") == 1, plan
     scan = PR.region_totals(spark, sf0001)._jdf.queryExecution().executedPlan().toString()
     assert "ReadSchema: struct<scientificName:string,countryCode:string,stateProvince:string" in scan
+
+
+def test_csv_sink_round_trip_trims_outer_spaces(spark, sf0001, workdir):
+    got = PP.csv_sink(spark, sf0001, base=workdir)
+    assert got.dtypes == [("region", "string"), ("total_registros", "bigint")]
+    expected = sorted((r.strip(), n) for r, n in PR.region_totals(spark, sf0001).collect())
+    got_rows = sorted((r or "", n) for r, n in got.collect())
+    assert got_rows == expected

@@ -21,6 +21,11 @@ CASES = [
     (PQ.coordinate_range_check, PQ.COORDINATE_RANGE_CHECK_SQL, False),
     (PQ.partner_invalid_rate_by_region, PQ.PARTNER_INVALID_RATE_BY_REGION_SQL, False),
     (PQ.resolve_roles, PQ.RESOLVE_ROLES_SQL, False),
+    (PQ.rule_region, PQ.RULE_REGION_SQL, False),
+    (PQ.rule_entity, PQ.RULE_ENTITY_SQL, False),
+    (PQ.rule_country, PQ.RULE_COUNTRY_SQL, False),
+    (PQ.rule_coords, PQ.RULE_COORDS_SQL, False),
+    (PQ.rule_date, PQ.RULE_DATE_SQL, False),
     (PR.region_totals, PR.REGION_TOTALS_SQL, True),
     (PR.top_entities, PR.TOP_ENTITIES_SQL, True),
     (PR.invalid_rate_by_region, PR.INVALID_RATE_BY_REGION_SQL, True),
@@ -45,7 +50,7 @@ def test_job_matches_sql(spark, sf001, job, sql, ordered):
     assert_matches(job(spark, sf001), sf001, sql, ordered=ordered)
 
 
-@pytest.mark.parametrize("job,sql,ordered", CASES[:12], ids=[c[0].__name__ for c in CASES[:12]])
+@pytest.mark.parametrize("job,sql,ordered", CASES[:17], ids=[c[0].__name__ for c in CASES[:17]])
 def test_job_matches_sql_on_odd_rows(spark, data_root, job, sql, ordered):
     folder = f"{data_root}/odd"
     assert_matches(job(spark, folder), folder, sql, ordered=ordered)
