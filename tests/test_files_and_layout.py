@@ -126,3 +126,28 @@ def test_csv_sink_round_trip_trims_outer_spaces(spark, sf0001, workdir):
     expected = sorted((r.strip(), n) for r, n in PR.region_totals(spark, sf0001).collect())
     got_rows = sorted((r or "", n) for r, n in got.collect())
     assert got_rows == expected
+
+
+def test_report_job_from_a_tsv_export_matches_the_parquet_run(spark, sf0001, workdir):
+    # An empty tab-separated field reads as NULL, so empty text cannot
+    # survive the export; compare against the table with empty text as NULL.
+    occ = PQ.occurrences(spark, sf0001).drop("issue").replace("", None)
+    tsv = os.path.join(workdir, "export")
+    # Keep outer spaces of text values and write NULL as an empty field.
+    (
+        occ.write.option("sep", "\t")
+        .option("header", "true")
+        .option("ignoreLeadingWhiteSpace", "false")
+        .option("ignoreTrailingWhiteSpace", "false")
+        .option("quote", "\u0000")
+        .option("emptyValue", "")
+        .csv(tsv)
+    )
+    from_tsv = read_tsv(spark, tsv, quote="", emptyValue="")
+    assert dict(from_tsv.dtypes)["eventDate"] == "string"
+    out_tsv = PP.run_report_job(from_tsv, os.path.join(workdir, "a"), fmt="parquet")
+    out_pq = PP.run_report_job(occ, os.path.join(workdir, "b"), fmt="parquet")
+    for name in PP.REPORT_NAMES:
+        a = sorted(map(tuple, spark.read.parquet(out_tsv[name]).collect()))
+        b = sorted(map(tuple, spark.read.parquet(out_pq[name]).collect()))
+        assert a == b, name
