@@ -10,6 +10,7 @@ it without touching the input again.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -61,10 +62,10 @@ def build_reports(
     by_entity = counts.where(F.col("gid") == 0b10110)
     by_month = counts.where(F.col("gid") == 0b11000)
 
-    region_totals = (
-        by_region.where(F.col("is_valid"))
-        .select("region", F.col("n").alias("total_registros"))
-        .orderBy(F.desc("total_registros"), F.asc("region"))
+    region_totals = _sorted_small(
+        by_region.where(F.col("is_valid")).select("region", F.col("n").alias("total_registros")),
+        F.desc("total_registros"),
+        F.asc("region"),
     )
     top = (
         by_entity.where(F.col("is_valid"))
@@ -72,26 +73,33 @@ def build_reports(
         .orderBy(F.desc("total"), F.asc_nulls_last("entidad"))
         .limit(top_n)
     )
-    rate = (
+    rate = _sorted_small(
         by_region.groupBy("region")
         .agg(
             F.sum("n").cast("bigint").alias("total"),
             F.sum(F.when(~F.col("is_valid"), F.col("n")).otherwise(0)).cast("bigint").alias("invalidas"),
         )
-        .withColumn("pct_invalidas", percentage(F.col("invalidas"), F.col("total")))
-        .orderBy(F.desc("pct_invalidas"), F.asc("region"))
+        .withColumn("pct_invalidas", percentage(F.col("invalidas"), F.col("total"))),
+        F.desc("pct_invalidas"),
+        F.asc("region"),
     )
-    monthly = (
-        by_month.where(F.col("is_valid") & F.col("y").isNotNull() & F.col("m").isNotNull())
-        .select("y", "m", F.col("n").alias("total"))
-        .orderBy("y", "m")
+    series = by_month.where(F.col("is_valid") & F.col("y").isNotNull() & F.col("m").isNotNull()).select(
+        "y", "m", F.col("n").alias("total")
     )
-    return dict(
-        zip(
-            REPORT_NAMES,
-            [region_totals, top, rate, monthly, TS.monthly_spikes(monthly, k)],
-        )
+    monthly = _sorted_small(series, "y", "m")
+    spikes = _sorted_small(
+        TS.spikes(series, k).select("y", "m", "total"), F.desc("total"), F.asc("y"), F.asc("m")
     )
+    return dict(zip(REPORT_NAMES, [region_totals, top, rate, monthly, spikes]))
+
+
+def _sorted_small(df: DataFrame, *order) -> DataFrame:
+    """One sorted partition: the reports have one row per region, entity or month.
+
+    A global sort would first sample the data to choose range boundaries;
+    for a few thousand rows one task sorts faster and writes one file.
+    """
+    return df.repartition(1).sortWithinPartitions(*order)
 
 
 def run_report_job(
@@ -106,10 +114,14 @@ def run_report_job(
     """Validate ``df`` and write the five named datasets; returns name -> path."""
     fmt = check_output_format(fmt)
     reports = build_reports(df, rules, k)
-    return {
-        name: write_report(report, out_dir, name, fmt=fmt, mode=mode, codec=codec)
-        for name, report in reports.items()
-    }
+    # The five writes are independent small jobs; submitting them together
+    # lets the scheduler run them side by side instead of one after another.
+    with ThreadPoolExecutor(max_workers=len(reports)) as pool:
+        futures = {
+            name: pool.submit(write_report, report, out_dir, name, fmt, mode, codec)
+            for name, report in reports.items()
+        }
+        return {name: f.result() for name, f in futures.items()}
 
 
 def _row_counts(spark: SparkSession, paths: dict[str, str], fmt: str) -> DataFrame:
