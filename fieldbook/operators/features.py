@@ -130,15 +130,14 @@ def record_features(occ: DataFrame, provinces: DataFrame, taxa: DataFrame) -> Da
         finite & F.col("_mlat").isNotNull(),
         F.abs(lat - F.col("_mlat")) + F.abs(lon - F.col("_mlon")),
     ).otherwise(F.lit(-1.0))
+    joined = joined.withColumns(
+        {
+            "shared_observation": F.coalesce(F.col("shared_observation"), F.lit(0)),
+            "species_offset": offset,
+        }
+    )
     return joined.select(
-        V.KEY,
-        *[F.col(c).cast("double") for c in NUMERIC_FEATURES if c not in ("versions", "copies", "shared_observation", "species_offset")],
-        F.col("versions").cast("double").alias("versions"),
-        F.col("copies").cast("double").alias("copies"),
-        F.coalesce(F.col("shared_observation"), F.lit(0)).cast("double").alias("shared_observation"),
-        offset.alias("species_offset"),
-        F.col("issue"),
-        F.col("basisOfRecord"),
+        V.KEY, *[F.col(c).cast("double").alias(c) for c in NUMERIC_FEATURES], "issue", "basisOfRecord"
     )
 
 
