@@ -93,3 +93,55 @@ def repeated_record_ids(df: DataFrame) -> DataFrame:
         "last_interpreted",
         F.filter(F.array(*changed), lambda x: x.isNotNull()).alias("changed_columns"),
     )
+
+
+def upsert_current(spark, table: str, incoming: DataFrame) -> str:
+    """Merge ``incoming`` rows into the current table stored under ``table``.
+
+    The table keeps each recordKey's latest row and the fingerprints of the
+    versions seen so far, as numbered snapshots ``table/v=N``; a merge writes
+    snapshot N + 1 and never rewrites the one it reads.  A stored row is
+    replaced only by a strictly newer one, so merging the same rows again
+    changes nothing.  Returns the new snapshot's path.
+    """
+    cols = incoming.columns
+    latest = _latest_snapshot(spark, table)
+    rows = incoming.withColumns({"_fp": fingerprint(incoming), "_stored": F.lit(0)})
+    seen = rows.select(KEY, "_fp")
+    if latest is not None:
+        stored = spark.read.parquet(f"{table}/v={latest}/rows")
+        rows = rows.unionByName(stored.withColumn("_stored", F.lit(1)))
+        seen = seen.unionByName(spark.read.parquet(f"{table}/v={latest}/seen"))
+    order = F.struct(ORDER, "_stored", "_fp")
+    current = rows.groupBy(KEY).agg(
+        F.max_by(F.struct(*[F.col(c) for c in cols if c != KEY], "_fp"), order).alias("_row")
+    ).select(KEY, "_row.*").select(*cols, "_fp")
+    target = f"{table}/v={0 if latest is None else latest + 1}"
+    current.write.parquet(f"{target}/rows")
+    seen.distinct().write.parquet(f"{target}/seen")
+    return target
+
+
+def read_current(spark, table: str) -> DataFrame:
+    """The latest snapshot of a current table with each recordKey's version count."""
+    latest = _latest_snapshot(spark, table)
+    rows = spark.read.parquet(f"{table}/v={latest}/rows")
+    counts = spark.read.parquet(f"{table}/v={latest}/seen").groupBy(KEY).agg(
+        F.count(F.lit(1)).alias("versions")
+    )
+    return rows.drop("_fp").join(counts, KEY)
+
+
+def _latest_snapshot(spark, table: str) -> int | None:
+    jvm = spark.sparkContext._jvm
+    path = jvm.org.apache.hadoop.fs.Path(table)
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(path):
+        return None
+    done = [
+        int(st.getPath().getName()[2:])
+        for st in fs.listStatus(path)
+        if st.getPath().getName().startswith("v=")
+        and fs.exists(jvm.org.apache.hadoop.fs.Path(st.getPath(), "seen/_SUCCESS"))
+    ]
+    return max(done) if done else None

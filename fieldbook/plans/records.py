@@ -10,6 +10,7 @@ from fieldbook.operators import timeseries as TS
 from fieldbook.operators import versions as V
 from fieldbook.plans.quality import VALIDATED_SQL, occurrences, valid_records, validated
 from fieldbook.sources.tables import read_table
+from fieldbook.sources.workspace import fresh_dir
 
 
 def basis_of_record_mix(spark: SparkSession, tables: str) -> DataFrame:
@@ -41,8 +42,16 @@ def repeated_record_ids(spark: SparkSession, tables: str) -> DataFrame:
     return V.repeated_record_ids(occurrences(spark, tables))
 
 
-def occurrence_current_versions(spark: SparkSession, tables: str) -> DataFrame:
-    return V.current_versions(occurrences(spark, tables))
+def occurrence_current_versions(spark: SparkSession, tables: str, table: str | None = None) -> DataFrame:
+    """Upsert every occurrence row into a current table, twice, and read it.
+
+    The second merge of the same rows must leave the table as it was.
+    """
+    table = table or fresh_dir(spark, "current-versions")
+    occ = occurrences(spark, tables)
+    V.upsert_current(spark, table, occ)
+    V.upsert_current(spark, table, occ)
+    return V.read_current(spark, table).select(*occ.columns, "versions")
 
 
 def curation_verdict_summary(spark: SparkSession, tables: str) -> DataFrame:

@@ -86,3 +86,24 @@ def test_cross_dataset_duplicates_match_brute_force(spark, sf001):
     expected = {k + (len(v[0]), v[1]) for k, v in groups.items() if len(v[0]) >= 2}
     got = {tuple(r) for r in PD.cross_dataset_duplicates(spark, sf001).collect()}
     assert got == expected
+
+
+def test_current_table_upserts_only_newer_versions(spark, sf001, workdir):
+    from pyspark.sql import functions as F
+
+    from fieldbook.operators import versions as V
+    from fieldbook.plans import records as PRC
+
+    from tests.oracle import normalised
+
+    occ = PQ.occurrences(spark, sf001)
+    batch = normalised(V.current_versions(occ).collect())
+    # Feed the rows in two halves by arrival time, newest first, then all again.
+    cut = occ.agg(F.percentile_approx("lastInterpreted", 0.5)).first()[0]
+    table = workdir + "/current"
+    V.upsert_current(spark, table, occ.where(F.col("lastInterpreted") >= cut))
+    V.upsert_current(spark, table, occ.where(F.col("lastInterpreted") < cut))
+    V.upsert_current(spark, table, occ)
+    got = normalised(V.read_current(spark, table).select(*occ.columns, "versions").collect())
+    assert got == batch
+    assert normalised(PRC.occurrence_current_versions(spark, sf001, workdir + "/t2").collect()) == batch
