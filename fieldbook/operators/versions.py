@@ -51,13 +51,17 @@ def latest_rows(df: DataFrame) -> DataFrame:
 def current_versions(df: DataFrame) -> DataFrame:
     """One row per recordKey: its latest version and the number of distinct versions.
 
-    Versions are counted as distinct (recordKey, fingerprint) pairs in two
-    aggregation levels.  Both results are keyed by recordKey, and so is the
-    join that puts them together.
+    One scan and one aggregate: Spark first reduces rows to distinct
+    (recordKey, fingerprint) pairs, carrying the partial latest row, then
+    finishes both the latest row and the version count per recordKey.
     """
+    cols = df.columns
     fp = df.withColumn("_fp", fingerprint(df))
-    versions = fp.select(KEY, "_fp").distinct().groupBy(KEY).agg(F.count(F.lit(1)).alias("versions"))
-    return latest_rows(df).join(versions, KEY)
+    merged = fp.groupBy(KEY).agg(
+        F.max_by(F.struct(*[F.col(c) for c in cols if c != KEY]), F.struct(ORDER, "_fp")).alias("_row"),
+        F.count_distinct("_fp").alias("versions"),
+    )
+    return merged.select(KEY, "_row.*", "versions").select(*cols, "versions")
 
 
 def repeated_record_ids(df: DataFrame) -> DataFrame:
