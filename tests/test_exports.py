@@ -1,7 +1,6 @@
 """Export-line jobs against SQL statements of their expected results, plus restartable ingestion."""
 
 import pytest
-from pyspark.sql import functions as F
 
 from fieldbook.plans import exports as PX
 from tests.oracle import assert_matches
