@@ -97,3 +97,35 @@ def issue_flag_counts(occ: DataFrame) -> DataFrame:
     return per_dataset.groupBy("issue").agg(
         F.sum("n").cast("bigint").alias("records"), F.count("datasetKey").alias("datasets")
     )
+
+
+def completeness(occ: DataFrame, key: str = "datasetKey") -> DataFrame:
+    """Per dataset and column: rows, missing values and their share.
+
+    Missing means NULL, blank text, NaN, or an empty list.  One wide
+    aggregate counts every column per dataset; only its small result is
+    turned into one row per (dataset, column).
+    """
+    from pyspark.sql import types as T
+
+    def missing(field):
+        c = F.col(field.name)
+        if isinstance(field.dataType, T.StringType):
+            return c.isNull() | (F.trim(c) == "")
+        if isinstance(field.dataType, (T.DoubleType, T.FloatType)):
+            return c.isNull() | F.isnan(c)
+        if isinstance(field.dataType, T.ArrayType):
+            return c.isNull() | (F.size(c) == 0)
+        return c.isNull()
+
+    fields = [f for f in occ.schema.fields if f.name != key]
+    wide = occ.groupBy(key).agg(
+        F.count(F.lit(1)).alias("rows"),
+        *[F.count_if(missing(f)).alias(f"m{i}") for i, f in enumerate(fields)],
+    )
+    pairs = F.array(
+        *[F.struct(F.lit(f.name).alias("column_name"), F.col(f"m{i}").alias("missing")) for i, f in enumerate(fields)]
+    )
+    return wide.select(key, "rows", F.inline(pairs)).withColumn(
+        "share", F.col("missing") / F.col("rows")
+    )

@@ -145,3 +145,31 @@ def entity_first_last_dates(valid: DataFrame, entity: str = "scientificName") ->
             F.count(F.lit(1)).alias("records"),
         )
     )
+
+
+def recorder_activity(valid: DataFrame, observers: str = "recordedBy", entity: str = "scientificName") -> DataFrame:
+    """Valid records, distinct entities and first and last event date per observer.
+
+    ``observers`` may name several people joined by " | "; each is credited
+    once per record.  Counts go through (observer, entity) first, so a
+    prolific observer is reduced on every task before the shuffle.
+    """
+    names = F.array_distinct(
+        F.filter(F.transform(F.split(F.col(observers), r" \| "), lambda x: F.trim(x)), lambda x: x != "")
+    )
+    per_pair = (
+        valid.where(F.col(observers).isNotNull())
+        .select(F.explode(names).alias("observer"), F.col(entity).alias("entity"), "event_date")
+        .groupBy("observer", "entity")
+        .agg(
+            F.count(F.lit(1)).alias("n"),
+            F.min("event_date").alias("first_date"),
+            F.max("event_date").alias("last_date"),
+        )
+    )
+    return per_pair.groupBy("observer").agg(
+        F.sum("n").cast("bigint").alias("records"),
+        F.count("entity").alias("entities"),
+        F.min("first_date").alias("first_date"),
+        F.max("last_date").alias("last_date"),
+    )

@@ -151,3 +151,27 @@ WITH d AS (SELECT DISTINCT * FROM occurrence),
 v AS (SELECT recordKey, count(*) AS versions, max(lastInterpreted) AS latest FROM d GROUP BY 1)
 SELECT d.*, v.versions FROM d JOIN v ON d.recordKey = v.recordKey AND d.lastInterpreted = v.latest
 QUALIFY row_number() OVER (PARTITION BY d.recordKey ORDER BY d.occurrenceID, d.datasetKey) = 1"""
+
+
+def dataset_completeness(spark: SparkSession, tables: str) -> DataFrame:
+    """Share of missing values per publishing dataset and column."""
+    return D.completeness(occurrences(spark, tables))
+
+
+def _missing_sql(column: str) -> str:
+    if column in ("decimalLatitude", "decimalLongitude", "coordinateUncertaintyInMeters"):
+        return f"{column} IS NULL OR isnan({column})"
+    if column == "issue":
+        return f"{column} IS NULL OR len({column}) = 0"
+    if column in ("recordKey", "taxonKey", "year", "month", "day", "lastInterpreted"):
+        return f"{column} IS NULL"
+    return f"{column} IS NULL OR trim({column}) = ''"
+
+
+DATASET_COMPLETENESS_SQL = "\nUNION ALL\n".join(
+    f"SELECT datasetKey, count(*) AS rows, '{c}' AS column_name, "
+    f"CAST(count(*) FILTER (WHERE {_missing_sql(c)}) AS BIGINT) AS missing, "
+    f"count(*) FILTER (WHERE {_missing_sql(c)}) / count(*) AS share FROM occurrence GROUP BY datasetKey"
+    for c in OCCURRENCE_COLUMNS
+    if c != "datasetKey"
+)

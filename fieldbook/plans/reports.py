@@ -188,3 +188,18 @@ FROM valid
 WHERE NOT isnan(decimalLatitude) AND NOT isnan(decimalLongitude)
   AND decimalLatitude BETWEEN -90 AND 90 AND decimalLongitude BETWEEN -180 AND 180
 GROUP BY 1, 2"""
+
+
+def recorder_activity(spark: SparkSession, tables: str) -> DataFrame:
+    """Valid records, distinct entities and event-date span per observer."""
+    return R.recorder_activity(valid_records(spark, tables))
+
+
+RECORDER_ACTIVITY_SQL = "WITH " + VALIDATED_SQL + """
+SELECT observer, count(*) AS records, count(DISTINCT scientificName) AS entities,
+  min(event_date) AS first_date, max(event_date) AS last_date
+FROM (SELECT unnest(list_distinct(list_filter(list_transform(string_split(recordedBy, ' | '), lambda x: trim(x)),
+                                              lambda x: x <> ''))) AS observer,
+             scientificName, event_date
+      FROM valid WHERE recordedBy IS NOT NULL)
+GROUP BY observer"""

@@ -67,6 +67,8 @@ MORE = [
     (PT.taxon_name_match, PT.TAXON_NAME_MATCH_SQL),
     (PT.canonical_region_totals, PT.CANONICAL_REGION_TOTALS_SQL),
     (PT.coordinates_outside_province, PT.COORDINATES_OUTSIDE_PROVINCE_SQL),
+    (PR.recorder_activity, PR.RECORDER_ACTIVITY_SQL),
+    (PRC.dataset_completeness, PRC.DATASET_COMPLETENESS_SQL),
 ]
 
 
