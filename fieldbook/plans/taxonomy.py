@@ -180,3 +180,41 @@ direct AS (
 rolled AS (SELECT u.ancestor AS taxonKey, sum(d.n) AS records FROM direct d JOIN up u USING (taxonKey) GROUP BY 1)
 SELECT r.taxonKey, t.taxonRank, t.canonicalName, coalesce(d.n, 0) AS direct, CAST(r.records AS BIGINT) AS records
 FROM rolled r LEFT JOIN direct d USING (taxonKey) LEFT JOIN taxa t USING (taxonKey)"""
+
+
+def region_entity_first_records(spark: SparkSession, tables: str) -> DataFrame:
+    """First valid dated record of each entity in each province.
+
+    The earliest event date wins, then the smallest recordKey.  Rows are
+    reduced per (written region, entity) before the province mapping is
+    joined, so the join sees aggregated rows.
+    """
+    provinces = read_table(spark, tables, "provinces")
+    valid = valid_records(spark, tables).where(F.col("event_date").isNotNull())
+    firsts = valid.groupBy("stateProvince", F.col("scientificName").alias("entidad")).agg(
+        F.min(F.struct("event_date", "recordKey")).alias("_first"), F.count(F.lit(1)).alias("n")
+    )
+    mapping = N.region_mapping(firsts, provinces).where(F.col("province_code").isNotNull())
+    return (
+        join_dimension(firsts, mapping, "stateProvince", "inner")
+        .groupBy("province_code", "entidad")
+        .agg(F.min("_first").alias("_first"), F.sum("n").cast("bigint").alias("records"))
+        .select(
+            "province_code",
+            "entidad",
+            F.col("_first.event_date").alias("first_date"),
+            F.col("_first.recordKey").alias("recordKey"),
+            "records",
+        )
+    )
+
+
+REGION_ENTITY_FIRST_RECORDS_SQL = "WITH " + VALIDATED_SQL + ", " + PROVINCE_ALIASES_SQL + f""",
+placed AS (
+  SELECT a.p.code AS province_code, v.scientificName AS entidad, v.event_date, v.recordKey
+  FROM valid v JOIN aliases a ON a.k = {_FOLD.format('v.stateProvince')}
+  WHERE v.event_date IS NOT NULL)
+SELECT province_code, entidad, min(event_date) AS first_date,
+  min(recordKey) FILTER (WHERE event_date = first_date) AS recordKey, count(*) AS records
+FROM (SELECT *, min(event_date) OVER (PARTITION BY province_code, entidad) AS first_date FROM placed)
+GROUP BY province_code, entidad"""

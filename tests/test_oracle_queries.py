@@ -69,6 +69,7 @@ MORE = [
     (PT.coordinates_outside_province, PT.COORDINATES_OUTSIDE_PROVINCE_SQL),
     (PR.recorder_activity, PR.RECORDER_ACTIVITY_SQL),
     (PRC.dataset_completeness, PRC.DATASET_COMPLETENESS_SQL),
+    (PT.region_entity_first_records, PT.REGION_ENTITY_FIRST_RECORDS_SQL),
 ]
 
 
