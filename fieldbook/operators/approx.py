@@ -31,7 +31,7 @@ def approx_distinct(rows: DataFrame, keys: list[str], value: str, out: str = "es
     )
     small = est.where(F.col("_est") < EXACT_BELOW).select(*keys)
     exact = (
-        rows.join(bounded_broadcast(small), keys, "left_semi")
+        rows.join(bounded_broadcast(small, derived=True), keys, "left_semi")
         .select(*keys, value)
         .distinct()
         .groupBy(*keys)

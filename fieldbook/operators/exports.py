@@ -51,7 +51,7 @@ def data_lines(lines: DataFrame) -> DataFrame:
     )
     # One header row per file: broadcast when few enough, so lines of one
     # very large file are never gathered into one partition by a shuffle.
-    return body.join(bounded_broadcast(headers(lines)), "export_id").withColumn(
+    return body.join(bounded_broadcast(headers(lines), derived=True), "export_id").withColumn(
         "fields", F.when(F.col("text") == "", F.array().cast("array<string>")).otherwise(_split(F.col("text")))
     )
 

@@ -124,7 +124,7 @@ def record_features(occ: DataFrame, provinces: DataFrame, taxa: DataFrame) -> Da
     joined = (
         base.join(per_key, V.KEY, "left")
         .join(shared, ["_name", "event_date", "_lat2", "_lon2"], "left")
-        .join(bounded_broadcast(centres), "taxonKey", "left")
+        .join(bounded_broadcast(centres, derived=True), "taxonKey", "left")
     )
     offset = F.when(
         finite & F.col("_mlat").isNotNull(),

@@ -12,18 +12,31 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fieldbook.sources.workspace import reuse
+
 # Largest dimension table, in rows, that is broadcast to every task.
-BROADCAST_ROW_LIMIT = 2_000_000
+BROADCAST_ROW_LIMIT = 1_000_000
+
 
+def bounded_broadcast(small: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT, derived: bool = False) -> DataFrame:
+    """``small`` marked for broadcast when it has at most ``max_rows`` rows.
 
-def bounded_broadcast(small: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """``small`` marked for broadcast when it has at most ``max_rows`` rows."""
-    n = small.limit(max_rows + 1).count()
-    return F.broadcast(small) if n <= max_rows else small
+    A stored dimension table is counted directly (Parquet answers from its
+    footers).  A ``derived`` lookup, computed from a large table (distinct
+    names of all records, say), is persisted first, so it is computed once
+    for the check and the join together.
+    """
+    held = reuse(small) if derived else small
+    return F.broadcast(held) if held.limit(max_rows + 1).count() <= max_rows else held
 
 
 def join_dimension(
-    facts: DataFrame, dim: DataFrame, on, how: str = "left", max_rows: int = BROADCAST_ROW_LIMIT
+    facts: DataFrame,
+    dim: DataFrame,
+    on,
+    how: str = "left",
+    max_rows: int = BROADCAST_ROW_LIMIT,
+    derived: bool = False,
 ) -> DataFrame:
     """Join ``facts`` with a dimension table, broadcasting it when its size allows."""
-    return facts.join(bounded_broadcast(dim, max_rows), on, how)
+    return facts.join(bounded_broadcast(dim, max_rows, derived), on, how)

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from fieldbook.functions.text import folded_name
 from fieldbook.operators.joins import join_dimension
+from fieldbook.sources.workspace import reuse
 
 
 def province_aliases(provinces: DataFrame) -> DataFrame:
@@ -35,14 +36,17 @@ def region_mapping(regions: DataFrame, provinces: DataFrame, column: str = "stat
     """Distinct written region values of ``regions`` mapped to a province (NULL if none)."""
     distinct = regions.select(column).distinct().where(F.col(column).isNotNull())
     keyed = distinct.withColumn("key", folded_name(F.col(column)))
-    return join_dimension(keyed, province_aliases(provinces), "key", "left").select(
+    mapping = join_dimension(keyed, province_aliases(provinces), "key", "left").select(
         column, "province_code", "name"
     )
+    # The mapping is read from every (aggregated) fact row: compute it once.
+    return reuse(mapping)
 
 
 def canonical_region_totals(valid: DataFrame, provinces: DataFrame) -> DataFrame:
     """Valid records per province after mapping written region names to provinces."""
-    per_value = valid.groupBy("stateProvince").agg(F.count(F.lit(1)).alias("n"))
+    # Counts per written value are read twice (for the mapping and the join).
+    per_value = reuse(valid.groupBy("stateProvince").agg(F.count(F.lit(1)).alias("n")))
     mapping = region_mapping(per_value, provinces)
     return (
         join_dimension(per_value, mapping, "stateProvince", "left")
@@ -85,4 +89,4 @@ def with_folded(df: DataFrame, column: str, out: str) -> DataFrame:
     """Append the folded key of ``column``, computed once per distinct value."""
     distinct = df.select(column).distinct().where(F.col(column).isNotNull())
     keys = distinct.withColumn(out, folded_name(F.col(column)))
-    return join_dimension(df, keys, column, "left")
+    return join_dimension(df, keys, column, "left", derived=True)

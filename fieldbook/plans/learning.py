@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from fieldbook.operators import features as FT
 from fieldbook.plans.quality import occurrences
 from fieldbook.sources.tables import read_table
+from fieldbook.sources.workspace import reuse
 
 log = logging.getLogger(__name__)
 
@@ -100,7 +101,9 @@ def monthly_count_forecast(spark: SparkSession, tables: str, horizon: int = 12)
     from fieldbook.plans.quality import valid_records
 
     provinces = read_table(spark, tables, "provinces")
-    per_value = TS.month_groups(valid_records(spark, tables), "stateProvince", aggs=[F.count(F.lit(1)).alias("n")])
+    per_value = reuse(
+        TS.month_groups(valid_records(spark, tables), "stateProvince", aggs=[F.count(F.lit(1)).alias("n")])
+    )
     mapping = region_mapping(per_value, provinces).where(F.col("province_code").isNotNull())
     series = (
         join_dimension(per_value, mapping, "stateProvince", "inner")

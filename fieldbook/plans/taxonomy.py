@@ -12,6 +12,7 @@ from fieldbook.operators.joins import join_dimension
 from fieldbook.plans.quality import VALIDATED_SQL, occurrences, valid_records
 from fieldbook.plans.reports import mapped_valid_cells
 from fieldbook.sources.tables import read_table
+from fieldbook.sources.workspace import reuse
 
 
 def synonym_resolution(spark: SparkSession, tables: str) -> DataFrame:
@@ -54,7 +55,7 @@ def species_richness_by_region(spark: SparkSession, tables: str) -> DataFrame:
     """Distinct accepted species and records per province."""
     taxa = read_table(spark, tables, "taxa")
     provinces = read_table(spark, tables, "provinces")
-    per_pair = (
+    per_pair = reuse(
         valid_records(spark, tables)
         .where(F.col("taxonKey").isNotNull())
         .groupBy("stateProvince", "taxonKey")
@@ -191,8 +192,10 @@ def region_entity_first_records(spark: SparkSession, tables: str) -> DataFrame:
     """
     provinces = read_table(spark, tables, "provinces")
     valid = valid_records(spark, tables).where(F.col("event_date").isNotNull())
-    firsts = valid.groupBy("stateProvince", F.col("scientificName").alias("entidad")).agg(
-        F.min(F.struct("event_date", "recordKey")).alias("_first"), F.count(F.lit(1)).alias("n")
+    firsts = reuse(
+        valid.groupBy("stateProvince", F.col("scientificName").alias("entidad")).agg(
+            F.min(F.struct("event_date", "recordKey")).alias("_first"), F.count(F.lit(1)).alias("n")
+        )
     )
     mapping = N.region_mapping(firsts, provinces).where(F.col("province_code").isNotNull())
     return (

@@ -39,3 +39,17 @@ def stable(df):
     if df.sparkSession.sparkContext.getCheckpointDir():
         return df.checkpoint(eager=True)
     return df.cache()
+
+
+def reuse(df):
+    """Keep a small intermediate result that a plan reads more than once.
+
+    Persisted in memory and on disk: the second reader takes the stored
+    rows instead of recomputing them from a large input.  Iterative
+    algorithms, whose lineage grows every round, use :func:`stable` instead.
+    """
+    from pyspark import StorageLevel
+
+    held = df.persist(StorageLevel.MEMORY_AND_DISK)
+    held.count()
+    return held
