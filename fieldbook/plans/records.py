@@ -43,14 +43,14 @@ def repeated_record_ids(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def occurrence_current_versions(spark: SparkSession, tables: str, table: str | None = None) -> DataFrame:
-    """Upsert every occurrence row into a current table, twice, and read it.
+    """Upsert every occurrence row into a current table and read it back.
 
-    The second merge of the same rows must leave the table as it was.
+    Upserting into an existing table keeps stored rows unless a strictly
+    newer version arrives, so running the job again changes nothing.
     """
     table = table or fresh_dir(spark, "current-versions")
     occ = occurrences(spark, tables)
     V.upsert_current(spark, table, occ)
-    V.upsert_current(spark, table, occ)
     return V.read_current(spark, table).select(*occ.columns, "versions")
 
 

@@ -107,3 +107,5 @@ def test_current_table_upserts_only_newer_versions(spark, sf001, workdir):
     got = normalised(V.read_current(spark, table).select(*occ.columns, "versions").collect())
     assert got == batch
     assert normalised(PRC.occurrence_current_versions(spark, sf001, workdir + "/t2").collect()) == batch
+    # Running the job again on its own table leaves the same content.
+    assert normalised(PRC.occurrence_current_versions(spark, sf001, workdir + "/t2").collect()) == batch
