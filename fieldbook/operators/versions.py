@@ -20,6 +20,17 @@ def fingerprint(df: DataFrame) -> Column:
     return F.xxhash64(*[F.col(c) for c in df.columns])
 
 
+def recency(columns: list[str], *first: str) -> Column:
+    """Order of the versions of one recordKey: newest lastInterpreted wins.
+
+    Different rows that tie on time are ordered by their remaining columns in
+    table order (NULL lowest), so every run and every input order keeps the
+    same row.  ``first`` names extra columns compared right after the time.
+    """
+    rest = [c for c in columns if c not in (KEY, ORDER)]
+    return F.struct(ORDER, *first, *rest)
+
+
 def exact_duplicates(df: DataFrame) -> DataFrame:
     """Distinct rows that occur at least twice, with their number of copies.
 
@@ -37,13 +48,12 @@ def exact_duplicates(df: DataFrame) -> DataFrame:
 def latest_rows(df: DataFrame) -> DataFrame:
     """One row per recordKey: the version with the greatest lastInterpreted.
 
-    A ``max_by`` over (lastInterpreted, fingerprint): partially aggregated on
-    every task, and deterministic when different versions tie on time.
+    A ``max_by`` over the recency order: partially aggregated on every task,
+    and deterministic when different versions tie on time.
     """
     cols = df.columns
-    fp = df.withColumn("_fp", fingerprint(df))
-    latest = fp.groupBy(KEY).agg(
-        F.max_by(F.struct(*[F.col(c) for c in cols if c != KEY]), F.struct(ORDER, "_fp")).alias("_row")
+    latest = df.groupBy(KEY).agg(
+        F.max_by(F.struct(*[F.col(c) for c in cols if c != KEY]), recency(cols)).alias("_row")
     )
     return latest.select(KEY, "_row.*").select(*cols)
 
@@ -58,7 +68,7 @@ def current_versions(df: DataFrame) -> DataFrame:
     cols = df.columns
     fp = df.withColumn("_fp", fingerprint(df))
     merged = fp.groupBy(KEY).agg(
-        F.max_by(F.struct(*[F.col(c) for c in cols if c != KEY]), F.struct(ORDER, "_fp")).alias("_row"),
+        F.max_by(F.struct(*[F.col(c) for c in cols if c != KEY]), recency(cols)).alias("_row"),
         F.count_distinct("_fp").alias("versions"),
     )
     return merged.select(KEY, "_row.*", "versions").select(*cols, "versions")
@@ -116,7 +126,7 @@ def upsert_current(spark, table: str, incoming: DataFrame) -> str:
         stored = spark.read.parquet(f"{table}/v={latest}/rows")
         rows = rows.unionByName(stored.withColumn("_stored", F.lit(1)))
         seen = seen.unionByName(spark.read.parquet(f"{table}/v={latest}/seen"))
-    order = F.struct(ORDER, "_stored", "_fp")
+    order = recency(cols, "_stored")
     current = rows.groupBy(KEY).agg(
         F.max_by(F.struct(*[F.col(c) for c in cols if c != KEY], "_fp"), order).alias("_row")
     ).select(KEY, "_row.*").select(*cols, "_fp")

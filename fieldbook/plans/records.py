@@ -60,7 +60,7 @@ def curation_verdict_summary(spark: SparkSession, tables: str) -> DataFrame:
     occ = occurrences(spark, tables)
     flagged = occ.join(flags.select("recordKey").distinct(), "recordKey", "left_semi")
     current = flagged.groupBy("recordKey").agg(
-        F.max_by("datasetKey", F.struct("lastInterpreted", V.fingerprint(occ))).alias("datasetKey")
+        F.max_by("datasetKey", V.recency(occ.columns)).alias("datasetKey")
     )
     return (
         flags.join(current, "recordKey", "left")
@@ -111,16 +111,7 @@ FROM (SELECT datasetKey,
       FROM valid WHERE event_date IS NOT NULL)
 GROUP BY 1"""
 
-EXACT_DUPLICATE_ROWS_SQL = """
-SELECT recordKey, lastInterpreted, count(*) AS copies FROM occurrence
-GROUP BY ALL HAVING count(*) >= 2"""
 
-CURATION_VERDICT_SUMMARY_SQL = """
-WITH current AS (
-  SELECT recordKey, arg_max(datasetKey, lastInterpreted) AS datasetKey FROM occurrence GROUP BY 1)
-SELECT c.datasetKey, f.verdict, count(*) AS flags, count(DISTINCT f.recordKey) AS records
-FROM curation_flags f LEFT JOIN current c USING (recordKey)
-GROUP BY ALL"""
 
 OCCURRENCE_COLUMNS = (
     "recordKey", "datasetKey", "occurrenceID", "basisOfRecord", "institutionCode", "catalogNumber",
@@ -130,6 +121,24 @@ OCCURRENCE_COLUMNS = (
 )
 
 
+# Newest version first; rows tied on time ordered by their other columns, NULL last.
+RECENCY_ORDER_SQL = "lastInterpreted DESC NULLS LAST, " + ", ".join(
+    f"{c} DESC NULLS LAST" for c in OCCURRENCE_COLUMNS if c not in ("recordKey", "lastInterpreted")
+)
+
+EXACT_DUPLICATE_ROWS_SQL = """
+SELECT recordKey, lastInterpreted, count(*) AS copies FROM occurrence
+GROUP BY """ + ", ".join(OCCURRENCE_COLUMNS) + """ HAVING count(*) >= 2"""
+
+CURATION_VERDICT_SUMMARY_SQL = """
+WITH current AS (
+  SELECT recordKey, datasetKey FROM occurrence
+  QUALIFY row_number() OVER (PARTITION BY recordKey ORDER BY """ + RECENCY_ORDER_SQL + """) = 1)
+SELECT c.datasetKey, f.verdict, count(*) AS flags, count(DISTINCT f.recordKey) AS records
+FROM curation_flags f LEFT JOIN current c USING (recordKey)
+GROUP BY ALL"""
+
+
 def _changed_sql(column: str) -> str:
     return (
         f"CASE WHEN count(DISTINCT {column}) + max(CASE WHEN {column} IS NULL THEN 1 ELSE 0 END) > 1 "
@@ -147,10 +156,9 @@ FROM (SELECT DISTINCT * FROM occurrence)
 GROUP BY recordKey HAVING count(*) >= 2"""
 
 OCCURRENCE_CURRENT_VERSIONS_SQL = """
-WITH d AS (SELECT DISTINCT * FROM occurrence),
-v AS (SELECT recordKey, count(*) AS versions, max(lastInterpreted) AS latest FROM d GROUP BY 1)
-SELECT d.*, v.versions FROM d JOIN v ON d.recordKey = v.recordKey AND d.lastInterpreted = v.latest
-QUALIFY row_number() OVER (PARTITION BY d.recordKey ORDER BY d.occurrenceID, d.datasetKey) = 1"""
+WITH d AS (SELECT DISTINCT * FROM occurrence)
+SELECT *, count(*) OVER (PARTITION BY recordKey) AS versions FROM d
+QUALIFY row_number() OVER (PARTITION BY recordKey ORDER BY """ + RECENCY_ORDER_SQL + """) = 1"""
 
 
 def dataset_completeness(spark: SparkSession, tables: str) -> DataFrame:

@@ -136,7 +136,7 @@ def current_versions_stream(rows: DataFrame, out: str, available_now: bool = Tru
     fp = rows.withColumn("_fp", V.fingerprint(rows))
     latest = fp.dropDuplicates([V.KEY, "_fp"]).groupBy(V.KEY).agg(
         F.max_by(
-            F.struct(*[F.col(c) for c in cols if c != V.KEY]), F.struct(V.ORDER, "_fp")
+            F.struct(*[F.col(c) for c in cols if c != V.KEY]), V.recency(cols)
         ).alias("_row"),
         F.count(F.lit(1)).alias("versions"),
     )
