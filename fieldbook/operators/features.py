@@ -142,5 +142,5 @@ def record_features(occ: DataFrame, provinces: DataFrame, taxa: DataFrame) -> Da
 
 
 def verdict_labels(flags: DataFrame) -> DataFrame:
-    """1 for records any reviewer judged faulty (verdict other than 'ok'), else 0."""
+    """1 for records any curator marked faulty (verdict other than 'ok'), else 0."""
     return flags.groupBy(V.KEY).agg(F.max(_flag(F.col("verdict") != "ok")).alias("label"))

@@ -225,7 +225,7 @@ switches AS (
   SELECT e.e AS require_entity, c.c AS require_country_ec, k.k AS require_coords, d.d AS require_eventdate
   FROM (VALUES (true), (false)) e(e), (VALUES (true), (false)) c(c),
        (VALUES (true), (false)) k(k), (VALUES (true), (false)) d(d)),
-judged AS (
+marked AS (
   SELECT s.*,
     coalesce(stateProvince IS NOT NULL
       AND (NOT require_entity OR scientificName IS NOT NULL)
@@ -240,7 +240,7 @@ judged AS (
   FROM dated, switches s)
 SELECT require_entity, require_country_ec, require_coords, require_eventdate, is_valid, invalid_reason,
   count(*) AS records
-FROM judged GROUP BY ALL"""
+FROM marked GROUP BY ALL"""
 
 
 def _rule_outcome(spark: SparkSession, tables: str, code: str) -> DataFrame:
