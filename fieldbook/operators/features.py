@@ -1,4 +1,4 @@
-"""Per-record features for learning reviewers' verdicts.
+"""Per-record features for learning curators' verdicts.
 
 Every feature is a column expression or a grouped aggregate joined back by
 key; nothing reads a record's own verdict.  One row per recordKey, built
