@@ -21,7 +21,8 @@ from fieldbook.sources.workspace import stable
 
 def ranked(df: DataFrame, keys: list[str], value: str) -> DataFrame:
     """``df`` with ``_rank`` (1-based position of ``value`` within its group) and ``_n``."""
-    parts = max(df.sparkSession.sparkContext.defaultParallelism, 1) * 4
+    spark = df.sparkSession
+    parts = max(spark.sparkContext.defaultParallelism * 4, int(spark.conf.get("spark.sql.shuffle.partitions")))
     ordered = (
         df.select(*keys, value)
         .repartitionByRange(parts, *keys, value)

@@ -25,6 +25,7 @@ from fieldbook.operators import timeseries as TS
 from fieldbook.operators.roles import Roles
 from fieldbook.plans.quality import VALIDATED_SQL, occurrences, valid_records, validated
 from fieldbook.sources.sinks import check_output_format, read_report, write_report
+from fieldbook.sources.tables import read_table
 from fieldbook.sources.workspace import fresh_dir, stable
 
 REPORT_NAMES = (
@@ -155,10 +156,9 @@ def quarantine(annotated: DataFrame, out_dir: str, mode: str = "overwrite") -> d
     return {"valid": f"{out_dir}/side=valid", "invalid": f"{out_dir}/side=invalid"}
 
 
-def validate_and_quarantine(spark: SparkSession, tables: str, out_dir: str | None = None) -> DataFrame:
-    """Rows written per (side, reason), read back from the two folders."""
-    out_dir = out_dir or fresh_dir(spark, "quarantine")
-    quarantine(validated(spark, tables), out_dir)
+def _quarantined_counts(spark: SparkSession, annotated: DataFrame, out_dir: str) -> DataFrame:
+    """Write ``annotated`` through :func:`quarantine`; rows per (side, reason) read back."""
+    quarantine(annotated, out_dir)
     return (
         spark.read.parquet(out_dir)
         .groupBy("side", "invalid_reason")
@@ -166,6 +166,23 @@ def validate_and_quarantine(spark: SparkSession, tables: str, out_dir: str | Non
     )
 
 
+def validate_and_quarantine(spark: SparkSession, tables: str, out_dir: str | None = None) -> DataFrame:
+    """Rows written per (side, reason), read back from the two folders."""
+    out_dir = out_dir or fresh_dir(spark, "quarantine")
+    return _quarantined_counts(spark, validated(spark, tables), out_dir)
+
+
+def partner_validate_and_quarantine(spark: SparkSession, tables: str, out_dir: str | None = None) -> DataFrame:
+    """The quarantine split of the partner export, whose columns carry Spanish names.
+
+    Roles are resolved by name (provincia, taxon, fecha), the same rules
+    apply, and every row is written once, valid or quarantined, keeping all
+    of its columns; repeated sends stay repeated.
+    """
+    out_dir = out_dir or fresh_dir(spark, "partner-quarantine")
+    return _quarantined_counts(spark, Q.validate(read_table(spark, tables, "partner_records")), out_dir)
+
+
 def invalid_rate_two_tables(spark: SparkSession, tables: str, out_dir: str | None = None) -> DataFrame:
     """Invalid rate from all rows and the quarantined rows written by the quarantine job."""
     out_dir = out_dir or fresh_dir(spark, "quarantine")
@@ -249,6 +266,20 @@ n AS (SELECT count(DISTINCT stateProvince) AS n FROM valid)
 SELECT 'overwrite' AS mode, n AS rows FROM n
 UNION ALL SELECT 'append', 2 * n FROM n"""
 
+PARTNER_VALIDATE_AND_QUARANTINE_SQL = """
+SELECT CASE WHEN is_valid THEN 'valid' ELSE 'invalid' END AS side, invalid_reason, count(*) AS records
+FROM (
+  SELECT
+    coalesce(provincia IS NOT NULL AND taxon IS NOT NULL AND countryCode = 'EC'
+             AND decimalLatitude IS NOT NULL AND decimalLongitude IS NOT NULL, false) AS is_valid,
+    CASE WHEN provincia IS NULL THEN 'MISSING_REGION'
+         WHEN taxon IS NULL THEN 'MISSING_ENTITY'
+         WHEN countryCode <> 'EC' THEN 'NOT_EC'
+         WHEN decimalLatitude IS NULL OR decimalLongitude IS NULL THEN 'MISSING_COORDS' END
+      AS invalid_reason
+  FROM partner_records)
+GROUP BY ALL"""
+
 REPORT_JOB_SQL = "WITH " + VALIDATED_SQL + """,
 series AS (SELECT y, m, count(*) AS total FROM valid_ym
            WHERE y IS NOT NULL AND m IS NOT NULL GROUP BY y, m),

@@ -85,6 +85,7 @@ FULL = [
     (PP.replicate_rows, PQ.VALID_RECORDS_SQL),
     (PP.repartition_rows, PQ.VALID_RECORDS_SQL),
     (PP.validate_and_quarantine, PP.VALIDATE_AND_QUARANTINE_SQL),
+    (PP.partner_validate_and_quarantine, PP.PARTNER_VALIDATE_AND_QUARANTINE_SQL),
     (PP.csv_single_file_sink, PP.CSV_SINGLE_FILE_SINK_SQL),
     (PP.parquet_sink, PR.INVALID_RATE_BY_REGION_SQL),
     (PP.sink_save_modes, PP.SINK_SAVE_MODES_SQL),
