@@ -12,6 +12,11 @@ neighbours from the cells' extreme coordinates, for diagonal neighbours with
 one ordered running maximum over the two cells' points.  Components are
 then found on the much smaller cell graph by iterative minimum-label
 propagation, each node labelled by the smallest recordKey it reaches.
+
+One cell of one (name, date) may hold a large share of all records.  Before
+the ordered pass a cell's points are cut down to those that can decide a
+diagonal link (its skyline), first within salted parts of the cell, then
+over the survivors, so no task sorts a hot cell whole.
 """
 
 from __future__ import annotations
@@ -50,6 +55,31 @@ def _side_edges(cells: DataFrame, tol: float) -> DataFrame:
     return east.select(*cols).unionByName(north.select(*cols))
 
 
+def _skyline(points: DataFrame, x, y) -> DataFrame:
+    """Points of each cell that no other point of the cell dominates in (x, y).
+
+    A point is dominated when another has both ``x`` and ``y`` at least as
+    large.  The skyline of a union is the skyline of the parts' skylines, so
+    it is taken first per salted part of each cell, spreading a hot cell over
+    many tasks, and then per cell over the few points that survive.
+    """
+    keys = [*GROUP, "ci", "cj"]
+    salts = int(points.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+    def keep_undominated(df: DataFrame, part_keys: list) -> DataFrame:
+        w = Window.partitionBy(*part_keys).orderBy(F.desc("_x"), F.desc("_y")).rowsBetween(
+            Window.unboundedPreceding, -1
+        )
+        top = F.max("_y").over(w)
+        return df.withColumn("_top", top).where(F.col("_top").isNull() | (F.col("_y") > F.col("_top"))).drop(
+            "_top"
+        )
+
+    scored = points.withColumns({"_x": x, "_y": y, "_salt": F.pmod(F.xxhash64("lat", "lon"), F.lit(salts))})
+    parts = keep_undominated(scored, [*keys, "_salt"])
+    return keep_undominated(parts, keys).drop("_x", "_y", "_salt")
+
+
 def _diagonal_edges(points: DataFrame, cells: DataFrame, tol: float, di: int) -> DataFrame:
     """Edges between each cell A and its diagonal neighbour B = A + (di, +1).
 
@@ -62,12 +92,18 @@ def _diagonal_edges(points: DataFrame, cells: DataFrame, tol: float, di: int) ->
     # Only distinct coordinates matter for whether two cells link, so
     # repeated observations at one spot collapse before the ordered pass.
     points = points.select(*GROUP, "ci", "cj", "lat", "lon").distinct()
-    a_pts = points.select(
+    # A point of A serves every query that a point of A with a latitude
+    # further towards B and a longitude at least as large serves; a point of
+    # B is linked whenever one nearer to A in both directions is.
+    up = 1.0 if di > 0 else -1.0
+    a_side = _skyline(points, F.col("lat") * F.lit(up), F.col("lon"))
+    b_side = _skyline(points, F.col("lat") * F.lit(-up), -F.col("lon"))
+    a_pts = a_side.select(
         *GROUP, "ci", "cj", F.col("lat").alias("key"), F.col("lon").alias("val"),
         F.lit(None).cast("double").alias("need"), F.lit(0).alias("kind"),
     )
     shift = -tol if di > 0 else tol
-    b_pts = points.select(
+    b_pts = b_side.select(
         *GROUP,
         (F.col("ci") - di).alias("ci"),
         (F.col("cj") - 1).alias("cj"),

@@ -67,6 +67,29 @@ def test_clusters_link_transitively_across_cells(spark):
     assert got == [(1, 1, 3), (2, 1, 3), (3, 1, 3), (6, 6, 2), (7, 6, 2)]
 
 
+@pytest.mark.parametrize("seed", [1, 2, 3])
+def test_clusters_in_crowded_cells_match_brute_force(spark, seed):
+    # Random points packed into a few grid cells, some on cell edges and some
+    # repeated, so that many diagonal neighbours decide links; made up for the test.
+    import random
+
+    rnd = random.Random(seed)
+    rows = []
+    for key in range(1, 401):
+        name, day = rnd.choice("ab"), rnd.choice(["2020-01-01", "2020-01-02"])
+        if rnd.random() < 0.1:
+            lat, lon = rnd.randrange(0, 5) / 100, rnd.randrange(0, 5) / 100
+        else:
+            lat, lon = round(rnd.uniform(0, 0.05), 4), round(rnd.uniform(0, 0.05), 4)
+        if rows and rnd.random() < 0.05:
+            lat, lon = rows[-1][3], rows[-1][4]
+        rows.append((key, name, day, lat, lon))
+    df = spark.createDataFrame(rows, "recordKey long, name_key string, event_date string, lat double, lon double")
+    expected = _brute_clusters(df.collect())
+    got = {tuple(r) for r in C.duplicate_clusters(df).collect()}
+    assert got == expected
+
+
 def _round3(x):
     return float(Decimal(repr(x)).quantize(Decimal("0.001"), rounding=ROUND_HALF_UP))
 
