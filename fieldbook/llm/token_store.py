@@ -42,8 +42,9 @@ class WaveletMatrix:
         digits = max(1, int(ids.max(initial=0)).bit_length())
         planes = np.zeros((digits, (len(ids) // (8 * _BLOCK) + 1) * _BLOCK), np.uint8)
         zeros = np.zeros(digits, np.int64)
+        ids = ids.astype(np.uint16 if digits <= 16 else np.uint32)
         for level in range(digits):
-            bits = (ids >> (digits - 1 - level)) & 1 == 1
+            bits = (ids & ids.dtype.type(1 << (digits - 1 - level))).astype(bool)
             packed = np.packbits(bits)
             planes[level, : len(packed)] = packed
             low = ids[~bits]
@@ -103,14 +104,14 @@ class WaveletMatrix:
 
     def ids(self) -> np.ndarray:
         """The whole sequence, restored from the last plane upwards."""
-        out = np.zeros(self.length, np.uint32)
+        out = np.zeros(self.length, np.uint16 if len(self.planes) <= 16 else np.uint32)
         for level in reversed(range(len(self.planes))):
             bits = np.unpackbits(self.planes[level], count=self.length).view(bool)
             up = np.empty_like(out)
             up[~bits] = out[: self.zeros[level]]
-            up[bits] = out[self.zeros[level] :] | np.uint32(1 << (len(self.planes) - 1 - level))
+            up[bits] = out[self.zeros[level] :] | out.dtype.type(1 << (len(self.planes) - 1 - level))
             out = up
-        return out
+        return out.astype(np.uint32)
 
 
 SHARD_SCHEMA = "part int, shard int, part_start long, doc_ids array<long>, doc_tokens array<long>, zeros array<long>, planes binary"

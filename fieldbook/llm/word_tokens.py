@@ -8,7 +8,9 @@ import numpy as np
 from tokenizers import Tokenizer
 
 #: Words whose ids a task remembers before it starts afresh.
-REMEMBERED_WORDS = 400_000
+REMEMBERED_WORDS = 1_000_000
+#: Marks that never join the letters in front of them into one token.
+_MARKS = ".,;:!?*#$%&|)"
 
 
 def tokenizer_json(name: str, folder: str | None = None) -> str:
@@ -23,8 +25,9 @@ def tokenizer_json(name: str, folder: str | None = None) -> str:
 class WordTokens(dict):
     """Ids of each space-separated word as bytes, remembered because words repeat.
 
-    Valid for tokenizers that drop white space and never merge across it:
-    the ids of a text are then those of its words in order.
+    Valid for tokenizers that ignore case, drop white space and merge neither
+    across it nor between letters and marks: the ids of a text are then those
+    of its words in order.
     """
 
     def __init__(self, json_text: str):
@@ -33,7 +36,15 @@ class WordTokens(dict):
         self.tokenizer.no_padding()
 
     def __missing__(self, word: str) -> bytes:
-        ids = np.array(self.tokenizer.encode(word, add_special_tokens=False).ids, dtype="<u4").tobytes()
+        # Forms of one word share an entry, as the library takes most of the time.
+        # Control strings such as <|endoftext|> must stay whole.
+        stem = word if "<|" in word else word.rstrip(_MARKS)
+        if stem != word and stem[-1:].isalnum():
+            ids = self[stem] + self[word[len(stem) :]]
+        elif word.isascii() and word != (small := word.lower()) and "<|" not in word:
+            ids = self[small]
+        else:
+            ids = np.array(self.tokenizer.encode(word, add_special_tokens=False).ids, dtype="<u4").tobytes()
         self[word] = ids
         return ids
 
