@@ -3,8 +3,8 @@
 Vectors are turned by a fixed random rotation and stored as the signs of
 their coordinates.  With each vector's length and the alignment between it and
 its signs, packed bits give an estimate of any inner product and a bound on
-its error.  Only vectors whose upper bound reaches the k-th best lower bound
-are compared exactly.
+its error.  The k vectors of largest estimate are compared exactly; of the
+rest, only those whose upper bound reaches the least of these scores.
 """
 
 from __future__ import annotations
@@ -73,10 +73,10 @@ def _best(queries: pa.Table, block: pa.Table, k: int) -> tuple[list[int], list[i
     out: tuple[list[int], list[int], list[float]] = ([], [], [])
     for i in range(len(q)):
         estimate = signs @ turned[i] * scale
-        error = spread * np.linalg.norm(q[i])
-        lower = np.where(ids == q_ids[i], -np.inf, estimate - error)
-        least = np.partition(lower, -k)[-k] if len(x) > k else -np.inf
-        near = np.flatnonzero((estimate + error >= least) & (ids != q_ids[i]))
+        estimate[ids == q_ids[i]] = -np.inf
+        first = np.argpartition(estimate, -k)[-k:] if len(x) > k else np.arange(len(x))
+        least = (x[first] * q[i]).sum(axis=1).min() if len(x) > k else -np.inf
+        near = np.flatnonzero((estimate + spread * np.linalg.norm(q[i]) >= least) & (ids != q_ids[i]))
         score = (x[near] * q[i]).sum(axis=1)  # row by row, so that equal vectors score alike
         top = np.lexsort((ids[near], -score))[:k]
         out[0].extend([int(q_ids[i])] * len(top))
