@@ -37,6 +37,8 @@ SKETCH_BITS = 512
 #: Members of a group that one task compares with each other.
 TILE = 4096
 REMEMBERED_WORDS = 600_000
+#: Rows of 32,768 bits in the filter that tells which texts to read again: 4 MB at most.
+FILTER_ROWS = 1024
 
 _M1, _M2 = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xC2B2AE3D27D4EB4F)
 
@@ -181,9 +183,25 @@ def _likely_links(members: DataFrame, forest: bool) -> DataFrame:
     return dealt.repartition("g").sortWithinPartitions("g", "node").mapInArrow(run, "u long, v long").distinct()
 
 
+def _maybe_in(docs: DataFrame, wanted: DataFrame) -> DataFrame:
+    """All documents whose ``doc_id`` is in ``wanted``, and perhaps some others.
+
+    The wanted ids set bits in a filter of fixed size, small enough to send
+    to every task, so that no text is shuffled.  The more ids there are, the
+    more other documents pass.
+    """
+
+    h = F.pmod(F.xxhash64("doc_id"), F.lit(FILTER_ROWS * 32_768))
+    place = {"row": F.floor(h / 32_768), "bit": h % 32_768}
+    bits = wanted.withColumns(place).groupBy("row").agg(F.bitmap_construct_agg(F.col("bit")).alias("bits"))
+    byte = F.conv(F.hex(F.expr("substring(bits, int(bit div 8) + 1, 1)")), 16, 2)
+    isset = F.substring(F.reverse(byte), (F.col("bit") % 8).cast("int") + 1, F.lit(1)) == "1"
+    return docs.withColumns(place).join(F.broadcast(bits), "row").where(isset).select("doc_id", "text")
+
+
 def _confirmed(pairs: DataFrame, docs: DataFrame) -> DataFrame:
     """Add ``linked`` to (u, v): whether the shingle sets themselves are similar enough."""
-    nodes = pairs.select(F.explode(F.array("u", "v")).alias("doc_id")).distinct()
+    nodes = pairs.select(F.explode(F.array("u", "v")).alias("doc_id"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         shingler = Shingler()
@@ -191,7 +209,7 @@ def _confirmed(pairs: DataFrame, docs: DataFrame) -> DataFrame:
             sets = [shingler.shingles(t).view(np.int64) for t in batch.column(1).to_pylist()]
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(sets, pa.list_(pa.int64()))], ["node", "s"])
 
-    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").join(nodes, "doc_id", "left_semi")
+    texts = _maybe_in(docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text"), nodes)
     path = fresh_dir(docs.sparkSession, "shingle-sets")
     texts.mapInArrow(run, "node long, s array<long>").write.parquet(path)
     sets = docs.sparkSession.read.parquet(path)
@@ -215,9 +233,9 @@ def similar_documents(docs: DataFrame) -> DataFrame:
     describe(docs).write.parquet(path)
     described = spark.read.parquet(path)
     classes = described.where("n > 0").groupBy("same").agg(F.min("doc_id").alias("node")).checkpoint()
-    nodes = described.join(classes.select(F.col("node").alias("doc_id")), "doc_id", "left_semi")
-    keyed = nodes.select(F.col("doc_id").alias("node"), F.explode("keys").alias("key"))
-    shared = keyed.withColumn("c", F.count("*").over(Window.partitionBy("key"))).where("c > 1").select("key", "node").checkpoint()
+    keyed = described.select(F.col("doc_id").alias("node"), F.explode("keys").alias("key"))
+    several = keyed.withColumn("c", F.count("*").over(Window.partitionBy("key"))).where("c > 1").select("key", "node")
+    shared = several.join(classes.select("node"), "node", "left_semi").checkpoint()
     sketches = described.select(F.col("doc_id").alias("node"), "n", "sketch").dropDuplicates(["node"])
     members = shared.join(sketches, "node")
 
