@@ -17,10 +17,10 @@ import zstandard
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fieldbook.llm.text import batches_of, bounded_examples, held_out, labelled_texts
+from fieldbook.llm.text import batches_of, held_out, labelled_examples
 from fieldbook.sources.tables import read_table
 
-#: Labelled examples kept per label; more are left out by a hash of their text.
+#: Labelled examples kept per label; more are left out by a hash of their id.
 EXAMPLES_PER_LABEL = 2000
 DICTIONARY_BYTES = 32_768
 #: Texts are compressed in pieces of this size, so that a long text can't serve as its own dictionary.
@@ -83,9 +83,7 @@ class CompressionClassifier:
 
 def learn(docs: DataFrame, labels: DataFrame) -> CompressionClassifier:
     """Classifier from a bounded number of labelled examples; held-out documents take no part."""
-    texts = labelled_texts(docs, labels, "quality")
-    n, good = texts.agg(F.count("*"), F.coalesce(F.sum("label"), F.lit(0))).first()
-    return CompressionClassifier(bounded_examples(texts, EXAMPLES_PER_LABEL), (good + 0.5) / (n + 1))
+    return CompressionClassifier(*labelled_examples(docs, labels, "quality", EXAMPLES_PER_LABEL))
 
 
 def quality_scores(docs: DataFrame, model: CompressionClassifier) -> DataFrame:

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from fieldbook.llm.text import WORD, let, words
 from fieldbook.sources.tables import read_table
+from fieldbook.sources.workspace import fresh_dir
 
 SYMBOLS = "[#*$%&|<>]"
 MIN_WORDS = 50
@@ -146,9 +147,13 @@ def group_limits(measured: DataFrame) -> DataFrame:
         low, high = (F.kll_sketch_get_quantile_double(F.col("s")[rule], F.lit(q)) for q in (0.25, 0.75))
         return F.when(F.col("s.n") > 0, high + F.greatest(FENCE * (high - low), F.lit(least)))
 
-    return chosen.select(
+    limits = chosen.select(
         F.col("lang").alias("g_lang"), F.col("source").alias("g_source"), F.struct(*(limit(k, v).alias(k) for k, v in RULES.items())).alias("limits")
     )
+    # As a file its size is known, so that Spark joins it without a shuffle while it is small.
+    path = fresh_dir(measured.sparkSession, "quality-limits")
+    limits.write.parquet(path)
+    return measured.sparkSession.read.parquet(path)
 
 
 def judge(measured: DataFrame, limits: DataFrame) -> DataFrame:
@@ -169,7 +174,7 @@ def judge(measured: DataFrame, limits: DataFrame) -> DataFrame:
 def keep_good_documents(docs: DataFrame) -> DataFrame:
     """The documents that pass the base rules and their group's limits, columns unchanged."""
     columns = docs.columns
-    limits = group_limits(measure(docs.select("text", "lang", "source"))).checkpoint()
+    limits = group_limits(measure(docs.select("text", "lang", "source")))
     own = docs.select(F.struct(*(F.col(f"`{c}`") for c in columns)).alias("row"), "text", "lang", "source")
     return judge(measure(own), limits).where("kept").select("row.*")
 

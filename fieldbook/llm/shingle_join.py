@@ -183,20 +183,20 @@ def _likely_links(members: DataFrame, forest: bool) -> DataFrame:
     return dealt.repartition("g").sortWithinPartitions("g", "node").mapInArrow(run, "u long, v long").distinct()
 
 
-def _maybe_in(docs: DataFrame, wanted: DataFrame) -> DataFrame:
-    """All documents whose ``doc_id`` is in ``wanted``, and perhaps some others.
+def _marked(docs: DataFrame, wanted: DataFrame) -> DataFrame:
+    """Add ``hit``: true for documents in ``wanted`` (by ``doc_id``), and perhaps for some others.
 
     The wanted ids set bits in a filter of fixed size, small enough to send
     to every task, so that no text is shuffled.  The more ids there are, the
-    more other documents pass.
+    more other documents are marked.
     """
-
-    h = F.pmod(F.xxhash64("doc_id"), F.lit(FILTER_ROWS * 32_768))
-    place = {"row": F.floor(h / 32_768), "bit": h % 32_768}
-    bits = wanted.withColumns(place).groupBy("row").agg(F.bitmap_construct_agg(F.col("bit")).alias("bits"))
-    byte = F.conv(F.hex(F.expr("substring(bits, int(bit div 8) + 1, 1)")), 16, 2)
-    isset = F.substring(F.reverse(byte), (F.col("bit") % 8).cast("int") + 1, F.lit(1)) == "1"
-    return docs.withColumns(place).join(F.broadcast(bits), "row").where(isset).select("doc_id", "text")
+    h = F.pmod(F.xxhash64(F.col("doc_id").cast("long")), F.lit(FILTER_ROWS * 32_768))
+    bits = wanted.select(F.floor(h / 32_768).alias("filter_row"), (h % 32_768).alias("bit")).groupBy("filter_row")
+    table = F.broadcast(bits.agg(F.bitmap_construct_agg(F.col("bit")).alias("filter_bits")))
+    at = (h % 32_768).cast("int")
+    byte = F.reverse(F.lpad(F.conv(F.hex(F.substring(F.col("filter_bits"), F.shiftright(at, 3) + 1, F.lit(1))), 16, 2), 8, "0"))
+    hit = F.coalesce(F.substring(byte, at % 8 + 1, F.lit(1)) == "1", F.lit(False))
+    return docs.join(table, F.floor(h / 32_768) == F.col("filter_row"), "left").withColumn("hit", hit).drop("filter_row", "filter_bits")
 
 
 def _confirmed(pairs: DataFrame, docs: DataFrame) -> DataFrame:
@@ -209,7 +209,7 @@ def _confirmed(pairs: DataFrame, docs: DataFrame) -> DataFrame:
             sets = [shingler.shingles(t).view(np.int64) for t in batch.column(1).to_pylist()]
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(sets, pa.list_(pa.int64()))], ["node", "s"])
 
-    texts = _maybe_in(docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text"), nodes)
+    texts = _marked(docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text"), nodes).where("hit").drop("hit")
     path = fresh_dir(docs.sparkSession, "shingle-sets")
     texts.mapInArrow(run, "node long, s array<long>").write.parquet(path)
     sets = docs.sparkSession.read.parquet(path)
@@ -257,7 +257,9 @@ def similar_documents(docs: DataFrame) -> DataFrame:
 def keep_one_of_each(docs: DataFrame) -> DataFrame:
     """The document with the smallest ``doc_id`` of each component, columns unchanged."""
     copies = similar_documents(docs).where("component_id != doc_id").select("doc_id").checkpoint()
-    return docs.join(copies, "doc_id", "left_anti").select(*docs.columns)
+    rows = docs.select("doc_id", F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias("row"))
+    marked = _marked(rows, copies)
+    return marked.where("NOT hit").select("row.*").union(marked.where("hit").join(copies, "doc_id", "left_anti").select("row.*"))
 
 
 def shingle_join_report(spark: SparkSession, tables: str) -> DataFrame:

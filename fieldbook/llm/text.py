@@ -31,25 +31,21 @@ def held_out(doc_id: Column) -> Column:
     return F.coalesce(F.crc32(F.coalesce(doc_id.cast("string"), F.lit("")).cast("binary")) % 4 == 2, F.lit(False))
 
 
-def labelled_texts(docs: DataFrame, labels: DataFrame, label: str) -> DataFrame:
-    """(text, label) of the documents a classifier may learn from; null labels are left out."""
-    marks = labels.select("doc_id", F.col(label).cast("int").alias("label")).where("label IS NOT NULL")
-    free = docs.select("doc_id", "text").where(~held_out(F.col("doc_id")) & F.col("doc_id").isNotNull())
-    return free.join(marks, "doc_id").select("doc_id", F.coalesce("text", F.lit("")).alias("text"), "label")
+def labelled_examples(docs: DataFrame, labels: DataFrame, label: str, per_label: int) -> tuple[list[tuple[str, int]], float]:
+    """Distinct (text, label) examples a classifier may learn from, and the share of label 1.
 
-
-def bounded_examples(texts: DataFrame, per_label: int) -> list[tuple[str, int]]:
-    """At most ``per_label`` distinct texts of each label, chosen by a hash of the text.
-
-    Equal texts count once, so that widely copied documents do not outvote
-    the rest.  The choice does not depend on how rows are partitioned.
+    At most ``per_label`` documents of each label are read, chosen by a hash
+    of their id, so that the choice depends neither on partitions nor on the
+    table's size.  Equal texts count once.  Null labels are left out.
     """
-    once = texts.select("text", "label", F.xxhash64("text").alias("h")).dropDuplicates(["h", "label"])
-    found = []
-    for label in (0, 1):
-        rows = once.where(F.col("label") == label).orderBy("h").limit(per_label).collect()
-        found += [(r["text"], label) for r in rows]
-    return found
+    marks = labels.select("doc_id", F.col(label).cast("int").alias("label")).where("label IS NOT NULL AND doc_id IS NOT NULL")
+    free = marks.where(~held_out(F.col("doc_id")))
+    n, ones = free.agg(F.count("*"), F.coalesce(F.sum("label"), F.lit(0))).first()
+    order = F.xxhash64("doc_id")
+    chosen = free.where("label = 0").orderBy(order, "doc_id").limit(per_label).union(free.where("label = 1").orderBy(order, "doc_id").limit(per_label))
+    # The chosen ids are bounded by per_label, so they can be sent to every task.
+    rows = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select(F.coalesce("text", F.lit("")).alias("text"), "label")
+    return sorted({(r["text"], r["label"]) for r in rows.collect()}), (ones + 0.5) / (n + 1)
 
 
 def batches_of(columns: list[str], make: Callable[..., dict], schema: pa.Schema):

@@ -22,10 +22,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from fieldbook.llm.text import bounded_examples, held_out, labelled_texts
+from fieldbook.llm.text import held_out, labelled_examples
 from fieldbook.sources.tables import read_table
 
-#: Labelled examples kept per label; more are left out by a hash of their text.
+#: Labelled examples kept per label; more are left out by a hash of their id.
 EXAMPLES_PER_LABEL = 1000
 FRAGMENT_SIZES = (4, 5, 6)
 #: Evidence (log-likelihood ratio) that a fragment needs to enter the vocabulary.
@@ -175,9 +175,7 @@ class WordReader(dict):
 
 def learn(docs: DataFrame, labels: DataFrame) -> ExampleIndex:
     """Index of a bounded number of labelled examples; held-out documents take no part."""
-    texts = labelled_texts(docs, labels, "toxic")
-    n, toxic = texts.agg(F.count("*"), F.coalesce(F.sum("label"), F.lit(0))).first()
-    return ExampleIndex(bounded_examples(texts, EXAMPLES_PER_LABEL), (toxic + 0.5) / (n + 1))
+    return ExampleIndex(*labelled_examples(docs, labels, "toxic", EXAMPLES_PER_LABEL))
 
 
 def with_toxicity(docs: DataFrame, index: ExampleIndex) -> DataFrame:
