@@ -11,9 +11,9 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-ISO_DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
+ISO_DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 # Exact year-month text with a real month (01-12), used as a fallback.
-YEAR_MONTH_PATTERN = r"^([0-9]{4})-(0[1-9]|1[0-2])$"
+YEAR_MONTH_PATTERN = r"^([0-9]{4})-(0[1-9]|1[0-2])\z"
 
 
 def range_start(text: Column) -> Column:
@@ -82,7 +82,7 @@ def date_shape(text: Column) -> Column:
         .when(F.contains(t, F.lit("/")), F.lit("slashed"))
         .when(t.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T.+"), F.lit("iso_datetime"))
         .when(t.rlike(ISO_DATE_PATTERN), F.lit("iso_date"))
-        .when(t.rlike(r"^[0-9]{4}-[0-9]{2}$"), F.lit("iso_month"))
-        .when(t.rlike(r"^[0-9]{4}$"), F.lit("iso_year"))
+        .when(t.rlike(r"^[0-9]{4}-[0-9]{2}\z"), F.lit("iso_month"))
+        .when(t.rlike(r"^[0-9]{4}\z"), F.lit("iso_year"))
         .otherwise(F.lit("other"))
     )

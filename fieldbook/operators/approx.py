@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fieldbook.operators.joins import bounded_broadcast
+from fieldbook.operators.joins import lookup
 from fieldbook.operators.reports import region_bucket
 
 # Relative standard deviation of the distinct-count sketch: a 5% bound is five deviations.
@@ -31,7 +31,7 @@ def approx_distinct(rows: DataFrame, keys: list[str], value: str, out: str = "es
     )
     small = est.where(F.col("_est") < EXACT_BELOW).select(*keys)
     exact = (
-        rows.join(bounded_broadcast(small, derived=True), keys, "left_semi")
+        rows.join(lookup(small, derived=True), keys, "left_semi")
         .select(*keys, value)
         .distinct()
         .groupBy(*keys)
@@ -70,10 +70,17 @@ def quantiles(rows: DataFrame, keys: list[str], value: str, accuracy: int = 10_0
 
 
 def sampled_invalid_rate(
-    annotated: DataFrame, fraction: float = 0.1, seed: int = 17, region: str = "stateProvince"
+    annotated: DataFrame, place: list[str], fraction: float = 0.1, seed: int = 17, region: str = "stateProvince"
 ) -> DataFrame:
-    """Invalid percentage per region bucket estimated from a Bernoulli row sample."""
-    sample = annotated.sample(withReplacement=False, fraction=fraction, seed=seed)
+    """Invalid percentage per region bucket estimated from a Bernoulli row sample.
+
+    ``place`` names the columns that tell where a row is stored.  Each row is
+    drawn by a hash of its place and the seed, so the sample doesn't depend
+    on how the rows are split between tasks, and repeated rows are drawn
+    independently.
+    """
+    drawn = F.pmod(F.xxhash64(F.lit(seed), *place), F.lit(1_000_000)) < int(fraction * 1_000_000)
+    sample = annotated.where(drawn)
     agg = sample.groupBy(region_bucket(F.col(region)).alias("region")).agg(
         F.count(F.lit(1)).alias("sampled"), F.count_if(~F.col("is_valid")).alias("_bad")
     )

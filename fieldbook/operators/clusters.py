@@ -165,15 +165,10 @@ def duplicate_clusters(points: DataFrame, tol: float = TOLERANCE) -> DataFrame:
     ``points`` has recordKey, name_key, event_date, lat and lon, one row per
     record.
     """
-    scale = 1.0 / tol
-    pts = stable(
-        points.withColumns(
-            {
-                "ci": F.floor(F.col("lat") * F.lit(scale)),
-                "cj": F.floor(F.col("lon") * F.lit(scale)),
-            }
-        )
-    )
+    # Whole units of 1e-7 degrees, so that cells and all distance tests agree on points exactly ``tol`` apart.
+    tol = round(tol * 1e7)
+    whole = points.withColumns({"lat": F.round(F.col("lat") * 1e7), "lon": F.round(F.col("lon") * 1e7)})
+    pts = stable(whole.withColumns({"ci": F.floor(F.col("lat") / tol), "cj": F.floor(F.col("lon") / tol)}))
     cells = stable(_cells(pts))
     edges = (
         _side_edges(cells, tol)

@@ -21,7 +21,7 @@ from fieldbook.operators.roles import (
     RECORD_ID_CANDIDATES,
     REGION_CANDIDATES,
 )
-from fieldbook.operators.joins import bounded_broadcast
+from fieldbook.operators.joins import lookup
 from fieldbook.sources.tsv import check_input_format
 
 BOM = "\ufeff"
@@ -29,7 +29,7 @@ BOM = "\ufeff"
 
 def _text(line: Column, line_no: Column) -> Column:
     """Line text without a trailing carriage return, and without a BOM on line 1."""
-    no_cr = F.regexp_replace(line, "\r$", "")
+    no_cr = F.regexp_replace(line, r"\r\z", "")
     return F.when(line_no == 1, F.regexp_replace(no_cr, f"^{BOM}", "")).otherwise(no_cr)
 
 
@@ -51,7 +51,7 @@ def data_lines(lines: DataFrame) -> DataFrame:
     )
     # One header row per file: broadcast when few enough, so lines of one
     # very large file are never gathered into one partition by a shuffle.
-    return body.join(bounded_broadcast(headers(lines), derived=True), "export_id").withColumn(
+    return body.join(lookup(headers(lines), derived=True), "export_id").withColumn(
         "fields", F.when(F.col("text") == "", F.array().cast("array<string>")).otherwise(_split(F.col("text")))
     )
 

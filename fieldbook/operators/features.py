@@ -14,7 +14,7 @@ from fieldbook.functions.dates import date_shape
 from fieldbook.functions.geo import coordinate_problem, is_finite
 from fieldbook.operators import quality as Q
 from fieldbook.operators import versions as V
-from fieldbook.operators.joins import bounded_broadcast, join_dimension
+from fieldbook.operators.joins import lookup, join_dimension
 from fieldbook.operators.names import region_mapping
 
 REASONS = (Q.MISSING_REGION, Q.MISSING_ENTITY, Q.NOT_EC, Q.MISSING_COORDS)
@@ -124,7 +124,7 @@ def record_features(occ: DataFrame, provinces: DataFrame, taxa: DataFrame) -> Da
     joined = (
         base.join(per_key, V.KEY, "left")
         .join(shared, ["_name", "event_date", "_lat2", "_lon2"], "left")
-        .join(bounded_broadcast(centres, derived=True), "taxonKey", "left")
+        .join(lookup(centres, derived=True), "taxonKey", "left")
     )
     offset = F.when(
         finite & F.col("_mlat").isNotNull(),

@@ -1,42 +1,22 @@
-"""Joins with small dimension tables.
+"""Joins with dimension tables and derived lookups.
 
-A dimension table (datasets, provinces, taxa) is broadcast only after its row
-count is checked against a bound; above the bound the join is left to the
-planner, which shuffles both sides (and AQE may still broadcast at run time
-from measured sizes).  Fact tables are aggregated before they meet a
-dimension wherever the report allows, so joins see one row per key.
+Spark broadcasts a side when its measured bytes are below the session's
+threshold, and shuffles both sides otherwise.  Stored tables have a known size;
+lookups derived from a large table get one by being kept before the join.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from fieldbook.sources.workspace import reuse
 
-# Largest dimension table, in rows, that is broadcast to every task.
-BROADCAST_ROW_LIMIT = 1_000_000
 
+def lookup(small: DataFrame, derived: bool = False) -> DataFrame:
+    """``small``, computed once and of known size if it is ``derived`` from a large table."""
+    return reuse(small) if derived else small
 
-def bounded_broadcast(small: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT, derived: bool = False) -> DataFrame:
-    """``small`` marked for broadcast when it has at most ``max_rows`` rows.
 
-    A stored dimension table is counted directly (Parquet answers from its
-    footers).  A ``derived`` lookup, computed from a large table (distinct
-    names of all records, say), is persisted first, so it is computed once
-    for the check and the join together.
-    """
-    held = reuse(small) if derived else small
-    return F.broadcast(held) if held.limit(max_rows + 1).count() <= max_rows else held
-
-
-def join_dimension(
-    facts: DataFrame,
-    dim: DataFrame,
-    on,
-    how: str = "left",
-    max_rows: int = BROADCAST_ROW_LIMIT,
-    derived: bool = False,
-) -> DataFrame:
-    """Join ``facts`` with a dimension table, broadcasting it when its size allows."""
-    return facts.join(bounded_broadcast(dim, max_rows, derived), on, how)
+def join_dimension(facts: DataFrame, dim: DataFrame, on, how: str = "left", derived: bool = False) -> DataFrame:
+    """Join ``facts`` with a dimension table."""
+    return facts.join(lookup(dim, derived), on, how)

@@ -13,7 +13,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from fieldbook.operators.joins import BROADCAST_ROW_LIMIT
 from fieldbook.sources.workspace import stable
 
 
@@ -32,15 +31,14 @@ def seed_centres(points: DataFrame, key: str, k: int) -> DataFrame:
     return seeds.withColumn("_r", F.row_number().over(w)).where(F.col("_r") == 1).drop("_r")
 
 
-def assign(points: DataFrame, centres: DataFrame, key: str, small: bool = True) -> DataFrame:
+def assign(points: DataFrame, centres: DataFrame, key: str) -> DataFrame:
     """Each point with the id of its nearest centre (ties to the smaller id).
 
     A group's centres travel as one small array joined to its points, so
     choosing the nearest is a per-row expression with no shuffle of points.
-    ``small`` says the centre table was found small enough to broadcast.
     """
     per_group = centres.groupBy(key).agg(F.collect_list(F.struct("cluster", "cx", "cy")).alias("_cs"))
-    joined = points.join(F.broadcast(per_group) if small else per_group, key, "inner")
+    joined = points.join(per_group, key, "inner")
     best = F.array_min(
         F.transform(
             "_cs",
@@ -55,7 +53,7 @@ def assign(points: DataFrame, centres: DataFrame, key: str, small: bool = True)
     )
 
 
-def kmeans_by_group(points: DataFrame, key: str, k: int = 3, max_iter: int = 20, tol: float = 1e-4) -> DataFrame:
+def kmeans_by_group(points: DataFrame, key: str, k: int = 3, tol: float = 1e-4) -> DataFrame:
     """Centres, member counts and mean distances per (group, cluster).
 
     ``points`` has the group ``key`` and coordinates ``x`` and ``y``.  A
@@ -64,13 +62,11 @@ def kmeans_by_group(points: DataFrame, key: str, k: int = 3, max_iter: int = 20,
     """
     pts = stable(points.select(key, "x", "y"))
     centres = stable(seed_centres(pts, key, k))
-    # The centre table has at most k rows per group and keeps that size.
-    small = centres.limit(BROADCAST_ROW_LIMIT + 1).count() <= BROADCAST_ROW_LIMIT
     settled = []
     moving = centres
-    for _ in range(max_iter):
+    while True:  # distances only ever shrink, so every group settles
         active = pts.join(moving.select(key).distinct(), key, "left_semi")
-        moved = assign(active, moving, key, small).groupBy(key, "cluster").agg(
+        moved = assign(active, moving, key).groupBy(key, "cluster").agg(
             F.avg("x").alias("cx"), F.avg("y").alias("cy")
         )
         shift = F.greatest(F.abs(F.col("n.cx") - F.col("o.cx")), F.abs(F.col("n.cy") - F.col("o.cy")))
@@ -86,9 +82,9 @@ def kmeans_by_group(points: DataFrame, key: str, k: int = 3, max_iter: int = 20,
         if moving.isEmpty():
             break
     final_centres = settled[0]
-    for part in settled[1:] + [moving]:
+    for part in settled[1:]:
         final_centres = final_centres.unionByName(part)
-    final = assign(pts, final_centres, key, small)
+    final = assign(pts, final_centres, key)
     return final.groupBy(key, "cluster").agg(
         F.avg("x").alias("centre_x"),
         F.avg("y").alias("centre_y"),

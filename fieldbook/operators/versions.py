@@ -10,14 +10,25 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 KEY = "recordKey"
 ORDER = "lastInterpreted"
 
 
 def fingerprint(df: DataFrame) -> Column:
-    """64-bit hash of every column of a row; equal rows hash equally."""
-    return F.xxhash64(*[F.col(c) for c in df.columns])
+    """64-bit hash of every column of a row; equal rows hash equally.
+
+    Hashing skips nulls, so each column's null flag, and the length and null
+    flags of lists, are hashed too.
+    """
+    parts = []
+    for field in df.schema:
+        c = F.col(f"`{field.name}`")
+        parts += [c, c.isNull()]
+        if isinstance(field.dataType, T.ArrayType):
+            parts += [F.size(c), F.transform(c, lambda x: x.isNull())]
+    return F.xxhash64(*parts)
 
 
 def recency(columns: list[str], *first: str) -> Column:
@@ -114,7 +125,7 @@ def upsert_current(spark, table: str, incoming: DataFrame) -> str:
 
     The table keeps each recordKey's latest row and the fingerprints of the
     versions seen so far, as numbered snapshots ``table/v=N``; a merge writes
-    snapshot N + 1 and never rewrites the one it reads.  A stored row is
+    a new snapshot and never rewrites another, finished or not.  A stored row is
     replaced only by a strictly newer one, so merging the same rows again
     changes nothing.  Returns the new snapshot's path.
     """
@@ -130,7 +141,7 @@ def upsert_current(spark, table: str, incoming: DataFrame) -> str:
     current = rows.groupBy(KEY).agg(
         F.max_by(F.struct(*[F.col(c) for c in cols if c != KEY], "_fp"), order).alias("_row")
     ).select(KEY, "_row.*").select(*cols, "_fp")
-    target = f"{table}/v={0 if latest is None else latest + 1}"
+    target = f"{table}/v={_next_snapshot(spark, table)}"
     current.write.parquet(f"{target}/rows")
     seen.distinct().write.parquet(f"{target}/seen")
     return target
@@ -146,16 +157,24 @@ def read_current(spark, table: str) -> DataFrame:
     return rows.drop("_fp").join(counts, KEY)
 
 
-def _latest_snapshot(spark, table: str) -> int | None:
+def _snapshots(spark, table: str) -> dict[int, bool]:
+    """Number of each snapshot, and whether it was finished."""
     jvm = spark.sparkContext._jvm
     path = jvm.org.apache.hadoop.fs.Path(table)
     fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     if not fs.exists(path):
-        return None
-    done = [
-        int(st.getPath().getName()[2:])
+        return {}
+    return {
+        int(st.getPath().getName()[2:]): fs.exists(jvm.org.apache.hadoop.fs.Path(st.getPath(), "seen/_SUCCESS"))
         for st in fs.listStatus(path)
         if st.getPath().getName().startswith("v=")
-        and fs.exists(jvm.org.apache.hadoop.fs.Path(st.getPath(), "seen/_SUCCESS"))
-    ]
-    return max(done) if done else None
+    }
+
+
+def _latest_snapshot(spark, table: str) -> int | None:
+    return max((v for v, finished in _snapshots(spark, table).items() if finished), default=None)
+
+
+def _next_snapshot(spark, table: str) -> int:
+    """A number that no snapshot has, not even one whose merge was cut short."""
+    return max(_snapshots(spark, table), default=-1) + 1

@@ -6,8 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fieldbook.operators import approx as A
-from fieldbook.plans.quality import valid_records, validated
+from fieldbook.operators import quality as Q
+from fieldbook.plans.quality import valid_records
 from fieldbook.plans.reports import mapped_valid_cells
+from fieldbook.sources.tables import read_table
 
 
 def approx_distinct_entities_per_region(spark: SparkSession, tables: str) -> DataFrame:
@@ -34,4 +36,5 @@ def approx_uncertainty_quantiles(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def sampled_invalid_rate(spark: SparkSession, tables: str, fraction: float = 0.1, seed: int = 17) -> DataFrame:
-    return A.sampled_invalid_rate(validated(spark, tables), fraction, seed)
+    rows = read_table(spark, tables, "occurrence").select("*", "_metadata.file_name", "_metadata.row_index")
+    return A.sampled_invalid_rate(Q.validate(rows), ["file_name", "row_index"], fraction, seed)

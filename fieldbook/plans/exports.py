@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from fieldbook.operators import exports as X
-from fieldbook.operators.joins import bounded_broadcast
+from fieldbook.operators.joins import lookup
 from fieldbook.sources.tables import read_table
 from fieldbook.sources.workspace import fresh_dir
 
@@ -65,7 +65,7 @@ def ingest_exports(lines: DataFrame, target: str) -> dict[str, str]:
         "ledger": os.path.join(target, "ledger"),
     }
     done = _read_or_empty(spark, paths["ledger"], LEDGER_SCHEMA)
-    pending = lines.join(bounded_broadcast(done), "export_id", "left_anti")
+    pending = lines.join(lookup(done), "export_id", "left_anti")
     records, quarantined = X.parse_records(pending)
     for df, key in ((records, "records"), (quarantined, "quarantine")):
         # Rebalance by file before a partitioned write: one file per export

@@ -5,7 +5,7 @@ from __future__ import annotations
 import logging
 
 from pyspark.ml import Pipeline
-from pyspark.ml.classification import GBTClassifier, LogisticRegression
+from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import CountVectorizer, OneHotEncoder, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
@@ -20,18 +20,15 @@ from fieldbook.sources.workspace import reuse
 log = logging.getLogger(__name__)
 
 
-def verdict_pipeline(seed: int = 7, model: str = "lr") -> Pipeline:
-    """Feature encoding and a logistic regression (or gradient-boosted trees) over record features."""
-    issues = CountVectorizer(inputCol="issue", outputCol="issue_vec", binary=True, minDF=1.0)
+def verdict_pipeline() -> Pipeline:
+    """Feature encoding and a logistic regression over record features."""
+    issues = CountVectorizer(inputCol="issue", outputCol="issue_vec", binary=True, minDF=1.0, vocabSize=2**31 - 1)
     basis_idx = StringIndexer(inputCol="basisOfRecord", outputCol="basis_idx", handleInvalid="keep")
     basis_vec = OneHotEncoder(inputCols=["basis_idx"], outputCols=["basis_vec"], handleInvalid="keep")
     assemble = VectorAssembler(
         inputCols=[*FT.NUMERIC_FEATURES, "issue_vec", "basis_vec"], outputCol="features", handleInvalid="keep"
     )
-    if model == "gbt":
-        learner = GBTClassifier(labelCol="label", featuresCol="features", maxIter=40, maxDepth=4, seed=seed)
-    else:
-        learner = LogisticRegression(labelCol="label", featuresCol="features", regParam=0.01, maxIter=200)
+    learner = LogisticRegression(labelCol="label", featuresCol="features", regParam=0.01, maxIter=200)
     return Pipeline(stages=[issues, basis_idx, basis_vec, assemble, learner])
 
 
@@ -42,7 +39,6 @@ def train_verdict_model(
     taxa: DataFrame,
     holdout: float = 0.2,
     seed: int = 7,
-    model: str = "lr",
 ):
     """Train on labelled records minus a held-out share; returns (scores, held-out AUC).
 
@@ -52,7 +48,7 @@ def train_verdict_model(
     feats = FT.record_features(occ, provinces, taxa).cache()
     labelled = feats.join(FT.verdict_labels(flags), "recordKey")
     train, test = labelled.randomSplit([1.0 - holdout, holdout], seed=seed)
-    fitted = verdict_pipeline(seed, model).fit(train)
+    fitted = verdict_pipeline().fit(train)
     evaluator = BinaryClassificationEvaluator(labelCol="label", rawPredictionCol="rawPrediction")
     auc = evaluator.evaluate(fitted.transform(test))
     log.info("held-out area under the ROC curve: %.4f", auc)
@@ -93,7 +89,10 @@ def species_range_kmeans(spark: SparkSession, tables: str, k: int = 3) -> DataFr
 
 
 def monthly_count_forecast(spark: SparkSession, tables: str, horizon: int = 12) -> DataFrame:
-    """Seasonal forecast of valid monthly records per province, with unusual months flagged."""
+    """Seasonal forecast of valid monthly records per region, with unusual months flagged.
+
+    Regions are provinces by code; written regions that match none keep a series of their own.
+    """
     from fieldbook.operators import timeseries as TS
     from fieldbook.operators.forecast import seasonal_forecast
     from fieldbook.operators.joins import join_dimension
@@ -106,8 +105,8 @@ def monthly_count_forecast(spark: SparkSession, tables: str, horizon: int = 12)
     )
     mapping = region_mapping(per_value, provinces).where(F.col("province_code").isNotNull())
     series = (
-        join_dimension(per_value, mapping, "stateProvince", "inner")
-        .groupBy(F.col("province_code").alias("region"), "y", "m")
+        join_dimension(per_value, mapping, "stateProvince", "left")
+        .groupBy(F.coalesce("province_code", "stateProvince").alias("region"), "y", "m")
         .agg(F.sum("n").cast("bigint").alias("total"))
     )
     return seasonal_forecast(series, "region", horizon)

@@ -63,10 +63,10 @@ def build_reports(
     by_entity = counts.where(F.col("gid") == 0b10110)
     by_month = counts.where(F.col("gid") == 0b11000)
 
-    region_totals = _sorted_small(
-        by_region.where(F.col("is_valid")).select("region", F.col("n").alias("total_registros")),
-        F.desc("total_registros"),
-        F.asc("region"),
+    region_totals = (
+        by_region.where(F.col("is_valid"))
+        .select("region", F.col("n").alias("total_registros"))
+        .orderBy(F.desc("total_registros"), F.asc("region"))
     )
     top = (
         by_entity.where(F.col("is_valid"))
@@ -74,35 +74,23 @@ def build_reports(
         .orderBy(F.desc("total"), F.asc_nulls_last("entidad"))
         .limit(top_n)
     )
-    rate = _sorted_small(
+    rate = (
         by_region.groupBy("region")
         .agg(
             F.sum("n").cast("bigint").alias("total"),
             F.sum(F.when(~F.col("is_valid"), F.col("n")).otherwise(0)).cast("bigint").alias("invalidas"),
         )
-        .withColumn("pct_invalidas", percentage(F.col("invalidas"), F.col("total"))),
-        F.desc("pct_invalidas"),
-        F.asc("region"),
+        .withColumn("pct_invalidas", percentage(F.col("invalidas"), F.col("total")))
+        .orderBy(F.desc("pct_invalidas"), F.asc("region"))
     )
     series = by_month.where(F.col("is_valid") & F.col("y").isNotNull() & F.col("m").isNotNull()).select(
         "y", "m", F.col("n").alias("total")
     )
-    monthly = _sorted_small(series, "y", "m")
-    spikes = _sorted_small(
-        TS.spikes(series, k).select("y", "m", "total"), F.desc("total"), F.asc("y"), F.asc("m")
-    )
+    monthly = series.orderBy("y", "m")
+    spikes = TS.spikes(series, k).select("y", "m", "total").orderBy(F.desc("total"), F.asc("y"), F.asc("m"))
     return dict(zip(REPORT_NAMES, [region_totals, top, rate, monthly, spikes]))
 
 
-def _sorted_small(df: DataFrame, *order) -> DataFrame:
-    """One sorted partition: the reports have one row per region, entity or month.
-
-    A global sort would first sample the data to choose range boundaries;
-    for a few thousand rows one task sorts faster and writes one file.
-    """
-    return df.repartition(1).sortWithinPartitions(*order)
-
-
 def run_report_job(
     df: DataFrame,
     out_dir: str,
@@ -111,15 +99,19 @@ def run_report_job(
     codec: str = "snappy",
     k: float = TS.DEFAULT_K,
     rules: Q.QualityRules = Q.DEFAULT_RULES,
+    single_file: bool = False,
 ) -> dict[str, str]:
-    """Validate ``df`` and write the five named datasets; returns name -> path."""
+    """Validate ``df`` and write the five named datasets; returns name -> path.
+
+    ``single_file`` writes each CSV dataset as one file, which suits small reports.
+    """
     fmt = check_output_format(fmt)
     reports = build_reports(df, rules, k)
     # The five writes are independent small jobs; submitting them together
     # lets the scheduler run them side by side instead of one after another.
     with ThreadPoolExecutor(max_workers=len(reports)) as pool:
         futures = {
-            name: pool.submit(write_report, report, out_dir, name, fmt, mode, codec)
+            name: pool.submit(write_report, report, out_dir, name, fmt, mode, codec, single_file)
             for name, report in reports.items()
         }
         return {name: f.result() for name, f in futures.items()}
@@ -186,8 +178,11 @@ def partner_validate_and_quarantine(spark: SparkSession, tables: str, out_dir: s
 def invalid_rate_two_tables(spark: SparkSession, tables: str, out_dir: str | None = None) -> DataFrame:
     """Invalid rate from all rows and the quarantined rows written by the quarantine job."""
     out_dir = out_dir or fresh_dir(spark, "quarantine")
-    paths = quarantine(validated(spark, tables), out_dir)
-    rejects = spark.read.parquet(paths["invalid"])
+    rows = validated(spark, tables)
+    quarantine(rows, out_dir)
+    # Read with a schema: a table without invalid rows leaves no folder for them.
+    written = spark.read.schema(T.StructType([*rows.schema, T.StructField("side", T.StringType())])).parquet(out_dir)
+    rejects = written.where("side = 'invalid'").drop("side")
     return R.invalid_rate_two_tables(occurrences(spark, tables), rejects)
 
 

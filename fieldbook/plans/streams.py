@@ -26,8 +26,8 @@ def streaming_validation(spark: SparkSession, tables: str, out: str | None = Non
     out = S.default_out(spark, "stream-validation", out)
     S.validate_stream(occurrence_stream(spark, tables), out)
     cols = ["recordKey", "lastInterpreted", "event_date", "is_valid", "invalid_reason"]
-    valid = spark.read.parquet(os.path.join(out, "valid")).select(*cols)
-    bad = spark.read.parquet(os.path.join(out, "quarantine")).select(*cols)
+    valid = S.written_rows(spark, os.path.join(out, "valid"))[0].select(*cols)
+    bad = S.written_rows(spark, os.path.join(out, "quarantine"))[0].select(*cols)
     return valid.unionByName(bad)
 
 

@@ -49,7 +49,7 @@ def read_report(spark, path: str, fmt: str = "csv", schema=None) -> DataFrame:
     """Read back a report written by :func:`write_report`."""
     fmt = check_output_format(fmt)
     if fmt == "csv":
-        reader = spark.read.option("header", "true")
+        reader = spark.read.option("header", "true").option("multiLine", "true")
         if schema is not None:
             reader = reader.schema(schema)
         return reader.csv(path)

@@ -30,15 +30,12 @@ def fresh_dir(spark: SparkSession, label: str) -> str:
 
 
 def stable(df):
-    """Cut the lineage of an intermediate result.
+    """Cut the lineage of an intermediate result by writing it to the shared folder.
 
-    With a shared checkpoint folder the data is written there reliably, so a
-    lost executor does not force recomputation from the start; without one
-    (a bare local session) the result is cached instead.
+    A lost executor then neither forces recomputation from the start nor
+    changes how the rows are laid out.
     """
-    if df.sparkSession.sparkContext.getCheckpointDir():
-        return df.checkpoint(eager=True)
-    return df.cache()
+    return df.checkpoint(eager=True)
 
 
 def reuse(df):

@@ -18,10 +18,12 @@ only the record ids it changed, and readers take the latest row per id.
 
 from __future__ import annotations
 
+import json
 import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from fieldbook.operators import quality as Q
 from fieldbook.operators import reports as R
@@ -33,6 +35,10 @@ BATCH = "batch_id"
 
 
 def _write_batch(df: DataFrame, path: str, batch_id: int) -> None:
+    """Write one batch's rows, then note that it is finished and what its columns are.
+
+    The note tells an empty result from a missing one.
+    """
     (
         df.withColumn(BATCH, F.lit(int(batch_id)).cast("bigint"))
         .write.mode("overwrite")
@@ -40,6 +46,8 @@ def _write_batch(df: DataFrame, path: str, batch_id: int) -> None:
         .partitionBy(BATCH)
         .parquet(path)
     )
+    note = df.sparkSession.createDataFrame([(int(batch_id), df.schema.json())], f"{BATCH} long, columns string")
+    note.coalesce(1).write.mode("overwrite").parquet(f"{path}-finished/n={int(batch_id)}")
 
 
 def _run(stream_writer, checkpoint: str, available_now: bool = True):
@@ -51,10 +59,16 @@ def _run(stream_writer, checkpoint: str, available_now: bool = True):
     return writer.start()
 
 
+def written_rows(spark: SparkSession, path: str) -> tuple[DataFrame, int]:
+    """All rows of all batches in ``path``, and the number of the last finished batch."""
+    last = spark.read.parquet(f"{path}-finished").orderBy(F.desc(BATCH)).first()
+    columns = T.StructType.fromJson(json.loads(last["columns"]))
+    return spark.read.schema(columns.add(BATCH, "long")).parquet(path), last[BATCH]
+
+
 def latest_snapshot(spark: SparkSession, path: str) -> DataFrame:
-    """Rows of the most recent batch snapshot in ``path``."""
-    table = spark.read.parquet(path)
-    last = table.agg(F.max(BATCH)).scalar()
+    """Rows of the most recent batch snapshot in ``path``, which may have none."""
+    table, last = written_rows(spark, path)
     return table.where(F.col(BATCH) == last).drop(BATCH)
 
 
@@ -111,20 +125,11 @@ def spike_alert_stream(rows: DataFrame, out: str, k: float = TS.DEFAULT_K, avail
     spark = rows.sparkSession
 
     def on_batch(series: DataFrame, batch_id: int) -> None:
-        current = TS.monthly_spikes(series, k)
-        _write_batch(current, spikes_path, batch_id)
-        fresh = spark.read.parquet(spikes_path).where(F.col(BATCH) == batch_id).drop(BATCH)
-        previous = (
-            spark.read.parquet(spikes_path).where(F.col(BATCH) < batch_id)
-            if batch_id > 0
-            else None
-        )
-        if previous is not None and not previous.isEmpty():
-            last = previous.agg(F.max(BATCH)).scalar()
-            before = previous.where(F.col(BATCH) == last).select("y", "m")
-            entered = fresh.join(before, ["y", "m"], "left_anti")
-        else:
-            entered = fresh
+        _write_batch(TS.monthly_spikes(series, k), spikes_path, batch_id)
+        spikes, _ = written_rows(spark, spikes_path)
+        fresh = spikes.where(F.col(BATCH) == batch_id).drop(BATCH)
+        before = spikes.where(F.col(BATCH) == batch_id - 1).select("y", "m")
+        entered = fresh.join(before, ["y", "m"], "left_anti")
         _write_batch(entered, alerts_path, batch_id)
 
     return snapshot_stream(monthly_aggregate(rows), out, available_now, on_batch)

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from fieldbook.operators.forecast import seasonal_forecast
 from fieldbook.operators.kmeans import kmeans_by_group
 from fieldbook.plans import learning as PL
+from fieldbook.plans import reports as PR
 from fieldbook.plans import quality as PQ
 from fieldbook.sources.tables import read_table
 
@@ -43,10 +44,13 @@ def test_kmeans_centres_are_means_of_nearest_points(spark, sf001):
     pts = species_points(spark, sf001).toPandas()
     cent = clusters.toPandas()
     assert cent.records.sum() == len(pts)
-    merged = pts.merge(cent, on="accepted_key")
+    merged = pts.reset_index(names="point").merge(cent, on="accepted_key")
     merged["d"] = (merged.decimalLatitude - merged.centre_lat) ** 2 + (merged.decimalLongitude - merged.centre_lon) ** 2
-    nearest = merged.loc[merged.groupby(["recordKey", "lastInterpreted", "decimalLatitude", "decimalLongitude"]).d.idxmin()]
-    assert len(nearest) <= len(pts)
+    nearest = merged.loc[merged.groupby("point").d.idxmin()]
+    means = nearest.groupby(["accepted_key", "cluster"])[["decimalLatitude", "decimalLongitude"]].mean()
+    centres = cent.set_index(["accepted_key", "cluster"]).loc[means.index]
+    assert (means.decimalLatitude - centres.centre_lat).abs().max() < 1e-3
+    assert (means.decimalLongitude - centres.centre_lon).abs().max() < 1e-3
 
 
 def test_forecast_flags_an_outlier_month_and_extends_the_series(spark):
@@ -66,4 +70,4 @@ def test_forecast_flags_an_outlier_month_and_extends_the_series(spark):
 def test_forecast_history_matches_monthly_totals(spark, data_root, scale):
     out = PL.monthly_count_forecast(spark, f"{data_root}/{scale}")
     hist = out.where(F.col("kind") == "history").agg(F.sum("total")).first()[0]
-    assert hist > 0
+    assert hist == PR.monthly_counts(spark, f"{data_root}/{scale}").agg(F.sum("total")).first()[0]
