@@ -1,14 +1,12 @@
 """Exact medians per group without gathering a group in one task.
 
-A group (a species, say) may hold a large share of all rows, so neither a
-window over the group nor an exact percentile aggregate (which keeps every
-distinct value of the group in one buffer) is safe.  Instead the values are
-range-partitioned and sorted by (group, value): Spark splits a hot group
-across many partitions.  The sorted table is checkpointed so its layout is
-fixed; each row's rank in its group is then the number of the group's rows in
-earlier partitions plus its position in its own partition.  Those per
-partition counts form a table of at most (partitions x groups) rows.  Rows
-at the middle ranks give the median.
+A group (a species, say) may hold a large share of all rows, and one value (a
+default coordinate) a large share of its group.  So rows are first counted per
+(group, value), which Spark does partly before the shuffle.  The distinct values
+are then split by range, which spreads a hot group over many partitions, and a
+running count gives the ranks that each value holds.  Counts per partition form
+a table of at most (partitions + groups) rows.  The values at the middle ranks
+give the median.
 """
 
 from __future__ import annotations
@@ -19,42 +17,32 @@ from pyspark.sql import functions as F
 from fieldbook.sources.workspace import stable
 
 
-def ranked(df: DataFrame, keys: list[str], value: str) -> DataFrame:
-    """``df`` with ``_rank`` (1-based position of ``value`` within its group) and ``_n``."""
-    spark = df.sparkSession
-    parts = max(spark.sparkContext.defaultParallelism * 4, int(spark.conf.get("spark.sql.shuffle.partitions")))
-    ordered = (
-        df.select(*keys, value)
-        .repartitionByRange(parts, *keys, value)
-        .sortWithinPartitions(*keys, value)
-        .withColumns({"_pid": F.spark_partition_id(), "_pos": F.monotonically_increasing_id()})
+def value_ranks(df: DataFrame, keys: list[str], value: str) -> DataFrame:
+    """Each group's distinct values with the 1-based ranks ``_from`` to ``_to`` they hold, and its size ``_n``."""
+    counted = df.groupBy(*keys, value).agg(F.count(F.lit(1)).alias("_rows"))
+    # Written once: partition numbers must not change between the two reads.
+    placed = stable(counted.repartitionByRange(*keys, value).withColumn("_part", F.spark_partition_id()))
+    group = Window.partitionBy(*keys)
+    earlier = group.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    parts = (
+        placed.groupBy(*keys, "_part")
+        .agg(F.sum("_rows").alias("_held"))
+        .withColumns({"_before": F.coalesce(F.sum("_held").over(earlier), F.lit(0)), "_n": F.sum("_held").over(group)})
+        .drop("_held")
     )
-    ordered = stable(ordered)
-    per_part = ordered.groupBy(*keys, "_pid").agg(
-        F.count(F.lit(1)).alias("_cnt"), F.min("_pos").alias("_first")
+    running = F.sum("_rows").over(
+        Window.partitionBy(*keys, "_part").orderBy(value).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
-    w = Window.partitionBy(*keys).orderBy("_pid")
-    offsets = per_part.withColumns(
-        {
-            "_before": F.coalesce(F.sum("_cnt").over(w.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)),
-            "_n": F.sum("_cnt").over(Window.partitionBy(*keys)),
-        }
-    )
-    return ordered.join(offsets, [*keys, "_pid"]).select(
-        *keys,
-        value,
-        (F.col("_before") + F.col("_pos") - F.col("_first") + 1).alias("_rank"),
-        "_n",
+    last = F.col("_before") + F.col("_running")
+    return (
+        placed.withColumn("_running", running)
+        .join(parts, [*keys, "_part"])
+        .select(*keys, value, (last - F.col("_rows") + 1).alias("_from"), last.alias("_to"), "_n")
     )
 
 
 def exact_median(df: DataFrame, keys: list[str], value: str, out: str) -> DataFrame:
     """Median of ``value`` per group: the middle value, or the mean of the two middle ones."""
-    r = ranked(df, keys, value)
-    lo = F.floor((F.col("_n") + 1) / 2)
-    hi = F.ceil((F.col("_n") + 1) / 2)
-    return (
-        r.where((F.col("_rank") == lo) | (F.col("_rank") == hi))
-        .groupBy(*keys)
-        .agg(F.avg(value).alias(out))
-    )
+    lower, upper = F.floor((F.col("_n") + 1) / 2), F.ceil((F.col("_n") + 1) / 2)
+    middle = lower.between(F.col("_from"), F.col("_to")) | upper.between(F.col("_from"), F.col("_to"))
+    return value_ranks(df, keys, value).where(middle).groupBy(*keys).agg(F.avg(value).alias(out))

@@ -3,7 +3,7 @@
 import pandas as pd
 import pytest
 
-from fieldbook.operators.order_stats import exact_median
+from fieldbook.operators.order_stats import exact_median, value_ranks
 from fieldbook.plans import outliers as PO
 
 
@@ -15,6 +15,15 @@ def test_exact_median_even_odd_and_hot_group(spark):
     assert got == {"hot": 1001.0, "even": 2.5, "one": 7.0}
 
 
+def test_a_value_that_most_rows_share_is_one_row_of_the_ranks(spark):
+    # Nine in ten rows hold the same value.
+    df = spark.range(20_000).selectExpr("'g' AS g", "IF(id % 10 = 0, id, -5) * 1.0D AS v")
+    ranks = value_ranks(df, ["g"], "v")
+    assert ranks.count() == 2001
+    assert tuple(ranks.where("v = -5").first()) == ("g", -5.0, 1, 18_000, 20_000)
+    assert exact_median(df, ["g"], "v", "med").first().med == -5.0
+
+
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
 def test_outliers_match_pandas(spark, data_root, scale):
     folder = f"{data_root}/{scale}"
