@@ -98,11 +98,9 @@ def read_ingested(spark: SparkSession, target: str) -> DataFrame:
 
 
 def export_ingest(spark: SparkSession, tables: str, target: str | None = None) -> DataFrame:
-    """Ingest every export file, run again as a restart would, and read the table."""
+    """Ingest every export file that ``target`` doesn't hold yet, and read the table."""
     target = target or fresh_dir(spark, "export-ingest")
-    lines = read_table(spark, tables, "export_lines")
-    ingest_exports(lines, target)
-    ingest_exports(lines, target)
+    ingest_exports(read_table(spark, tables, "export_lines"), target)
     return read_ingested(spark, target)
 
 

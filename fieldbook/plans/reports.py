@@ -46,14 +46,13 @@ def region_monthly_counts(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def region_monthly_spikes(spark: SparkSession, tables: str, k: float = TS.DEFAULT_K) -> DataFrame:
-    series = region_monthly_counts(spark, tables)
-    return TS.spikes(series, k, "region").select("region", "y", "m", "total", "mu", "sigma")
+    valid = valid_records(spark, tables).withColumnRenamed("stateProvince", "region")
+    return TS.spikes(TS.month_groups(valid, "region"), k, "region").select("region", "y", "m", "total", "mu", "sigma")
 
 
 def entity_monthly_spikes(spark: SparkSession, tables: str, k: float = TS.DEFAULT_K) -> DataFrame:
     valid = valid_records(spark, tables).withColumnRenamed("scientificName", "entidad")
-    series = TS.monthly_counts(valid, "entidad")
-    return TS.spikes(series, k, "entidad").select("entidad", "y", "m", "total", "mu", "sigma")
+    return TS.spikes(TS.month_groups(valid, "entidad"), k, "entidad").select("entidad", "y", "m", "total", "mu", "sigma")
 
 
 def top_entities_per_region(spark: SparkSession, tables: str) -> DataFrame:
