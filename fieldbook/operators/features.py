@@ -1,8 +1,8 @@
 """Per-record features for learning curators' verdicts.
 
-Every feature is a column expression or a grouped aggregate joined back by
-key; nothing reads a record's own verdict.  One row per recordKey, built
-from the record's current version plus counts over all its versions.
+One row per recordKey, built from the record's own rows and the province list
+only: column expressions over its current version, plus counts over all its
+versions.  Nothing reads a verdict.
 """
 
 from __future__ import annotations
@@ -11,11 +11,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fieldbook.functions.dates import date_shape
-from fieldbook.functions.geo import coordinate_problem, is_finite
+from fieldbook.functions.geo import coordinate_problem
 from fieldbook.operators import quality as Q
 from fieldbook.operators import versions as V
-from fieldbook.operators.joins import lookup, join_dimension
+from fieldbook.operators.joins import join_dimension
 from fieldbook.operators.names import region_mapping
+from fieldbook.sources.workspace import stable
 
 REASONS = (Q.MISSING_REGION, Q.MISSING_ENTITY, Q.NOT_EC, Q.MISSING_COORDS)
 PROBLEMS = ("missing", "nan", "out_of_range", "zero")
@@ -35,13 +36,9 @@ NUMERIC_FEATURES = (
         "log_uncertainty",
         "unmatched_name",
         "rank_genus",
-        "synonym_match",
-        "doubtful_match",
         "issue_count",
         "versions",
-        "copies",
-        "shared_observation",
-        "species_offset",
+        "repeats",
     ]
 )
 
@@ -50,49 +47,20 @@ def _flag(cond) -> F.Column:
     return F.when(cond, F.lit(1.0)).otherwise(F.lit(0.0))
 
 
-def record_features(occ: DataFrame, provinces: DataFrame, taxa: DataFrame) -> DataFrame:
+def record_features(occ: DataFrame, provinces: DataFrame) -> DataFrame:
     """One row per recordKey: numeric features, the issue list and basisOfRecord."""
-    per_key = (
-        occ.withColumn("_fp", V.fingerprint(occ))
-        .groupBy(V.KEY, "_fp")
-        .agg(F.count(F.lit(1)).alias("_c"))
-        .groupBy(V.KEY)
-        .agg(F.count(F.lit(1)).alias("versions"), F.max("_c").alias("copies"))
-    )
-    cur = Q.validate(V.latest_rows(occ))
+    # Written once, as both the province mapping and the features read it.
+    cur = stable(Q.validate(V.current_versions(occ, repeats=True)))
     lat, lon = F.col("decimalLatitude"), F.col("decimalLongitude")
     unc = F.col("coordinateUncertaintyInMeters")
 
-    mapping = region_mapping(cur, provinces)
     boxes = provinces.select("province_code", "min_lat", "max_lat", "min_lon", "max_lon")
-    placed = join_dimension(join_dimension(cur, mapping, "stateProvince", "left"), boxes, "province_code")
-    status = taxa.select("taxonKey", F.col("taxonomicStatus").alias("_status"))
-    placed = join_dimension(placed, status, "taxonKey", "left")
+    regions = join_dimension(region_mapping(cur, provinces), boxes, "province_code")
+    placed = join_dimension(cur, regions, "stateProvince")
     outside = F.col("province_code").isNotNull() & (
         ~lat.between(F.col("min_lat"), F.col("max_lat")) | ~lon.between(F.col("min_lon"), F.col("max_lon"))
     )
 
-    finite = is_finite(lat) & is_finite(lon)
-    obs_key = [
-        F.lower(F.trim(F.col("scientificName"))).alias("_name"),
-        F.col("event_date"),
-        F.round(lat, 2).alias("_lat2"),
-        F.round(lon, 2).alias("_lon2"),
-    ]
-    shared = (
-        cur.where(finite & F.col("event_date").isNotNull())
-        .groupBy(*obs_key)
-        .agg(F.count_distinct("datasetKey").alias("shared_observation"))
-    )
-    centres = (
-        cur.where(finite & F.col("taxonKey").isNotNull())
-        .groupBy("taxonKey")
-        .agg(
-            F.percentile_approx(lat, 0.5, 1000).alias("_mlat"),
-            F.percentile_approx(lon, 0.5, 1000).alias("_mlon"),
-        )
-    )
-
     reason = F.col("invalid_reason")
     cols = {
         "invalid": _flag(~F.col("is_valid")),
@@ -108,35 +76,12 @@ def record_features(occ: DataFrame, provinces: DataFrame, taxa: DataFrame) -> Da
         "log_uncertainty": F.log1p(F.greatest(F.coalesce(F.nanvl(unc, F.lit(0.0)), F.lit(0.0)), F.lit(0.0))),
         "unmatched_name": _flag(F.col("taxonKey").isNull()),
         "rank_genus": _flag(F.col("taxonRank") == "GENUS"),
-        "synonym_match": _flag(F.col("_status") == "SYNONYM"),
-        "doubtful_match": _flag(F.col("_status") == "DOUBTFUL"),
         "issue_count": F.size("issue").cast("double"),
     }
-    base = placed.withColumns(
-        {
-            "_problem": coordinate_problem(lat, lon),
-            "_shape": date_shape(F.col("eventDate")),
-            "_name": F.lower(F.trim(F.col("scientificName"))),
-            "_lat2": F.round(lat, 2),
-            "_lon2": F.round(lon, 2),
-        }
+    described = placed.withColumns(
+        {"_problem": coordinate_problem(lat, lon), "_shape": date_shape(F.col("eventDate"))}
     ).withColumns(cols)
-    joined = (
-        base.join(per_key, V.KEY, "left")
-        .join(shared, ["_name", "event_date", "_lat2", "_lon2"], "left")
-        .join(lookup(centres, derived=True), "taxonKey", "left")
-    )
-    offset = F.when(
-        finite & F.col("_mlat").isNotNull(),
-        F.abs(lat - F.col("_mlat")) + F.abs(lon - F.col("_mlon")),
-    ).otherwise(F.lit(-1.0))
-    joined = joined.withColumns(
-        {
-            "shared_observation": F.coalesce(F.col("shared_observation"), F.lit(0)),
-            "species_offset": offset,
-        }
-    )
-    return joined.select(
+    return described.select(
         V.KEY, *[F.col(c).cast("double").alias(c) for c in NUMERIC_FEATURES], "issue", "basisOfRecord"
     )
 

@@ -69,9 +69,11 @@ def latest_rows(df: DataFrame) -> DataFrame:
     return latest.select(KEY, "_row.*").select(*cols)
 
 
-def current_versions(df: DataFrame) -> DataFrame:
+def current_versions(df: DataFrame, repeats: bool = False) -> DataFrame:
     """One row per recordKey: its latest version and the number of distinct versions.
 
+    With ``repeats``, also how many of its rows repeat another one exactly.
+
     One scan and one aggregate: Spark first reduces rows to distinct
     (recordKey, fingerprint) pairs, carrying the partial latest row, then
     finishes both the latest row and the version count per recordKey.
@@ -81,8 +83,13 @@ def current_versions(df: DataFrame) -> DataFrame:
     merged = fp.groupBy(KEY).agg(
         F.max_by(F.struct(*[F.col(c) for c in cols if c != KEY]), recency(cols)).alias("_row"),
         F.count_distinct("_fp").alias("versions"),
+        F.count(F.lit(1)).alias("_rows"),
     )
-    return merged.select(KEY, "_row.*", "versions").select(*cols, "versions")
+    counts = ["versions"]
+    if repeats:
+        merged = merged.withColumn("repeats", F.col("_rows") - F.col("versions"))
+        counts.append("repeats")
+    return merged.select(KEY, "_row.*", *counts).select(*cols, *counts)
 
 
 def repeated_record_ids(df: DataFrame) -> DataFrame:

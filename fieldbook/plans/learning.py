@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import logging
-
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
@@ -17,8 +15,6 @@ from fieldbook.plans.quality import occurrences
 from fieldbook.sources.tables import read_table
 from fieldbook.sources.workspace import reuse
 
-log = logging.getLogger(__name__)
-
 
 def verdict_pipeline() -> Pipeline:
     """Feature encoding and a logistic regression over record features."""
@@ -36,24 +32,23 @@ def train_verdict_model(
     occ: DataFrame,
     flags: DataFrame,
     provinces: DataFrame,
-    taxa: DataFrame,
     holdout: float = 0.2,
     seed: int = 7,
 ):
     """Train on labelled records minus a held-out share; returns (scores, held-out AUC).
 
     Scores are the model's probability of a faulty verdict for every distinct
-    recordKey in ``occ``.
+    recordKey in ``occ``.  The held-out area under the ROC curve also stands in
+    the metadata of the ``score`` column, where it stays with the scores.
     """
-    feats = FT.record_features(occ, provinces, taxa).cache()
+    feats = FT.record_features(occ, provinces).cache()
     labelled = feats.join(FT.verdict_labels(flags), "recordKey")
     train, test = labelled.randomSplit([1.0 - holdout, holdout], seed=seed)
     fitted = verdict_pipeline().fit(train)
     evaluator = BinaryClassificationEvaluator(labelCol="label", rawPredictionCol="rawPrediction")
     auc = evaluator.evaluate(fitted.transform(test))
-    log.info("held-out area under the ROC curve: %.4f", auc)
     scores = fitted.transform(feats).select(
-        "recordKey", vector_to_array("probability")[1].alias("score")
+        "recordKey", vector_to_array("probability")[1].alias("score", metadata={"held_out_auc": auc})
     )
     return scores, auc
 
@@ -63,7 +58,6 @@ def suspicious_record_classifier(spark: SparkSession, tables: str) -> DataFrame:
         occurrences(spark, tables),
         read_table(spark, tables, "curation_flags"),
         read_table(spark, tables, "provinces"),
-        read_table(spark, tables, "taxa"),
     )
     return scores
 

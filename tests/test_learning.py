@@ -20,9 +20,9 @@ def test_verdict_scores_cover_every_record_and_rank_held_out_faults(spark, data_
         occ,
         read_table(spark, folder, "curation_flags"),
         read_table(spark, folder, "provinces"),
-        read_table(spark, folder, "taxa"),
     )
     assert auc >= 0.65
+    assert scores.schema["score"].metadata == {"held_out_auc": auc}
     assert scores.count() == occ.select("recordKey").distinct().count()
     bounds = scores.agg(F.min("score"), F.max("score")).first()
     assert 0.0 <= bounds[0] <= bounds[1] <= 1.0
