@@ -31,8 +31,8 @@ def drop_poor(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
-    """One document of each group of near copies."""
-    return keep_one_of_each(docs)
+    """One document of each group whose shingles of five words overlap by 80 % or more."""
+    return keep_one_of_each(docs, words=5, percent=80)
 
 
 def redact_personal_data(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:

@@ -1,13 +1,12 @@
-"""Documents linked by the Jaccard similarity of their word shingles, found with parity sketches.
+"""Documents linked by the Jaccard similarity of their word shingles, found by shared runs of hashes.
 
-Every shingle flips one bit of a document's sketch, so two sketches differ in
-no more bits than the shingle sets differ in members.  Similar sets of similar
-size differ in few members: cut into one slice more than that number, their
-sketches agree in at least one slice.  Equal slices within a size band are
-therefore joined, whole sketches rule most candidates out, and the shingle
-sets themselves confirm the rest.
+Sorted by hash, the members of two similar sets form long common runs between
+the few members in which the sets differ.  Documents that share such a run are
+therefore joined, parity sketches rule most candidates out, and the shingle
+sets themselves confirm the rest.  Every shingle flips one bit of a document's
+sketch, so two sketches differ in no more bits than the sets in members.
 
-Exact copies are one node throughout.  Within a group that shares a slice only
+Exact copies are one node throughout.  Within a group that shares a run only
 a spanning forest of the likely links is confirmed.  Where a confirmation
 fails, all likely links between the parts that stayed separate are checked, so
 no link between separate components is lost.
@@ -29,10 +28,10 @@ from fieldbook.sources.tables import read_table
 from fieldbook.sources.workspace import fresh_dir
 
 SHINGLE_WORDS = 3
-#: Documents link when PERCENT * union <= 100 * intersection.
+#: By default documents link when PERCENT * union <= 100 * intersection.
 PERCENT = 90
-#: A band spans this many steps of the largest size ratio that similar sets can have.
-BAND_STEPS = 3
+#: The chance that similar sets share no run among the hashes looked at is below 2 ** -MISS_BITS.
+MISS_BITS = 40
 SKETCH_BITS = 512
 #: Members of a group that one task compares with each other.
 TILE = 4096
@@ -51,7 +50,10 @@ def _mixed(x: np.ndarray) -> np.ndarray:
 
 
 class Shingler(dict):
-    """Hashed shingle sets; remembers the hashes of words."""
+    """Hashed sets of shingles of ``size`` words; remembers the hashes of words."""
+
+    def __init__(self, size: int):
+        self.size = size
 
     def __missing__(self, word: bytes) -> int:
         self[word] = found = xxhash.xxh64_intdigest(word)
@@ -63,37 +65,43 @@ class Shingler(dict):
             self.clear()
         words = (text or "").encode().lower().split()  # both treat ASCII only
         h = np.fromiter(map(self.__getitem__, words), np.uint64, len(words))
-        n = max(1, len(h) - SHINGLE_WORDS + 1) if len(h) else 0
-        out = np.full(n, min(len(h), SHINGLE_WORDS), np.uint64)
-        for i in range(min(len(h), SHINGLE_WORDS)):
+        n = max(1, len(h) - self.size + 1) if len(h) else 0
+        out = np.full(n, min(len(h), self.size), np.uint64)
+        for i in range(min(len(h), self.size)):
             out = _mixed(out * _M1 + h[i : i + n])
         return np.unique(out)
 
 
-def most_different(sizes: int | np.ndarray, percent: int = PERCENT) -> int | np.ndarray:
+def most_different(sizes: int | np.ndarray, percent: int) -> int | np.ndarray:
     """Members in which two linked sets may differ, given the sum of their sizes."""
     return sizes * (100 - percent) // (100 + percent)
 
 
-def bands(n: int, percent: int = PERCENT) -> list[tuple[int, int]]:
-    """(band, slices) in which a set of ``n`` shingles can meet all similar ones.
+def run_length(percent: int) -> int:
+    """Members of a run that any two linked, unequal sets have in common.
 
-    That is its own band, and the next where larger similar sets reach into it.
+    Linked sets share at least q = percent / (100 - percent) members for each
+    one in which they differ.  D such members leave D + 1 runs, the longest of
+    which has (q + 1) / 2 members or more, rounded down.
     """
-    width = (100 / percent) ** BAND_STEPS
-    own = int(math.log(n) / math.log(width) + 1e-9)
-    found = [own] + [own + 1] * (n * 100 / percent >= width ** (own + 1) * (1 - 1e-9))
-    slices = [(b, int(most_different(2 * math.ceil(width ** (b + 1) + 1), percent)) + 1) for b in found]
-    return [(b, s) for b, s in slices if s > 1]  # one slice: only equal sets could link
+    return max(1, 50 // (100 - percent))
+
 
+def run_keys(hashes: np.ndarray, percent: int) -> np.ndarray:
+    """A key for each run of neighbours among the smallest hashes.
 
-def slice_keys(hashes: np.ndarray, band: int, slices: int) -> np.ndarray:
-    """A key for each slice of the parity sketch: 64 bits that the shingles of its hash range flip."""
-    at = ((hashes >> np.uint64(32)) * np.uint64(slices)) >> np.uint64(32)
-    first = np.flatnonzero(np.append(True, at[1:] != at[:-1]))
-    bits = np.zeros(slices, np.uint64)
-    bits[at[first].astype(np.int64)] = np.bitwise_xor.reduceat(np.uint64(1) << (hashes & np.uint64(63)), first)
-    return _mixed(bits + _mixed(np.arange(slices, dtype=np.uint64) + np.uint64(band << 32))).view(np.int64)
+    Small sets are looked at whole.  In larger ones each separate run is
+    common to linked sets with a chance of (percent / 100) ** length at
+    least, so a fixed number of them suffices.
+    """
+    length = run_length(percent)
+    runs = math.ceil(MISS_BITS / -math.log2(1 - (percent / 100) ** length))
+    first = hashes[: runs * length]
+    n = max(0, len(first) - length + 1)
+    out = np.zeros(n, np.uint64)
+    for i in range(length if n else 0):
+        out = _mixed(out * _M1 + first[i : i + n])
+    return out.view(np.int64)
 
 
 def sketch(hashes: np.ndarray) -> bytes:
@@ -101,17 +109,16 @@ def sketch(hashes: np.ndarray) -> bytes:
     return np.packbits(np.bincount((hashes >> np.uint64(6)).astype(np.int64) % SKETCH_BITS, minlength=SKETCH_BITS) & 1).tobytes()
 
 
-def describe(docs: DataFrame) -> DataFrame:
+def describe(docs: DataFrame, words: int, percent: int) -> DataFrame:
     """(doc_id, n, same, sketch, keys) of every document; ``same`` is equal for equal shingle sets."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        shingler = Shingler()
+        shingler = Shingler(words)
         for batch in batches:
             rows = []
             for text in batch.column(1).to_pylist():
                 h = shingler.shingles(text)
-                keys = [slice_keys(h, *b) for b in bands(len(h))] if len(h) else []
-                rows.append((len(h), xxhash.xxh128_digest(h.tobytes()), sketch(h), np.concatenate(keys) if keys else []))
+                rows.append((len(h), xxhash.xxh128_digest(h.tobytes()), sketch(h), run_keys(h, percent)))
             n, same, sketches, keys = zip(*rows, strict=True) if rows else [()] * 4
             columns = [pa.array(n, pa.int64()), pa.array(same, pa.binary()), pa.array(sketches, pa.binary()), pa.array(keys, pa.list_(pa.int64()))]
             yield pa.RecordBatch.from_arrays([batch.column(0), *columns], ["doc_id", "n", "same", "sketch", "keys"])
@@ -132,8 +139,8 @@ def _forest(likely: np.ndarray) -> list[tuple[int, int]]:
     return out
 
 
-def _likely_links(members: DataFrame, forest: bool) -> DataFrame:
-    """(u, v) of nodes that share a slice and whose sketches allow a link.
+def _likely_links(members: DataFrame, percent: int, forest: bool) -> DataFrame:
+    """(u, v) of nodes that share a key and whose sketches allow a link.
 
     ``members`` has key, node, n, sketch and part.  Nodes of one part are
     known to be connected and aren't compared.  Large groups are cut into
@@ -154,7 +161,7 @@ def _likely_links(members: DataFrame, forest: bool) -> DataFrame:
         likely = np.zeros((len(rows), len(rows)), bool)
         for i in range(1, len(rows)):
             apart = np.bitwise_count(bits[:i] ^ bits[i]).sum(axis=1)
-            ok = (apart <= most_different(n[:i] + n[i])) & (100 * np.minimum(n[:i], n[i]) >= PERCENT * np.maximum(n[:i], n[i]))
+            ok = (apart <= most_different(n[:i] + n[i], percent)) & (100 * np.minimum(n[:i], n[i]) >= percent * np.maximum(n[:i], n[i]))
             likely[i, :i] = ok & (part[:i] != part[i]) & ((tile[:i] != tile[i]) if cross[0] else True)
         pairs = _forest(likely) if forest else np.argwhere(likely).tolist()
         return [(int(min(node[i], node[k])), int(max(node[i], node[k]))) for i, k in pairs]
@@ -199,12 +206,12 @@ def _marked(docs: DataFrame, wanted: DataFrame) -> DataFrame:
     return docs.join(table, F.floor(h / 32_768) == F.col("filter_row"), "left").withColumn("hit", hit).drop("filter_row", "filter_bits")
 
 
-def _confirmed(pairs: DataFrame, docs: DataFrame) -> DataFrame:
+def _confirmed(pairs: DataFrame, docs: DataFrame, words: int, percent: int) -> DataFrame:
     """Add ``linked`` to (u, v): whether the shingle sets themselves are similar enough."""
     nodes = pairs.select(F.explode(F.array("u", "v")).alias("doc_id"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        shingler = Shingler()
+        shingler = Shingler(words)
         for batch in batches:
             sets = [shingler.shingles(t).view(np.int64) for t in batch.column(1).to_pylist()]
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(sets, pa.list_(pa.int64()))], ["node", "s"])
@@ -217,20 +224,23 @@ def _confirmed(pairs: DataFrame, docs: DataFrame) -> DataFrame:
     return (
         pairs.join(sets.select(F.col("node").alias("u"), F.col("s").alias("a")), "u")
         .join(sets.select(F.col("node").alias("v"), F.col("s").alias("b")), "v")
-        .select("u", "v", (100 * shared >= PERCENT * (F.size("a") + F.size("b") - shared)).alias("linked"))
+        .select("u", "v", (100 * shared >= percent * (F.size("a") + F.size("b") - shared)).alias("linked"))
     )
 
 
-def similar_documents(docs: DataFrame) -> DataFrame:
+def similar_documents(docs: DataFrame, words: int = SHINGLE_WORDS, percent: int = PERCENT) -> DataFrame:
     """(doc_id, n_shingles, component_id) of every document.
 
+    Documents link when their sets of shingles of ``words`` words overlap by
+    ``percent`` of the union or more.
+
     ``component_id`` is the smallest ``doc_id`` reachable over links.  Texts
     that are null or hold no words have no shingles and link with nothing.
     Rows that repeat a ``doc_id`` are expected to repeat its text.
     """
     spark = docs.sparkSession
     path = fresh_dir(spark, "sketches")
-    describe(docs).write.parquet(path)
+    describe(docs, words, percent).write.parquet(path)
     described = spark.read.parquet(path)
     classes = described.where("n > 0").groupBy("same").agg(F.min("doc_id").alias("node")).checkpoint()
     keyed = described.select(F.col("doc_id").alias("node"), F.explode("keys").alias("key"))
@@ -239,14 +249,14 @@ def similar_documents(docs: DataFrame) -> DataFrame:
     sketches = described.select(F.col("doc_id").alias("node"), "n", "sketch").dropDuplicates(["node"])
     members = shared.join(sketches, "node")
 
-    tried = _confirmed(_likely_links(members.withColumn("part", F.col("node")), forest=True).checkpoint(), docs).checkpoint()
+    tried = _confirmed(_likely_links(members.withColumn("part", F.col("node")), percent, forest=True).checkpoint(), docs, words, percent).checkpoint()
     links = tried.where("linked").select("u", "v")
     parts = components(links).checkpoint()
     if not tried.where("NOT linked").isEmpty():
         part = F.coalesce("component", F.col("node")).alias("part")
         apart = members.join(parts, "node", "left").select("key", "node", "n", "sketch", part)
-        more = _likely_links(apart, forest=False).join(tried, ["u", "v"], "left_anti").checkpoint()
-        links = links.union(_confirmed(more, docs).where("linked").select("u", "v"))
+        more = _likely_links(apart, percent, forest=False).join(tried, ["u", "v"], "left_anti").checkpoint()
+        links = links.union(_confirmed(more, docs, words, percent).where("linked").select("u", "v"))
         parts = components(links)
     found = classes.join(parts, "node", "left").select("same", F.coalesce("component", "node").alias("component"))
     return described.select("doc_id", "n", "same").join(found, "same", "left").select(
@@ -254,9 +264,9 @@ def similar_documents(docs: DataFrame) -> DataFrame:
     )
 
 
-def keep_one_of_each(docs: DataFrame) -> DataFrame:
+def keep_one_of_each(docs: DataFrame, words: int = SHINGLE_WORDS, percent: int = PERCENT) -> DataFrame:
     """The document with the smallest ``doc_id`` of each component, columns unchanged."""
-    copies = similar_documents(docs).where("component_id != doc_id").select("doc_id").checkpoint()
+    copies = similar_documents(docs, words, percent).where("component_id != doc_id").select("doc_id").checkpoint()
     rows = docs.select("doc_id", F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias("row"))
     marked = _marked(rows, copies)
     return marked.where("NOT hit").select("row.*").union(marked.where("hit").join(copies, "doc_id", "left_anti").select("row.*"))

@@ -88,7 +88,8 @@ def test_limits_reject_symbols_and_keep_columns(docs):
     assert {r["doc_id"] for r in kept.collect()} == {i for i in range(240) if i % 7}
 
 
-def test_similar_documents_match_brute_force(spark):
+@pytest.mark.parametrize(("words", "percent"), [(3, 90), (5, 80)])
+def test_similar_documents_match_brute_force(spark, words, percent):
     rng = random.Random(9)
     texts = []
     for _ in range(12):
@@ -103,18 +104,31 @@ def test_similar_documents_match_brute_force(spark):
     sets = []
     for text in texts:
         w = (text or "").lower().split()
-        sets.append({tuple(w[i : i + 3]) for i in range(max(1, len(w) - 2))} if w else set())
+        sets.append({tuple(w[i : i + words]) for i in range(max(1, len(w) - words + 1))} if w else set())
     part = list(range(len(texts)))
     for i, k in itertools.combinations(part[:], 2):
-        if sets[i] and 100 * len(sets[i] & sets[k]) >= 90 * len(sets[i] | sets[k]):
+        if sets[i] and 100 * len(sets[i] & sets[k]) >= percent * len(sets[i] | sets[k]):
             a, b = sorted((part[i], part[k]))
             part = [a if p == b else p for p in part]
-    rows = shingle_join.similar_documents(docs).collect()
+    rows = shingle_join.similar_documents(docs, words, percent).collect()
     assert {r["doc_id"]: (r["n_shingles"], r["component_id"]) for r in rows} == {i: (len(sets[i]), part[i]) for i in range(len(texts))}
-    kept = shingle_join.keep_one_of_each(docs)
+    kept = shingle_join.keep_one_of_each(docs, words, percent)
     assert sorted(r["doc_id"] for r in kept.collect()) == sorted(set(part))
 
 
+def test_linked_sets_share_a_run():
+    rng = np.random.default_rng(5)
+    for percent in (80, 90):
+        for n in (*range(1, 40), 300, 5000):
+            for _ in range(20):
+                union = np.unique(rng.integers(0, 2**62, n).astype(np.uint64))
+                apart = rng.permutation(n)[: n * (100 - percent) // 100]
+                side = rng.random(len(apart)) < 0.5
+                a, b = np.delete(union, apart[side]), np.delete(union, apart[~side])
+                keys = (shingle_join.run_keys(x, percent) for x in (a, b))
+                assert np.array_equal(a, b) or np.intersect1d(*keys).size
+
+
 def test_parity_sketch_never_exceeds_the_difference():
     rng = np.random.default_rng(3)
     for _ in range(50):
