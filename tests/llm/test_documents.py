@@ -146,6 +146,13 @@ def test_personal_data_is_redacted(spark):
     assert [r["text"] for r in rows.collect()] == ["call [PHONE] or [EMAIL]", "at [IP] and 300.1.1.1", "[CARD]", None, "no data, 12 words"]
 
 
+def test_numbers_in_short_groups_are_found(spark):
+    # Invented phone and card numbers.
+    texts = ["ring +33 6 12 34 56 78 now", "paid by 41 11 11 11 11 11 11 11", "4-1-1-1-1-1-1-1-1-1-1-1-1-1-1-1"]
+    rows = personal_data.redact(spark.createDataFrame([(t,) for t in texts], "text string"), None)
+    assert [r["text"] for r in rows.collect()] == ["ring [PHONE] now", "paid by [CARD]", "[CARD]"]
+
+
 def test_printed_trees_score_like_the_formula(spark):
     trees = [(1.0, "  If (feature 3 <= 0.5)\n   Predict: -1.0\n  Else (feature 3 > 0.5)\n   Predict: 1.0")]
     model = personal_data.SpanModel(trees, 0.5)
