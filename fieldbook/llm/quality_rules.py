@@ -23,11 +23,12 @@ MAX_REPEAT_PERCENT = 50
 #: Documents a group needs before its own sketches set its limits.
 GROUP_MIN_DOCS = 200
 
-#: Each rule: the measured share and the least distance its limit keeps from the quartiles.
+#: Each rule: the measured share and the least distance its limit keeps from the median.
 RULES = {"symbol_share": 0.05, "dup_line_share": 0.35, "repeat_share": 0.25, "upper_share": 0.15, "word_length": 3.0}
 
-#: A limit lies this many interquartile ranges above the upper quartile.
-FENCE = 4.0
+#: A limit lies this many times the distance from the lower quartile to the median above the median.
+#: The upper half takes no part, so poor documents can't raise it while they are fewer than half.
+FENCE = 9.0
 
 
 def _repeated_words(found: Column) -> Column:
@@ -144,8 +145,8 @@ def group_limits(measured: DataFrame) -> DataFrame:
     )
 
     def limit(rule: str, least: float) -> Column:
-        low, high = (F.kll_sketch_get_quantile_double(F.col("s")[rule], F.lit(q)) for q in (0.25, 0.75))
-        return F.when(F.col("s.n") > 0, high + F.greatest(FENCE * (high - low), F.lit(least)))
+        low, middle = (F.kll_sketch_get_quantile_double(F.col("s")[rule], F.lit(q)) for q in (0.25, 0.5))
+        return F.when(F.col("s.n") > 0, middle + F.greatest(FENCE * (middle - low), F.lit(least)))
 
     limits = chosen.select(
         F.col("lang").alias("g_lang"), F.col("source").alias("g_source"), F.struct(*(limit(k, v).alias(k) for k, v in RULES.items())).alias("limits")

@@ -88,6 +88,16 @@ def test_limits_reject_symbols_and_keep_columns(docs):
     assert {r["doc_id"] for r in kept.collect()} == {i for i in range(240) if i % 7}
 
 
+def test_limits_hold_where_many_documents_are_poor(spark):
+    rng = random.Random(6)
+    rows = []
+    for i in range(400):  # 40 % are full of symbols, made up for the test
+        text = ["".join(rng.choices("abcdefghij", k=rng.randint(3, 8))) for _ in range(80)]
+        rows.append((i, " ".join(w + "##" * (i % 5 < 2) for w in text), "en", "web"))
+    kept = quality_rules.keep_good_documents(spark.createDataFrame(rows, "doc_id long, text string, lang string, source string"))
+    assert {r["doc_id"] for r in kept.collect()} == {i for i in range(400) if i % 5 >= 2}
+
+
 @pytest.mark.parametrize(("words", "percent"), [(3, 90), (5, 80)])
 def test_similar_documents_match_brute_force(spark, words, percent):
     rng = random.Random(9)
