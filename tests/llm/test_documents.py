@@ -163,6 +163,18 @@ def test_numbers_in_short_groups_are_found(spark):
     assert [r["text"] for r in rows.collect()] == ["ring [PHONE] now", "paid by [CARD]", "[CARD]"]
 
 
+def test_common_loose_formats_are_added(spark):
+    # Invented phone numbers and addresses; the part numbers only look like phone numbers.
+    texts = []
+    for i in range(100, 160):
+        texts += [f"call +1 (303) 555-0{i} today", f"write to u{i}@mail.example.com today", f"ring (303) 555-0{i} today", f"ask name{i} [at] site [dot] org today"]
+        texts.append(f"part 303-555-0{i}-7 came")
+    docs = spark.createDataFrame([(t,) for t in texts], "text string")
+    clean = [r["text"] for r in personal_data.redact(docs, personal_data.learn(docs)).collect()]
+    assert {t for t in clean if t.startswith(("ring", "ask"))} == {"ring [PHONE] today", "ask [EMAIL] today"}
+    assert all(a == b for a, b in zip(texts, clean, strict=True) if a.startswith("part"))
+
+
 def test_printed_trees_score_like_the_formula(spark):
     trees = [(1.0, "  If (feature 3 <= 0.5)\n   Predict: -1.0\n  Else (feature 3 > 0.5)\n   Predict: 1.0")]
     model = personal_data.SpanModel(trees, 0.5)
