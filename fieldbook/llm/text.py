@@ -31,6 +31,12 @@ def held_out(doc_id: Column) -> Column:
     return F.coalesce(F.crc32(F.coalesce(doc_id.cast("string"), F.lit("")).cast("binary")) % 4 == 2, F.lit(False))
 
 
+def free_labels(labels: DataFrame, label: str) -> DataFrame:
+    """(doc_id, label) of the labelled documents that a classifier may learn from; null labels are left out."""
+    marks = labels.select("doc_id", F.col(label).cast("int").alias("label")).where("label IS NOT NULL AND doc_id IS NOT NULL")
+    return marks.where(~held_out(F.col("doc_id")))
+
+
 def labelled_examples(docs: DataFrame, labels: DataFrame, label: str, per_label: int) -> tuple[list[tuple[str, int]], float]:
     """Distinct (text, label) examples a classifier may learn from, and the share of label 1.
 
@@ -38,8 +44,7 @@ def labelled_examples(docs: DataFrame, labels: DataFrame, label: str, per_label:
     of their id, so that the choice depends neither on partitions nor on the
     table's size.  Equal texts count once.  Null labels are left out.
     """
-    marks = labels.select("doc_id", F.col(label).cast("int").alias("label")).where("label IS NOT NULL AND doc_id IS NOT NULL")
-    free = marks.where(~held_out(F.col("doc_id")))
+    free = free_labels(labels, label)
     n, ones = free.agg(F.count("*"), F.coalesce(F.sum("label"), F.lit(0))).first()
     order = F.xxhash64("doc_id")
     chosen = free.where("label = 0").orderBy(order, "doc_id").limit(per_label).union(free.where("label = 1").orderBy(order, "doc_id").limit(per_label))

@@ -1,7 +1,7 @@
 """Toxicity scores from the nearest labelled examples.
 
 Documents and labelled examples are TF-IDF vectors over word fragments that
-tell toxic from clean examples.  Each document's most similar examples are
+tell toxic from clean documents, counted over all labelled ones.  Each document's most similar examples are
 found exactly with a block-max inverted index: blocks of examples are visited
 by falling upper bound until no unvisited block can hold a nearer one.  Their
 distance-weighted votes, calibrated on the examples themselves, give the
@@ -22,8 +22,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from fieldbook.llm.text import held_out, labelled_examples
+from fieldbook.llm.text import free_labels, held_out, labelled_examples
 from fieldbook.sources.tables import read_table
+from fieldbook.sources.workspace import fresh_dir
 
 #: Labelled examples kept per label; more are left out by a hash of their id.
 EXAMPLES_PER_LABEL = 1000
@@ -52,23 +53,39 @@ def fragments(word: str) -> set[str]:
     return {whole[i : i + n] for n in FRAGMENT_SIZES for i in range(len(whole) - n + 1)}
 
 
+def fragments_of(text: str | None) -> set[str]:
+    """The fragments of all words of a text."""
+    return set().union(*map(fragments, set((text or "").lower().split())))
+
+
+#: Fragments with the number of clean and toxic documents that hold them, and the number of all such documents.
+Counts = tuple[dict[str, tuple[int, int]], tuple[int, int]]
+
+
+def count_examples(examples: list[tuple[str, int]]) -> Counts:
+    """Counts over the examples alone."""
+    seen: tuple[Counter, Counter] = (Counter(), Counter())
+    for text, label in examples:
+        seen[label].update(fragments_of(text))
+    toxic = sum(label for _, label in examples)
+    return {term: (seen[0][term], n) for term, n in seen[1].items()}, (len(examples) - toxic, toxic)
+
+
 class ExampleIndex:
     """Labelled examples as a block-max inverted index with calibrated votes."""
 
-    def __init__(self, examples: list[tuple[str, int]], prior: float):
-        """``prior``: the share of toxic documents among all labelled ones."""
+    def __init__(self, examples: list[tuple[str, int]], prior: float, counts: Counts | None = None):
+        """``prior``: the share of toxic documents among all labelled ones; ``counts`` default to the examples' own."""
         self.labels = np.array([label for _, label in examples], dtype=np.int8)
         toxic = max(1, int(self.labels.sum()))
         clean = max(1, len(examples) - int(self.labels.sum()))
-        seen: tuple[Counter, Counter] = (Counter(), Counter())
-        for text, label in examples:
-            seen[label].update(set().union(*map(fragments, set(text.lower().split()))))
+        found, (all_clean, all_toxic) = counts or count_examples(examples)
         self.terms: dict[str, int] = {}
         idf = []
-        for term, n in sorted(seen[1].items()):
-            if n >= 3 and self._evidence(n, toxic, seen[0][term], clean) >= MIN_EVIDENCE:
+        for term, (b, a) in sorted(found.items()):
+            if a >= 3 and self._evidence(a, max(1, all_toxic), b, max(1, all_clean)) >= MIN_EVIDENCE:
                 self.terms[term] = len(self.terms)
-                idf.append(1 + math.log((1 + len(examples)) / (1 + n + seen[0][term])))
+                idf.append(1 + math.log((1 + all_clean + all_toxic) / (1 + a + b)))
         self.idf = np.array(idf, dtype=np.float64)
         # A vote counts for as many documents as the example stands for.
         self.weight = np.where(self.labels == 1, prior / toxic, (1 - prior) / clean) * len(examples)
@@ -173,9 +190,56 @@ class WordReader(dict):
         return self.index.vector(Counter(chain.from_iterable(map(self.__getitem__, (text or "").lower().split()))))
 
 
+def count_labelled(docs: DataFrame, labels: DataFrame) -> Counts:
+    """Counts over all labelled documents that aren't held out; equal texts of one label count once.
+
+    Only fragments of at least three toxic documents are counted in clean ones.
+    """
+    spark = docs.sparkSession
+    free = free_labels(labels, "toxic")
+    texts = docs.select("doc_id", F.xxhash64(F.coalesce("text", F.lit(""))).alias("h")).join(free, "doc_id")
+    path = fresh_dir(spark, "labelled-texts")
+    texts.groupBy("h", "label").agg(F.min("doc_id").alias("doc_id")).select("doc_id", "label").write.parquet(path)
+    chosen = spark.read.parquet(path)  # as a file its size is known, so that texts aren't shuffled while it is small
+    total = {r["label"]: r["n"] for r in chosen.groupBy("label").agg(F.count("*").alias("n")).collect()}
+
+    def count(label: int, known: set[str] | None) -> DataFrame:
+        sent = spark.sparkContext.broadcast(known)
+
+        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            wanted, seen = sent.value, Counter()
+            parts: dict[str, set[str]] = {}
+
+            def flush() -> pa.RecordBatch:
+                out = pa.RecordBatch.from_pydict({"term": pa.array(seen.keys(), pa.string()), "n": pa.array(seen.values(), pa.int64())})
+                seen.clear()
+                return out
+
+            for batch in batches:
+                for text in batch.column(0).to_pylist():
+                    own = set()
+                    for word in set((text or "").lower().split()):
+                        if word not in parts:
+                            parts[word] = fragments(word) if wanted is None else fragments(word) & wanted
+                        own |= parts[word]
+                    seen.update(own)
+                    if len(parts) > REMEMBERED_WORDS:
+                        parts.clear()
+                    if len(seen) > REMEMBERED_WORDS:
+                        yield flush()
+            yield flush()
+
+        rows = docs.select("doc_id", "text").join(chosen.where(F.col("label") == label), "doc_id").select("text")
+        return rows.mapInArrow(run, "term string, n long").groupBy("term").agg(F.sum("n").alias("n"))
+
+    toxic = {r["term"]: r["n"] for r in count(1, None).where("n >= 3").collect()}
+    clean = {r["term"]: r["n"] for r in count(0, set(toxic)).collect()} if toxic else {}
+    return {term: (clean.get(term, 0), n) for term, n in toxic.items()}, (total.get(0, 0), total.get(1, 0))
+
+
 def learn(docs: DataFrame, labels: DataFrame) -> ExampleIndex:
-    """Index of a bounded number of labelled examples; held-out documents take no part."""
-    return ExampleIndex(*labelled_examples(docs, labels, "toxic", EXAMPLES_PER_LABEL))
+    """Index of a bounded number of labelled examples, with terms from all of them; held-out documents take no part."""
+    return ExampleIndex(*labelled_examples(docs, labels, "toxic", EXAMPLES_PER_LABEL), count_labelled(docs, labels))
 
 
 def with_toxicity(docs: DataFrame, index: ExampleIndex) -> DataFrame:

@@ -51,6 +51,18 @@ def test_toxic_documents_are_found_and_others_kept(docs, labels):
     assert ids >= {i for i in range(240) if i % 6} | {1000, 1001, 1002, 1003}
 
 
+def test_rare_insults_enter_the_vocabulary(spark, monkeypatch):
+    monkeypatch.setattr(toxicity, "EXAMPLES_PER_LABEL", 100)
+    rng = random.Random(8)
+    rows = []
+    for i in range(1200):  # every second text holds an invented insult, every 50th one of another language
+        insult = "qqrareqq" if i % 50 == 0 else "zzinsultzz" if i % 2 == 0 else ""
+        rows.append((i, " ".join(["".join(rng.choices("abcdefghij", k=6)) for _ in range(12)] + [insult]), 1 - i % 2))
+    table = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    kept = toxicity.drop_toxic_documents(table.select("doc_id", "text"), table.select("doc_id", "toxic"))
+    assert {r["doc_id"] for r in kept.collect()} == set(range(1, 1200, 2))
+
+
 def test_nearest_examples_match_brute_force():
     examples = [(row[1], int(row[0] % 6 == 0)) for row in made_up()]
     index = toxicity.ExampleIndex(examples, 0.2)
