@@ -20,7 +20,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fieldbook.llm.components import components
@@ -146,9 +146,10 @@ def _likely_links(members: DataFrame, percent: int, forest: bool) -> DataFrame:
     known to be connected and aren't compared.  Large groups are cut into
     tiles, and every two tiles meet in a group of their own.
     """
-    tiles = F.ceil(F.count("*").over(Window.partitionBy("key")) / TILE).cast("int")
+    large = members.groupBy("key").agg(F.ceil(F.count("*") / TILE).cast("int").alias("tiles")).where("tiles > 1")
     own = F.pmod(F.xxhash64("node"), F.col("tiles")).cast("int")
-    placed = members.withColumn("tiles", tiles).withColumn("tile", own).withColumn("other", F.explode(F.sequence(F.lit(0), F.col("tiles") - 1)))
+    dealt = members.join(F.broadcast(large), "key", "left").withColumn("tiles", F.coalesce("tiles", F.lit(1)))
+    placed = dealt.withColumn("tile", own).withColumn("other", F.explode(F.sequence(F.lit(0), F.col("tiles") - 1)))
     dealt = placed.select(
         F.xxhash64("key", F.least("tile", "other"), F.greatest("tile", "other")).alias("g"), "tile", (F.col("tile") != F.col("other")).alias("cross"),
         "node", "n", "sketch", "part",
@@ -243,9 +244,10 @@ def similar_documents(docs: DataFrame, words: int = SHINGLE_WORDS, percent: int
     describe(docs, words, percent).write.parquet(path)
     described = spark.read.parquet(path)
     classes = described.where("n > 0").groupBy("same").agg(F.min("doc_id").alias("node")).checkpoint()
-    keyed = described.select(F.col("doc_id").alias("node"), F.explode("keys").alias("key"))
-    several = keyed.withColumn("c", F.count("*").over(Window.partitionBy("key"))).where("c > 1").select("key", "node")
-    shared = several.join(classes.select("node"), "node", "left_semi").checkpoint()
+    first = described.select(F.col("doc_id").alias("node"), "keys").join(classes.select("node"), "node", "left_semi")
+    keyed = first.select("node", F.explode("keys").alias("key"))
+    several = keyed.groupBy("key").agg(F.count("*").alias("c")).where("c > 1")
+    shared = keyed.join(several, "key", "left_semi").select("key", "node").checkpoint()
     sketches = described.select(F.col("doc_id").alias("node"), "n", "sketch").dropDuplicates(["node"])
     members = shared.join(sketches, "node")
 

@@ -110,8 +110,9 @@ def test_limits_hold_where_many_documents_are_poor(spark):
     assert {r["doc_id"] for r in kept.collect()} == {i for i in range(400) if i % 5 >= 2}
 
 
-@pytest.mark.parametrize(("words", "percent"), [(3, 90), (5, 80)])
-def test_similar_documents_match_brute_force(spark, words, percent):
+@pytest.mark.parametrize(("words", "percent", "tile"), [(3, 90, 4096), (5, 80, 5)])
+def test_similar_documents_match_brute_force(spark, monkeypatch, words, percent, tile):
+    monkeypatch.setattr(shingle_join, "TILE", tile)
     rng = random.Random(9)
     texts = []
     for _ in range(12):
