@@ -188,6 +188,14 @@ def test_common_loose_formats_are_added(spark):
     assert all(a == b for a, b in zip(texts, clean, strict=True) if a.startswith("part"))
 
 
+def test_a_repeated_passage_does_not_fill_the_sample(spark, monkeypatch):
+    monkeypatch.setattr(personal_data, "EXAMPLES", 40)
+    # Invented card numbers: one fails the check-digit rule, the other, in very many texts, passes it.
+    for common, rare in (("4111 1111 1111 1111", "4111 1111 1111 1112"), ("4111 1111 1111 1112", "4111 1111 1111 1111")):
+        docs = spark.createDataFrame([(f"paid by {common} today",)] * 300 + [(f"or by {rare} then",)], "text string")
+        assert personal_data.learn(docs) is not None
+
+
 def test_printed_trees_score_like_the_formula(spark):
     trees = [(1.0, "  If (feature 3 <= 0.5)\n   Predict: -1.0\n  Else (feature 3 > 0.5)\n   Predict: 1.0")]
     model = personal_data.SpanModel(trees, 0.5)
