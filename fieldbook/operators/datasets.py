@@ -129,3 +129,27 @@ def completeness(occ: DataFrame, key: str = "datasetKey") -> DataFrame:
     return wide.select(key, "rows", F.inline(pairs)).withColumn(
         "share", F.col("missing") / F.col("rows")
     )
+
+
+def growth(occ: DataFrame) -> DataFrame:
+    """Per dataset and month: records first seen, records interpreted again, and the running total.
+
+    A record is a (datasetKey, recordKey) pair, first seen at its smallest
+    ``lastInterpreted``.  Rows are first reduced to one per record and month,
+    so a record with very many versions never fills a window.
+    """
+    day = utc_date(F.col("lastInterpreted"))
+    monthly = occ.groupBy("datasetKey", "recordKey", F.year(day).alias("y"), F.month(day).alias("m")).agg(
+        F.min("lastInterpreted").alias("first"), F.max("lastInterpreted").alias("last")
+    )
+    seen = F.min("first").over(Window.partitionBy("datasetKey", "recordKey"))
+    counts = (
+        monthly.withColumn("seen", seen)
+        .groupBy("datasetKey", "y", "m")
+        .agg(
+            F.count_if(F.col("first") == F.col("seen")).alias("new_records"),
+            F.count_if(F.col("last") > F.col("seen")).alias("reinterpreted"),
+        )
+    )
+    so_far = Window.partitionBy("datasetKey").orderBy("y", "m").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return counts.withColumn("total_records", F.sum("new_records").over(so_far))

@@ -141,6 +141,16 @@ def header_profile(lines: DataFrame) -> DataFrame:
     )
 
 
+def optional_columns(lines: DataFrame) -> DataFrame:
+    """Per file: whether its header has a country column and both coordinate columns."""
+    header = F.col("header")
+    return headers(lines).select(
+        "export_id",
+        F.array_contains(header, COUNTRY_COLUMN).alias("has_country"),
+        (F.array_contains(header, LATITUDE_COLUMN) & F.array_contains(header, LONGITUDE_COLUMN)).alias("has_coords"),
+    )
+
+
 INT_PATTERN = r"^[+-]?[0-9]+$"
 DECIMAL_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 

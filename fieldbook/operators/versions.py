@@ -8,10 +8,14 @@ can be counted with partial aggregation instead of gathering rows.
 
 from __future__ import annotations
 
+import json
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from fieldbook.sources.snapshots import current_parts, new_folder, publish
+
 KEY = "recordKey"
 ORDER = "lastInterpreted"
 
@@ -127,61 +131,57 @@ def repeated_record_ids(df: DataFrame) -> DataFrame:
     )
 
 
-def upsert_current(spark, table: str, incoming: DataFrame) -> str:
+def _bucket(buckets: int) -> Column:
+    """Bucket of a recordKey.
+
+    The hash is the one Spark shuffles by, so with as many shuffle partitions
+    as buckets, or a multiple, each task writes to one bucket.
+    """
+    return F.pmod(F.hash(KEY), F.lit(buckets))
+
+
+def upsert_current(spark, table: str, incoming: DataFrame, buckets: int | None = None) -> set[int]:
     """Merge ``incoming`` rows into the current table stored under ``table``.
 
-    The table keeps each recordKey's latest row and the fingerprints of the
-    versions seen so far, as numbered snapshots ``table/v=N``; a merge writes
-    a new snapshot and never rewrites another, finished or not.  A stored row is
+    The table is cut into buckets by recordKey.  A merge reads and rewrites
+    only the buckets that incoming rows fall into; the files of the others stay
+    as they are.  ``rows/K`` holds the latest row of each recordKey in bucket K
+    and ``seen/K`` the fingerprints of its versions so far.  A stored row is
     replaced only by a strictly newer one, so merging the same rows again
-    changes nothing.  Returns the new snapshot's path.
+    changes no row.  ``buckets`` is fixed by the first merge (by default the
+    session's number of shuffle partitions).  Returns the buckets written.
     """
     cols = incoming.columns
-    latest = _latest_snapshot(spark, table)
+    parts = current_parts(spark, table)
+    buckets = int(parts.get("buckets") or buckets or spark.conf.get("spark.sql.shuffle.partitions"))
+    touched = {r[0] for r in incoming.select(_bucket(buckets)).distinct().collect()}
     rows = incoming.withColumns({"_fp": fingerprint(incoming), "_stored": F.lit(0)})
     seen = rows.select(KEY, "_fp")
-    if latest is not None:
-        stored = spark.read.parquet(f"{table}/v={latest}/rows")
-        rows = rows.unionByName(stored.withColumn("_stored", F.lit(1)))
-        seen = seen.unionByName(spark.read.parquet(f"{table}/v={latest}/seen"))
-    order = recency(cols, "_stored")
+    stored = [parts[f"rows/{b}"] for b in touched if f"rows/{b}" in parts]
+    if stored:
+        rows = rows.unionByName(spark.read.schema(rows.drop("_stored").schema).parquet(*stored).withColumn("_stored", F.lit(1)))
+        seen = seen.unionByName(spark.read.parquet(*[parts[f"seen/{b}"] for b in touched if f"seen/{b}" in parts]))
     current = rows.groupBy(KEY).agg(
-        F.max_by(F.struct(*[F.col(c) for c in cols if c != KEY], "_fp"), order).alias("_row")
+        F.max_by(F.struct(*[F.col(c) for c in cols if c != KEY], "_fp"), recency(cols, "_stored")).alias("_row")
     ).select(KEY, "_row.*").select(*cols, "_fp")
-    target = f"{table}/v={_next_snapshot(spark, table)}"
-    current.write.parquet(f"{target}/rows")
-    seen.distinct().write.parquet(f"{target}/seen")
-    return target
+    target = new_folder(table)
+    for kind, df in (("rows", current), ("seen", seen.distinct())):
+        df.withColumn("_bucket", _bucket(buckets)).write.partitionBy("_bucket").parquet(f"{target}/{kind}")
+        parts |= {f"{kind}/{b}": f"{target}/{kind}/_bucket={b}" for b in touched}
+    publish(spark, table, parts | {"buckets": str(buckets), "columns": json.dumps([(f.name, f.dataType.simpleString()) for f in incoming.schema])})
+    return touched
 
 
 def read_current(spark, table: str) -> DataFrame:
-    """The latest snapshot of a current table with each recordKey's version count."""
-    latest = _latest_snapshot(spark, table)
-    rows = spark.read.parquet(f"{table}/v={latest}/rows")
-    counts = spark.read.parquet(f"{table}/v={latest}/seen").groupBy(KEY).agg(
-        F.count(F.lit(1)).alias("versions")
-    )
-    return rows.drop("_fp").join(counts, KEY)
-
-
-def _snapshots(spark, table: str) -> dict[int, bool]:
-    """Number of each snapshot, and whether it was finished."""
-    jvm = spark.sparkContext._jvm
-    path = jvm.org.apache.hadoop.fs.Path(table)
-    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(path):
-        return {}
-    return {
-        int(st.getPath().getName()[2:]): fs.exists(jvm.org.apache.hadoop.fs.Path(st.getPath(), "seen/_SUCCESS"))
-        for st in fs.listStatus(path)
-        if st.getPath().getName().startswith("v=")
-    }
-
-
-def _latest_snapshot(spark, table: str) -> int | None:
-    return max((v for v, finished in _snapshots(spark, table).items() if finished), default=None)
-
-
-def _next_snapshot(spark, table: str) -> int:
-    """A number that no snapshot has, not even one whose merge was cut short."""
-    return max(_snapshots(spark, table), default=-1) + 1
+    """The current table: each recordKey's latest row and its version count."""
+    parts = current_parts(spark, table)
+    columns = T.StructType()
+    for name, kind in json.loads(parts["columns"]):
+        columns.add(name, kind)
+
+    def read(kind, schema):
+        folders = [folder for part, folder in parts.items() if part.startswith(kind)]
+        return spark.read.schema(schema).parquet(*folders) if folders else spark.createDataFrame([], schema)
+
+    seen = read("seen/", T.StructType([columns[KEY], T.StructField("_fp", T.LongType())]))
+    return read("rows/", columns).join(seen.groupBy(KEY).agg(F.count(F.lit(1)).alias("versions")), KEY)

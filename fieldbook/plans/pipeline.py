@@ -22,7 +22,10 @@ from fieldbook.operators import layout as L
 from fieldbook.operators import quality as Q
 from fieldbook.operators import reports as R
 from fieldbook.operators import timeseries as TS
-from fieldbook.operators.roles import Roles
+from fieldbook.operators.exports import optional_columns
+from fieldbook.operators.joins import join_dimension
+from fieldbook.operators.roles import COUNTRY_COLUMN, LATITUDE_COLUMN, LONGITUDE_COLUMN, Roles
+from fieldbook.plans import exports as X
 from fieldbook.plans.quality import VALIDATED_SQL, occurrences, valid_records, validated
 from fieldbook.sources.sinks import check_output_format, read_report, write_report
 from fieldbook.sources.tables import read_table
@@ -42,7 +45,12 @@ def build_reports(
 ) -> dict[str, DataFrame]:
     """The five reports of the job from one scan and one shuffle of ``df``."""
     roles = Roles.resolve(df)
-    annotated = TS.with_year_month(Q.validate(df, rules, roles)).select(
+    return reports_of(Q.validate(df, rules, roles), roles, k, top_n)
+
+
+def reports_of(validated_rows: DataFrame, roles: Roles, k: float = TS.DEFAULT_K, top_n: int = 10) -> dict[str, DataFrame]:
+    """The five reports of rows that are already validated."""
+    annotated = TS.with_year_month(validated_rows).select(
         R.region_bucket(F.col(roles.region)).alias("region"),
         F.col(roles.entity).alias("entity"),
         "y",
@@ -105,8 +113,15 @@ def run_report_job(
 
     ``single_file`` writes each CSV dataset as one file, which suits small reports.
     """
+    check_output_format(fmt)
+    return write_reports(build_reports(df, rules, k), out_dir, fmt, mode, codec, single_file)
+
+
+def write_reports(
+    reports: dict[str, DataFrame], out_dir: str, fmt: str = "csv", mode: str = "overwrite", codec: str = "snappy", single_file: bool = False
+) -> dict[str, str]:
+    """Write each report into its own folder of ``out_dir``; returns name -> path."""
     fmt = check_output_format(fmt)
-    reports = build_reports(df, rules, k)
     # The five writes are independent small jobs; submitting them together
     # lets the scheduler run them side by side instead of one after another.
     with ThreadPoolExecutor(max_workers=len(reports)) as pool:
@@ -136,6 +151,45 @@ def report_job(
     return _row_counts(spark, paths, fmt)
 
 
+def export_rows(lines: DataFrame, target: str) -> DataFrame:
+    """Ingested rows of all export files, validated by the rules that each file's header allows.
+
+    A file without a country column, or without both coordinate columns, isn't
+    held to the rule that needs them.
+    """
+    X.ingest_exports(lines, target)
+    rows = Q.with_event_dates(X.read_ingested(lines.sparkSession, target), EXPORT_ROLES)
+    switched = join_dimension(rows, optional_columns(lines), "export_id", derived=True)
+    skip = {Q.NOT_EC: ~F.col("has_country"), Q.MISSING_COORDS: ~F.col("has_coords")}
+    preds = [(code, skip[code] | rule if code in skip else rule) for code, rule in Q.rule_predicates(EXPORT_ROLES)]
+    return switched.withColumns({"is_valid": Q.validity(preds), "invalid_reason": Q.first_reason(preds)})
+
+
+EXPORT_ROLES = Roles("region", "entity", "event_date_text", COUNTRY_COLUMN, LATITUDE_COLUMN, LONGITUDE_COLUMN)
+
+
+def run_export_report_job(
+    lines: DataFrame, out_dir: str, fmt: str = "csv", single_file: bool = True, target: str | None = None
+) -> dict[str, str]:
+    """From raw export lines to the five reports; ingested rows are kept in ``target``."""
+    check_output_format(fmt)
+    target = target or fresh_dir(lines.sparkSession, "export-report-ingest")
+    return write_reports(reports_of(export_rows(lines, target), EXPORT_ROLES), out_dir, fmt, single_file=single_file)
+
+
+def export_report_job(spark: SparkSession, tables: str, out_dir: str | None = None) -> DataFrame:
+    """Files, rows and records of each report written from the raw export files."""
+    out_dir = out_dir or fresh_dir(spark, "export-report")
+    parts = []
+    for name, path in run_export_report_job(read_table(spark, tables, "export_lines"), out_dir).items():
+        report = read_report(spark, path)
+        total = F.col("total_registros" if "total_registros" in report.columns else "total")
+        counts = report.agg(F.count(F.lit(1)).alias("rows"), F.coalesce(F.sum(total.cast("bigint")), F.lit(0)).alias("records"))
+        files = spark.read.text(path).select(F.input_file_name().alias("file")).agg(F.count_distinct("file").alias("files"))
+        parts.append(files.join(counts).select(F.lit(name).alias("dataset"), "files", "rows", "records"))
+    return reduce(DataFrame.unionByName, parts)
+
+
 def quarantine(annotated: DataFrame, out_dir: str, mode: str = "overwrite") -> dict[str, str]:
     """Write valid rows and quarantined (invalid) rows in one pass.
 
@@ -286,3 +340,28 @@ UNION ALL SELECT '03_pct_invalidas_por_region',
 UNION ALL SELECT '04_conteo_mensual', (SELECT count(*) FROM series)
 UNION ALL SELECT '05_spikes_mensuales',
   (SELECT count(*) FROM series, stats WHERE sigma IS NOT NULL AND total >= mu + 2.0 * sigma)"""
+
+
+EXPORT_REPORT_JOB_SQL = f"WITH ingested AS ({X.EXPORT_INGEST_SQL}), files AS ({X.EXPORT_HEADER_PROFILE_SQL})" + r""",
+checked AS (
+  SELECT i.*, trim(split_part(event_date_text, '/', 1), ' ') AS raw,
+    coalesce(region IS NOT NULL AND entity IS NOT NULL AND (NOT has_country OR countryCode = 'EC')
+      AND (NOT has_coords OR (decimalLatitude IS NOT NULL AND decimalLongitude IS NOT NULL)), false) AS is_valid
+  FROM ingested i JOIN files USING (export_id)),
+months AS (
+  SELECT year(d) AS y, month(d) AS m, count(*) AS total FROM (
+    SELECT CASE WHEN regexp_full_match(norm, '[0-9]{4}-[0-9]{2}-[0-9]{2}') THEN try_cast(norm AS DATE) END AS d
+    FROM (SELECT CASE length(raw) WHEN 10 THEN raw WHEN 7 THEN raw || '-01' WHEN 4 THEN raw || '-01-01' END AS norm
+          FROM checked WHERE is_valid))
+  WHERE d IS NOT NULL GROUP BY ALL),
+reports AS (
+  SELECT '01_total_por_region' AS dataset, count(*) AS n FROM checked WHERE is_valid GROUP BY region
+  UNION ALL (SELECT '02_top10_entidades', count(*) FROM checked WHERE is_valid GROUP BY entity ORDER BY count(*) DESC LIMIT 10)
+  UNION ALL SELECT '03_pct_invalidas_por_region', count(*) FROM checked GROUP BY region
+  UNION ALL SELECT '04_conteo_mensual', total FROM months
+  UNION ALL SELECT '05_spikes_mensuales', total FROM months
+    WHERE total >= (SELECT avg(total) + 2 * stddev_samp(total) FROM months))
+SELECT d.dataset, CAST(1 AS BIGINT) AS files, count(n) AS rows, CAST(coalesce(sum(n), 0) AS BIGINT) AS records
+FROM (SELECT unnest(['01_total_por_region', '02_top10_entidades', '03_pct_invalidas_por_region', '04_conteo_mensual',
+                     '05_spikes_mensuales']) AS dataset) d
+LEFT JOIN reports USING (dataset) GROUP BY 1"""

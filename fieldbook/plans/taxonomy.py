@@ -89,6 +89,13 @@ def grid_cell_richness(spark: SparkSession, tables: str) -> DataFrame:
 # trimmed, then lower case, which equals case folding for these names.
 _FOLD = "lower(trim(regexp_replace(nfc_normalize({0}), '\\s+', ' ', 'g')))"
 
+
+def folded_sql(column: str) -> str:
+    """A column folded as :func:`fieldbook.functions.text.fold_text` does, as SQL."""
+    return _FOLD.format(column)
+
+
+
 TAXON_NAME_MATCH_SQL = f"""
 WITH names AS (
   SELECT scientificName AS raw_name, count(*) AS records FROM occurrence

@@ -12,8 +12,8 @@ id with dynamic partition overwrite.  Replaying a batch after a failure
 rewrites its own partition, which makes every sink idempotent and the whole
 pipeline exactly-once.  Aggregates are small (one row per region or month),
 so each batch writes their complete state as a snapshot; readers take the
-latest snapshot.  The current-version table is large, so each batch writes
-only the record ids it changed, and readers take the latest row per id.
+latest snapshot.  The current-version table is large, so each batch is merged
+into the stored table and rewrites only the buckets that hold its record ids.
 """
 
 from __future__ import annotations
@@ -136,30 +136,23 @@ def spike_alert_stream(rows: DataFrame, out: str, k: float = TS.DEFAULT_K, avail
 
 
 def current_versions_stream(rows: DataFrame, out: str, available_now: bool = True):
-    """Latest version and version count per recordKey, upserted as ids change."""
-    cols = rows.columns
-    fp = rows.withColumn("_fp", V.fingerprint(rows))
-    latest = fp.dropDuplicates([V.KEY, "_fp"]).groupBy(V.KEY).agg(
-        F.max_by(
-            F.struct(*[F.col(c) for c in cols if c != V.KEY]), V.recency(cols)
-        ).alias("_row"),
-        F.count(F.lit(1)).alias("versions"),
-    )
-    changes = latest.select(V.KEY, "_row.*", "versions").select(*cols, "versions")
-    log = os.path.join(out, "changes")
+    """Keep the latest version and the version count per recordKey in ``out/table``.
+
+    Each batch is merged into the stored table, so the stream itself keeps no
+    state but its position in the input.  Merging a replayed batch again
+    changes nothing.
+    """
+    table = os.path.join(out, "table")
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        _write_batch(batch, log, batch_id)
+        V.upsert_current(batch.sparkSession, table, batch)
 
-    writer = changes.writeStream.outputMode("update").foreachBatch(sink)
-    return _run(writer, os.path.join(out, "_checkpoint"), available_now)
+    return _run(rows.writeStream.foreachBatch(sink), os.path.join(out, "_checkpoint"), available_now)
 
 
 def read_current_versions(spark: SparkSession, out: str, columns: list[str]) -> DataFrame:
-    """The current table: for each recordKey its row from the latest batch that changed it."""
-    log = spark.read.parquet(os.path.join(out, "changes"))
-    row = F.max_by(F.struct(*[F.col(c) for c in columns if c != V.KEY], "versions"), BATCH)
-    return log.groupBy(V.KEY).agg(row.alias("_row")).select(V.KEY, "_row.*").select(*columns, "versions")
+    """The current table as of the last finished batch."""
+    return V.read_current(spark, os.path.join(out, "table")).select(*columns, "versions")
 
 
 def default_out(spark: SparkSession, label: str, out: str | None) -> str:

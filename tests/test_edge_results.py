@@ -52,7 +52,8 @@ def test_versions_tell_nulls_in_different_columns_apart(spark):
 def test_unfinished_merge_does_not_block_the_next(spark, workdir):
     df = spark.createDataFrame([(1, 5, "x")], "recordKey long, lastInterpreted int, a string")
     table = os.path.join(workdir, "current")
-    df.write.parquet(f"{table}/v=0/rows")  # a merge that ended before its second part
+    versions.upsert_current(spark, table, df.limit(0))
+    os.makedirs(f"{table}/lists/n=1")  # a merge that ended while it wrote its list
     versions.upsert_current(spark, table, df)
     assert versions.read_current(spark, table).count() == 1
 

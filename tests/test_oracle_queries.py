@@ -3,6 +3,7 @@
 import pytest
 
 from fieldbook.plans import pipeline as PP
+from fieldbook.plans import publishing as PU
 from fieldbook.plans import quality as PQ
 from fieldbook.plans import records as PRC
 from fieldbook.plans import reports as PR
@@ -98,6 +99,13 @@ FULL = [
     (PT.species_richness_by_region, PT.SPECIES_RICHNESS_BY_REGION_SQL),
     (PT.grid_cell_richness, PT.GRID_CELL_RICHNESS_SQL),
     (PT.taxonomy_rollup_counts, PT.TAXONOMY_ROLLUP_COUNTS_SQL),
+    (PU.taxon_name_suggestions, PU.TAXON_NAME_SUGGESTIONS_SQL),
+    (PU.recover_missing_regions, PU.RECOVER_MISSING_REGIONS_SQL),
+    (PU.publish_clean_occurrences, PU.PUBLISH_CLEAN_OCCURRENCES_SQL),
+    (PU.merge_partner_export, PU.MERGE_PARTNER_EXPORT_SQL),
+    (PU.species_trends, PU.SPECIES_TRENDS_SQL),
+    (PU.dataset_growth, PU.DATASET_GROWTH_SQL),
+    (PP.export_report_job, PP.EXPORT_REPORT_JOB_SQL),
 ]
 
 
