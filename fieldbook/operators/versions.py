@@ -8,8 +8,6 @@ can be counted with partial aggregation instead of gathering rows.
 
 from __future__ import annotations
 
-import json
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -168,16 +166,15 @@ def upsert_current(spark, table: str, incoming: DataFrame, buckets: int | None =
     for kind, df in (("rows", current), ("seen", seen.distinct())):
         df.withColumn("_bucket", _bucket(buckets)).write.partitionBy("_bucket").parquet(f"{target}/{kind}")
         parts |= {f"{kind}/{b}": f"{target}/{kind}/_bucket={b}" for b in touched}
-    publish(spark, table, parts | {"buckets": str(buckets), "columns": json.dumps([(f.name, f.dataType.simpleString()) for f in incoming.schema])})
+    columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in incoming.schema)
+    publish(spark, table, parts | {"buckets": str(buckets), "columns": columns})
     return touched
 
 
 def read_current(spark, table: str) -> DataFrame:
     """The current table: each recordKey's latest row and its version count."""
     parts = current_parts(spark, table)
-    columns = T.StructType()
-    for name, kind in json.loads(parts["columns"]):
-        columns.add(name, kind)
+    columns = T.StructType.fromDDL(parts["columns"])
 
     def read(kind, schema):
         folders = [folder for part, folder in parts.items() if part.startswith(kind)]
