@@ -93,7 +93,8 @@ class Whitening:
         squares, directions = leading_directions(triangle, min(components, len(total)))
         e = squares / n
         self.explained = e[: directions.shape[1]] / (e.sum() or 1.0)
-        self.present = e[: directions.shape[1]] > 1e-12 * max(e[0], 1e-300)
+        # Whole numbers that vary at all have more variance than this.
+        self.present = e[: directions.shape[1]] > max(1e-24 * e[0], 1e-20)
         self.scale = directions / np.sqrt(np.where(self.present, e[: directions.shape[1]], 1))
 
     def apply(self, x: np.ndarray) -> np.ndarray:
