@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fieldbook.llm.word_tokens import WordTokens, tokenizer_json
+from fieldbook.llm.word_tokens import tokenizer_json, word_tokens
 from fieldbook.sources.tables import read_table
 from fieldbook.sources.workspace import fresh_dir
 
@@ -68,9 +68,9 @@ def encode_documents(docs: DataFrame, tokenizer: str, end: int = END_OF_DOCUMENT
     shared = docs.sparkSession.sparkContext.broadcast(tokenizer)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words, directions = WordTokens(shared.value), _directions()
+        words, directions = word_tokens(shared.value), _directions()
         for batch in batches:
-            ids = [words.encode(t, end) for t in batch.column(1).to_pylist()]
+            ids = words.encode(batch.column(1).to_pylist(), end)
             if not ids:
                 continue
             keys = curve_keys(ids, directions)

@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from fieldbook.llm.word_tokens import WordTokens, tokenizer_json
+from fieldbook.llm.word_tokens import tokenizer_json, word_tokens
 from fieldbook.sources.tables import read_table
 from fieldbook.sources.workspace import fresh_dir
 
@@ -131,7 +131,7 @@ def write_shards(docs: DataFrame, path: str, tokenizer: str, end: int = END_OF_D
     )
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words = WordTokens(shared.value)
+        words = word_tokens(shared.value)
         part, shard, start, ids, found, tokens = 0, 0, 0, [], [], 0
 
         def close() -> pa.RecordBatch:
@@ -140,9 +140,10 @@ def write_shards(docs: DataFrame, path: str, tokenizer: str, end: int = END_OF_D
             return pa.RecordBatch.from_arrays([pa.array([v], f.type) for v, f in zip(row, schema, strict=True)], schema=schema)
 
         for batch in batches:
-            for doc_id, text, part in zip(*(c.to_pylist() for c in batch.columns), strict=True):
+            doc_ids, texts, parts = (c.to_pylist() for c in batch.columns)
+            for doc_id, encoded, part in zip(doc_ids, words.encode(texts, end), parts, strict=True):
                 ids.append(doc_id)
-                found.append(words.encode(text, end))
+                found.append(encoded)
                 tokens += len(found[-1]) // 4
                 if tokens >= shard_tokens:
                     yield close()

@@ -3,6 +3,9 @@
 from __future__ import annotations
 
 import os
+from collections.abc import Iterable
+from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 from tokenizers import Tokenizer
@@ -35,22 +38,40 @@ class WordTokens(dict):
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
 
-    def __missing__(self, word: str) -> bytes:
-        # Forms of one word share an entry, as the library takes most of the time.
-        # Control strings such as <|endoftext|> must stay whole.
-        stem = word if "<|" in word else word.rstrip(_MARKS)
-        if stem != word and stem[-1:].isalnum():
-            ids = self[stem] + self[word[len(stem) :]]
-        elif word.isascii() and word != (small := word.lower()) and "<|" not in word:
-            ids = self[small]
-        else:
-            ids = np.array(self.tokenizer.encode(word, add_special_tokens=False).ids, dtype="<u4").tobytes()
-        self[word] = ids
-        return ids
-
-    def encode(self, text: str | None, end: int) -> bytes:
-        """Little-endian 32-bit ids of the text, then the id ``end``."""
+    def _parts(self, word: str) -> tuple[str, ...]:
+        """Strings that together have the word's ids.
+
+        Forms of one word share an entry, as the library takes most of the time.
+        Control strings such as <|endoftext|> must stay whole.
+        """
+        if "<|" in word:
+            return (word,)
+        stem = word.rstrip(_MARKS)
+        # Normalising can leave a combining mark at the end, which joins the marks behind it.
+        if stem and (stem if stem.isascii() else self.tokenizer.normalizer.normalize_str(stem))[-1:].isalnum():
+            small = stem.lower() if stem.isascii() else stem
+            return (small, word[len(stem) :]) if len(stem) < len(word) else (small,)
+        return (word,)
+
+    def _learn(self, words: set[str]) -> None:
+        parts = {word: self._parts(word) for word in words}
+        new = list({part for found in parts.values() for part in found} - self.keys())
+        for part, found in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False), strict=True):
+            self[part] = np.array(found.ids, dtype="<u4").tobytes()
+        for word, found in parts.items():
+            self[word] = b"".join(map(self.__getitem__, found))
+
+    def encode(self, texts: Iterable[str | None], end: int) -> list[bytes]:
+        """Little-endian 32-bit ids of each text, then the id ``end``; null counts as empty."""
         if len(self) > REMEMBERED_WORDS:
             self.clear()
-        found = b"".join(map(self.__getitem__, (text or "").replace("\n", " ").split(" ")))
-        return found + end.to_bytes(4, "little")
+        words = [(text or "").replace("\n", " ").split(" ") for text in texts]
+        self._learn(set(chain.from_iterable(words)) - self.keys())
+        last = end.to_bytes(4, "little")
+        return [b"".join(map(self.__getitem__, own)) + last for own in words]
+
+
+@lru_cache(maxsize=1)
+def word_tokens(json_text: str) -> WordTokens:
+    """The words that this process has seen so far; later tasks go on with them."""
+    return WordTokens(json_text)
