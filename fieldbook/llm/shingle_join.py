@@ -1,12 +1,16 @@
-"""Documents linked by the Jaccard similarity of their word shingles, found by shared runs of hashes.
+"""Documents linked by the Jaccard similarity of their word shingles, found with parity sketches.
 
-Sorted by hash, the members of two similar sets form long common runs between
-the few members in which the sets differ.  Documents that share such a run are
-therefore joined, parity sketches rule most candidates out, and the shingle
-sets themselves confirm the rest.  Every shingle flips one bit of a document's
-sketch, so two sketches differ in no more bits than the sets in members.
+Every shingle flips one bit of a document's sketch, so two sketches differ in
+no more bits than the sets in members.  Similar sets of similar size differ in
+few members: cut by hash range into more slices than that number, they agree in
+whole slices.  Equal slices within a size band are therefore joined, whole
+sketches rule most candidates out, and the shingle sets themselves confirm the
+rest.
 
-Exact copies are one node throughout.  Within a group that shares a run only
+Where sets may differ in more members, slices would hold too few shingles to
+tell texts apart.  The corpus pipeline joins runs of neighbouring hashes instead.
+
+Exact copies are one node throughout.  Within a group that shares a key only
 a spanning forest of the likely links is confirmed.  Where a confirmation
 fails, all likely links between the parts that stayed separate are checked, so
 no link between separate components is lost.
@@ -15,7 +19,7 @@ no link between separate components is lost.
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -30,6 +34,10 @@ from fieldbook.sources.workspace import fresh_dir
 SHINGLE_WORDS = 3
 #: By default documents link when PERCENT * union <= 100 * intersection.
 PERCENT = 90
+#: A band spans this many steps of the largest size ratio that similar sets can have.
+BAND_STEPS = 3
+#: Slices beyond those that may differ, as a share of them.
+SPARE = 0.08
 #: The chance that similar sets share no run among the hashes looked at is below 2 ** -MISS_BITS.
 MISS_BITS = 40
 SKETCH_BITS = 512
@@ -77,6 +85,38 @@ def most_different(sizes: int | np.ndarray, percent: int) -> int | np.ndarray:
     return sizes * (100 - percent) // (100 + percent)
 
 
+def bands(n: int, percent: int) -> list[tuple[int, int, int]]:
+    """(band, slices, slices that may differ) in which a set of ``n`` shingles can meet all similar ones.
+
+    That is its own band, and the next where larger similar sets reach into it.
+    """
+    width = (100 / percent) ** BAND_STEPS
+    own = int(math.log(n) / math.log(width) + 1e-9)
+    found = [own] + [own + 1] * (n * 100 / percent >= width ** (own + 1) * (1 - 1e-9))
+    differ = [(b, int(most_different(2 * math.ceil(width ** (b + 1) + 1), percent))) for b in found]
+    return [(b, d + 1 + math.ceil(SPARE * d), d) for b, d in differ if d]  # none: only equal sets could link
+
+
+def slice_keys(hashes: np.ndarray, percent: int) -> np.ndarray:
+    """A key for each slice of the set in each of its bands: the exclusive or of the hashes in a range.
+
+    Linked sets agree in at least ``slices - differ`` slices.  A set with fewer
+    empty slices than that shares one that isn't empty with each linked set, so
+    it needs no keys for empty ones, which unrelated sets have in common too.
+    """
+    out = [np.empty(0, np.uint64)]
+    for band, slices, differ in bands(len(hashes), percent) if len(hashes) else []:
+        at = (((hashes >> np.uint64(32)) * np.uint64(slices)) >> np.uint64(32)).astype(np.int64)
+        first = np.flatnonzero(np.append(True, at[1:] != at[:-1]))
+        if len(first) > differ:
+            number, bits = at[first], np.bitwise_xor.reduceat(hashes, first)
+        else:
+            number, bits = np.arange(slices), np.zeros(slices, np.uint64)
+            bits[at[first]] = np.bitwise_xor.reduceat(hashes, first)
+        out.append(_mixed(bits + _mixed(number.astype(np.uint64) + np.uint64(band << 32))))
+    return np.concatenate(out).view(np.int64)
+
+
 def run_length(percent: int) -> int:
     """Members of a run that any two linked, unequal sets have in common.
 
@@ -109,7 +149,11 @@ def sketch(hashes: np.ndarray) -> bytes:
     return np.packbits(np.bincount((hashes >> np.uint64(6)).astype(np.int64) % SKETCH_BITS, minlength=SKETCH_BITS) & 1).tobytes()
 
 
-def describe(docs: DataFrame, words: int, percent: int) -> DataFrame:
+#: Makes the keys under which a set of hashes meets those that overlap it by a percentage.
+Keys = Callable[[np.ndarray, int], np.ndarray]
+
+
+def describe(docs: DataFrame, words: int, percent: int, keys_of: Keys) -> DataFrame:
     """(doc_id, n, same, sketch, keys) of every document; ``same`` is equal for equal shingle sets."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -118,7 +162,7 @@ def describe(docs: DataFrame, words: int, percent: int) -> DataFrame:
             rows = []
             for text in batch.column(1).to_pylist():
                 h = shingler.shingles(text)
-                rows.append((len(h), xxhash.xxh128_digest(h.tobytes()), sketch(h), run_keys(h, percent)))
+                rows.append((len(h), xxhash.xxh128_digest(h.tobytes()), sketch(h), keys_of(h, percent)))
             n, same, sketches, keys = zip(*rows, strict=True) if rows else [()] * 4
             columns = [pa.array(n, pa.int64()), pa.array(same, pa.binary()), pa.array(sketches, pa.binary()), pa.array(keys, pa.list_(pa.int64()))]
             yield pa.RecordBatch.from_arrays([batch.column(0), *columns], ["doc_id", "n", "same", "sketch", "keys"])
@@ -229,7 +273,7 @@ def _confirmed(pairs: DataFrame, docs: DataFrame, words: int, percent: int) -> D
     )
 
 
-def similar_documents(docs: DataFrame, words: int = SHINGLE_WORDS, percent: int = PERCENT) -> DataFrame:
+def similar_documents(docs: DataFrame, words: int = SHINGLE_WORDS, percent: int = PERCENT, keys_of: Keys = slice_keys) -> DataFrame:
     """(doc_id, n_shingles, component_id) of every document.
 
     Documents link when their sets of shingles of ``words`` words overlap by
@@ -241,7 +285,7 @@ def similar_documents(docs: DataFrame, words: int = SHINGLE_WORDS, percent: int
     """
     spark = docs.sparkSession
     path = fresh_dir(spark, "sketches")
-    describe(docs, words, percent).write.parquet(path)
+    describe(docs, words, percent, keys_of).write.parquet(path)
     described = spark.read.parquet(path)
     classes = described.where("n > 0").groupBy("same").agg(F.min("doc_id").alias("node")).checkpoint()
     first = described.select(F.col("doc_id").alias("node"), "keys").join(classes.select("node"), "node", "left_semi")
@@ -266,12 +310,19 @@ def similar_documents(docs: DataFrame, words: int = SHINGLE_WORDS, percent: int
     )
 
 
-def keep_one_of_each(docs: DataFrame, words: int = SHINGLE_WORDS, percent: int = PERCENT) -> DataFrame:
-    """The document with the smallest ``doc_id`` of each component, columns unchanged."""
-    copies = similar_documents(docs, words, percent).where("component_id != doc_id").select("doc_id").checkpoint()
-    rows = docs.select("doc_id", F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias("row"))
-    marked = _marked(rows, copies)
-    return marked.where("NOT hit").select("row.*").union(marked.where("hit").join(copies, "doc_id", "left_anti").select("row.*"))
+def keep_one_of_each(docs: DataFrame, words: int = SHINGLE_WORDS, percent: int = PERCENT, keys_of: Keys = slice_keys) -> DataFrame:
+    """The document with the smallest ``doc_id`` of each component, columns unchanged.
+
+    Null and blank texts are no copies of each other and stay.  Of rows that
+    repeat a ``doc_id`` and its text one stays.
+    """
+    found = similar_documents(docs, words, percent, keys_of).checkpoint()
+    copies = found.where("component_id != doc_id").select("doc_id")
+    repeated = found.groupBy("doc_id").agg(F.count("*").alias("rows")).where("rows > 1").select("doc_id")
+    rows = docs.select("doc_id", "text", F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias("row"))
+    marked = _marked(rows, copies.union(repeated).checkpoint())
+    single = marked.where("hit").join(copies, "doc_id", "left_anti").dropDuplicates(["doc_id", "text"])
+    return marked.where("NOT hit").select("row.*").union(single.select("row.*"))
 
 
 def shingle_join_report(spark: SparkSession, tables: str) -> DataFrame:
