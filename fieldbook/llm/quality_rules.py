@@ -24,7 +24,7 @@ MAX_REPEAT_PERCENT = 50
 GROUP_MIN_DOCS = 200
 
 #: Each rule: the measured share and the least distance its limit keeps from the median.
-RULES = {"symbol_share": 0.05, "dup_line_share": 0.35, "repeat_share": 0.25, "upper_share": 0.15, "word_length": 3.0}
+RULES = {"symbol_share": 0.05, "dup_line_share": 0.35, "repeat_share": 0.25, "upper_share": 0.15, "word_length": 3.0, "shortness": 3.0}
 
 #: A limit lies this many times the distance from the lower quartile to the median above the median.
 #: The upper half takes no part, so poor documents can't raise it while they are fewer than half.
@@ -106,12 +106,17 @@ def _rates(m: Column) -> dict[str, Column]:
         "repeat_share": share("n_repeat_words", "n_words"),
         "upper_share": share("n_upper", "word_chars"),
         "word_length": share("word_chars", "n_words"),
+        "shortness": -F.log1p(m["n_words"]),
     }
 
 
 def base_failed(m: Column) -> Column:
     """Too short, or mostly made of repeated word windows."""
-    return (m["n_words"] < MIN_WORDS) | (100 * m["n_repeat_words"] > MAX_REPEAT_PERCENT * m["n_words"])
+    return (m["n_words"] < MIN_WORDS) | mostly_repeated(m)
+
+
+def mostly_repeated(m: Column) -> Column:
+    return 100 * m["n_repeat_words"] > MAX_REPEAT_PERCENT * m["n_words"]
 
 
 def group_limits(measured: DataFrame) -> DataFrame:
@@ -173,11 +178,20 @@ def judge(measured: DataFrame, limits: DataFrame) -> DataFrame:
 
 
 def keep_good_documents(docs: DataFrame) -> DataFrame:
-    """The documents that pass the base rules and their group's limits, columns unchanged."""
-    columns = docs.columns
-    limits = group_limits(measure(docs.select("text", "lang", "source")))
-    own = docs.select(F.struct(*(F.col(f"`{c}`") for c in columns)).alias("row"), "text", "lang", "source")
-    return judge(measure(own), limits).where("kept").select("row.*")
+    """The documents within their group's limits, columns unchanged.
+
+    How short a text may be depends on its group too, instead of a fixed number
+    of words.  Texts without words, null ones included, and texts mostly made of
+    repeated word windows always go.  Rows that repeat stay or go together.
+    """
+    own = docs.select(F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias("row"), "text", "lang", "source")
+    # Written once: measuring a text costs far more than reading it again.
+    path = fresh_dir(docs.sparkSession, "measured")
+    measure(own).drop("text").write.parquet(path)
+    measured = docs.sparkSession.read.parquet(path)
+    m = F.col("m")
+    good = judge(measured, group_limits(measured)).where((F.size("broken") == 0) & (m["n_words"] > 0) & ~mostly_repeated(m))
+    return good.select("row.*")
 
 
 def quality_report(spark: SparkSession, tables: str) -> DataFrame:
