@@ -234,7 +234,8 @@ def _refined(texts: DataFrame, first: DataFrame, length: int, level: int) -> Dat
 def _earliest(found: DataFrame) -> DataFrame:
     """(id, place) of the earliest of equal pieces, marked where their bucket also holds different pieces."""
     first = found.groupBy("bucket", "content").agg(F.min(F.struct("id", "place")).alias("first"))
-    mixed = first.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1")
+    # Counting ``first`` rather than rows keeps both uses alike, so that Spark computes them once.
+    mixed = first.groupBy("bucket").agg(F.count("first").alias("n")).where("n > 1")
     marked = first.join(mixed, "bucket", "left").select("first.id", "first.place", F.col("n").isNotNull().cast("long").alias("mixed"))
     return marked.select("id", F.col("place").bitwiseOR(F.col("mixed")).alias("place"))
 
@@ -304,7 +305,8 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     several = _runs(texts, length).groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1")
     often = docs.sparkSession.sparkContext.broadcast(_bits(several))
     runs = stable(_earliest(_runs(texts, length, often)))
-    parts = stable(_earliest(_refined(texts, runs, length, 1)))
+    # The last two levels and the cut below are one plan, in which texts are shuffled once.
+    parts = _earliest(_refined(texts, runs, length, 1))
     single = _earliest(_refined(texts, parts, length, 2))
     earliest = _by_text(runs.union(parts).union(single))
 

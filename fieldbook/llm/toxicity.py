@@ -1,11 +1,16 @@
 """Toxicity scores from the nearest labelled examples.
 
-Documents and labelled examples are TF-IDF vectors over word fragments that
-tell toxic from clean documents, counted over all labelled ones.  Each document's most similar examples are
-found exactly with a block-max inverted index: blocks of examples are visited
-by falling upper bound until no unvisited block can hold a nearer one.  Their
-distance-weighted votes, calibrated on the examples themselves, give the
-score, and the examples found are its evidence.
+Documents and labelled examples are TF-IDF vectors.  A word counts by its most
+telling fragment, the one that is rarest among clean examples for how common
+it is among toxic ones, so that unseen forms of a word are recognised too.
+Every vector also has one common term of fixed weight.  It brings documents
+with little to tell close to the clean examples, which are mostly like that.
+
+Each document's most similar examples are found exactly with a block-max
+inverted index: blocks of examples are visited by falling upper bound until no
+unvisited block can hold a nearer one.  Their distance-weighted votes,
+calibrated on the examples themselves, give the score, and the examples found
+are its evidence.
 """
 
 from __future__ import annotations
@@ -13,7 +18,8 @@ from __future__ import annotations
 import math
 from collections import Counter
 from collections.abc import Iterator
-from itertools import chain
+from functools import lru_cache
+from operator import itemgetter
 
 import ahocorasick
 import numpy as np
@@ -22,21 +28,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from fieldbook.llm.text import free_labels, held_out, labelled_examples
+from fieldbook.llm.text import held_out, labelled_examples
 from fieldbook.sources.tables import read_table
-from fieldbook.sources.workspace import fresh_dir
 
-#: Labelled examples kept per label; more are left out by a hash of their id.
-EXAMPLES_PER_LABEL = 1000
+#: Labelled examples read per label, chosen by a hash of their id.
+EXAMPLES_PER_LABEL = 2000
 FRAGMENT_SIZES = (4, 5, 6)
-#: Evidence (log-likelihood ratio) that a fragment needs to enter the vocabulary.
-MIN_EVIDENCE = 15.0
-#: And how many times commoner it must be in toxic than in clean examples.
-MIN_RATIO = 10.0
-BLOCK = 128
-NEIGHBOURS = 15
-#: What votes must outweigh, so that faint similarities alone count for little.
-NO_EVIDENCE = 0.3
+#: The strongest terms of a text that make up its vector, and the weight of the term that all texts have.
+STRONGEST, COMMON = 5, 2.0
+BLOCK = 512
+NEIGHBOURS = 7
 TOXIC_FROM = 0.3
 #: Words whose fragments a task remembers before it starts afresh.
 REMEMBERED_WORDS = 400_000
@@ -48,45 +49,50 @@ def marked(word: str) -> str:
 
 
 def fragments(word: str) -> set[str]:
-    """All parts of the marked word that have one of the fragment sizes."""
+    """The marked word and all its parts that have one of the fragment sizes."""
     whole = marked(word)
-    return {whole[i : i + n] for n in FRAGMENT_SIZES for i in range(len(whole) - n + 1)}
+    return {whole, *(whole[i : i + n] for n in FRAGMENT_SIZES for i in range(len(whole) - n + 1))}
 
 
-def fragments_of(text: str | None) -> set[str]:
-    """The fragments of all words of a text."""
-    return set().union(*map(fragments, set((text or "").lower().split())))
+def term_weights(examples: list[tuple[str, int]]) -> dict[str, float]:
+    """Fragments of two or more toxic examples with their inverse document frequency.
 
-
-#: Fragments with the number of clean and toxic documents that hold them, and the number of all such documents.
-Counts = tuple[dict[str, tuple[int, int]], tuple[int, int]]
-
-
-def count_examples(examples: list[tuple[str, int]]) -> Counts:
-    """Counts over the examples alone."""
-    seen: tuple[Counter, Counter] = (Counter(), Counter())
-    for text, label in examples:
-        seen[label].update(fragments_of(text))
+    It is the logarithm of how much rarer a fragment is among clean examples
+    than among toxic ones, less the standard error of that estimate.
+    """
+    held: tuple[Counter, Counter] = (Counter(), Counter())
+    parts: dict[str, set[str]] = {}
+    # Toxic examples first: only their fragments need counting in clean ones.
+    for label in (1, 0):
+        for text, own in examples:
+            if own == label:
+                words = set(text.lower().split())
+                for word in words - parts.keys():
+                    parts[word] = fragments(word) if label else fragments(word) & held[1].keys()
+                held[label].update(set().union(*map(parts.__getitem__, words)))
+        parts.clear()
     toxic = sum(label for _, label in examples)
-    return {term: (seen[0][term], n) for term, n in seen[1].items()}, (len(examples) - toxic, toxic)
+    out = {}
+    for term, a in sorted(held[1].items()):
+        a, b = a + 0.5, held[0][term] + 0.5
+        weight = math.log(a / (toxic + 1)) - math.log(b / (len(examples) - toxic + 1)) - math.sqrt(1 / a + 1 / b)
+        if a > 2 and weight > 0:
+            out[term] = weight
+    return out
 
 
 class ExampleIndex:
     """Labelled examples as a block-max inverted index with calibrated votes."""
 
-    def __init__(self, examples: list[tuple[str, int]], prior: float, counts: Counts | None = None):
-        """``prior``: the share of toxic documents among all labelled ones; ``counts`` default to the examples' own."""
+    def __init__(self, examples: list[tuple[str, int]], prior: float):
+        """``prior``: the share of toxic documents among all labelled ones."""
         self.labels = np.array([label for _, label in examples], dtype=np.int8)
         toxic = max(1, int(self.labels.sum()))
         clean = max(1, len(examples) - int(self.labels.sum()))
-        found, (all_clean, all_toxic) = counts or count_examples(examples)
-        self.terms: dict[str, int] = {}
-        idf = []
-        for term, (b, a) in sorted(found.items()):
-            if a >= 3 and self._evidence(a, max(1, all_toxic), b, max(1, all_clean)) >= MIN_EVIDENCE:
-                self.terms[term] = len(self.terms)
-                idf.append(1 + math.log((1 + all_clean + all_toxic) / (1 + a + b)))
-        self.idf = np.array(idf, dtype=np.float64)
+        weights = term_weights(examples)
+        # The most telling terms have the smallest numbers.
+        self.terms = {term: at for at, term in enumerate(sorted(weights, key=lambda term: (-weights[term], term)))}
+        self.idf = np.array([*(weights[term] for term in self.terms), COMMON])
         # A vote counts for as many documents as the example stands for.
         self.weight = np.where(self.labels == 1, prior / toxic, (1 - prior) / clean) * len(examples)
         reader = WordReader(self)
@@ -94,24 +100,11 @@ class ExampleIndex:
         self._index(vectors)
         self._calibrate(vectors)
 
-    @staticmethod
-    def _evidence(a: int, toxic: int, b: int, clean: int) -> float:
-        """Log-likelihood ratio of the fragment being much commoner in toxic examples; else 0."""
-        if a / toxic < MIN_RATIO * b / clean:
-            return 0.0
-        p = (a + b) / (toxic + clean)
-
-        def part(k: int, n: int) -> float:
-            return sum(x * math.log(x / (n * q)) for x, q in ((k, p), (n - k, 1 - p)) if x)
-
-        return 2 * (part(a, toxic) + part(b, clean))
-
-    def vector(self, counts: Counter) -> tuple[np.ndarray, np.ndarray]:
-        """Term ids and unit-length weights; both empty without known fragments."""
-        ids = np.fromiter(sorted(counts), dtype=np.int64, count=len(counts))
-        tf = np.log1p(np.array([counts[i] for i in ids.tolist()], dtype=np.float64))
-        w = tf * self.idf[ids]
-        return ids, w / (np.linalg.norm(w) or 1.0)
+    def vector(self, terms: set[int]) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of the strongest terms and of the common one, with weights of unit length."""
+        ids = np.array([*sorted(terms)[:STRONGEST], len(self.terms)], dtype=np.int64)
+        w = self.idf[ids]
+        return ids, w / np.linalg.norm(w)
 
     def _index(self, vectors: list[tuple[np.ndarray, np.ndarray]]) -> None:
         """Postings by term and block, and the largest weight of each."""
@@ -122,12 +115,12 @@ class ExampleIndex:
         order = np.lexsort((doc, term))
         term, self.post_doc, self.post_weight = term[order], doc[order], weight[order]
         cell = term * self.blocks + self.post_doc // BLOCK
-        cells = len(self.terms) * self.blocks
+        cells = len(self.idf) * self.blocks
         self.start = np.searchsorted(cell, np.arange(cells))
         self.size = np.bincount(cell, minlength=cells)
         top = np.zeros(cells)
         np.maximum.at(top, cell, self.post_weight)
-        self.block_max = top.reshape(len(self.terms), self.blocks)
+        self.block_max = top.reshape(len(self.idf), self.blocks)
 
     def nearest(self, ids: np.ndarray, w: np.ndarray, k: int = NEIGHBOURS, skip: int = -1) -> list[tuple[float, int]]:
         """The ``k`` examples of largest cosine above 0, nearest first, ties to the smaller number."""
@@ -147,9 +140,9 @@ class ExampleIndex:
         return list(zip(score.tolist(), at.tolist(), strict=True))
 
     def vote(self, near: list[tuple[float, int]]) -> float:
-        """Toxic share of the neighbours' votes, each weighted by its squared similarity; 0 without any."""
-        votes = [(s * s * self.weight[i], self.labels[i]) for s, i in near]
-        return sum(v for v, label in votes if label) / (sum(v for v, _ in votes) + NO_EVIDENCE) if votes else 0.0
+        """Toxic share of the neighbours' votes, which fall with the fourth power of similarity; 0 without any."""
+        votes = [(s**4 * self.weight[i], self.labels[i]) for s, i in near]
+        return sum(v for v, label in votes if label) / sum(v for v, _ in votes) if votes else 0.0
 
     def _calibrate(self, vectors: list[tuple[np.ndarray, np.ndarray]]) -> None:
         """Logistic curve from votes to labels, each example judged by the others."""
@@ -170,7 +163,7 @@ class ExampleIndex:
 
 
 class WordReader(dict):
-    """Known fragments of each word, remembered within a task."""
+    """The most telling fragment of each word, remembered within a task; -1 for words without any."""
 
     def __init__(self, index: ExampleIndex):
         self.index = index
@@ -179,74 +172,29 @@ class WordReader(dict):
             self.finder.add_word(term, at)
         self.finder.make_automaton()
 
-    def __missing__(self, word: str) -> tuple[int, ...]:
-        found = tuple({at for _, at in self.finder.iter(marked(word))}) if self.index.terms else ()
-        self[word] = found
-        return found
+    def __missing__(self, word: str) -> int:
+        self[word] = best = min(map(itemgetter(1), self.finder.iter(marked(word))), default=-1) if self.index.terms else -1
+        return best
 
     def vector(self, text: str | None) -> tuple[np.ndarray, np.ndarray]:
         if len(self) > REMEMBERED_WORDS:
             self.clear()
-        return self.index.vector(Counter(chain.from_iterable(map(self.__getitem__, (text or "").lower().split()))))
-
-
-def count_labelled(docs: DataFrame, labels: DataFrame) -> Counts:
-    """Counts over all labelled documents that aren't held out; equal texts of one label count once.
-
-    Only fragments of at least three toxic documents are counted in clean ones.
-    """
-    spark = docs.sparkSession
-    free = free_labels(labels, "toxic")
-    texts = docs.select("doc_id", F.xxhash64(F.coalesce("text", F.lit(""))).alias("h")).join(free, "doc_id")
-    path = fresh_dir(spark, "labelled-texts")
-    texts.groupBy("h", "label").agg(F.min("doc_id").alias("doc_id")).select("doc_id", "label").write.parquet(path)
-    chosen = spark.read.parquet(path)  # as a file its size is known, so that texts aren't shuffled while it is small
-    total = {r["label"]: r["n"] for r in chosen.groupBy("label").agg(F.count("*").alias("n")).collect()}
-
-    def count(label: int, known: set[str] | None) -> DataFrame:
-        sent = spark.sparkContext.broadcast(known)
-
-        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            wanted, seen = sent.value, Counter()
-            parts: dict[str, set[str]] = {}
-
-            def flush() -> pa.RecordBatch:
-                out = pa.RecordBatch.from_pydict({"term": pa.array(seen.keys(), pa.string()), "n": pa.array(seen.values(), pa.int64())})
-                seen.clear()
-                return out
-
-            for batch in batches:
-                for text in batch.column(0).to_pylist():
-                    own = set()
-                    for word in set((text or "").lower().split()):
-                        if word not in parts:
-                            parts[word] = fragments(word) if wanted is None else fragments(word) & wanted
-                        own |= parts[word]
-                    seen.update(own)
-                    if len(parts) > REMEMBERED_WORDS:
-                        parts.clear()
-                    if len(seen) > REMEMBERED_WORDS:
-                        yield flush()
-            yield flush()
-
-        rows = docs.select("doc_id", "text").join(chosen.where(F.col("label") == label), "doc_id").select("text")
-        return rows.mapInArrow(run, "term string, n long").groupBy("term").agg(F.sum("n").alias("n"))
-
-    toxic = {r["term"]: r["n"] for r in count(1, None).where("n >= 3").collect()}
-    clean = {r["term"]: r["n"] for r in count(0, set(toxic)).collect()} if toxic else {}
-    return {term: (clean.get(term, 0), n) for term, n in toxic.items()}, (total.get(0, 0), total.get(1, 0))
+        return self.index.vector(set(map(self.__getitem__, set((text or "").lower().split()))) - {-1})
 
 
 def learn(docs: DataFrame, labels: DataFrame) -> ExampleIndex:
-    """Index of a bounded number of labelled examples, with terms from all of them; held-out documents take no part."""
-    return ExampleIndex(*labelled_examples(docs, labels, "toxic", EXAMPLES_PER_LABEL), count_labelled(docs, labels))
+    """Index of a bounded number of labelled examples; held-out documents take no part."""
+    examples, prior = labelled_examples(docs, labels, "toxic", EXAMPLES_PER_LABEL)
+    # Alike examples share blocks, which makes the bounds tighter.
+    return ExampleIndex(sorted(examples, key=lambda example: (example[1], len(example[0]))), prior)
 
 
 def with_toxicity(docs: DataFrame, index: ExampleIndex) -> DataFrame:
     """One row (row, toxicity, evidence) for each document, ``row`` holding its columns.
 
-    ``evidence`` lists the nearest labelled examples as (similarity, toxic).  Null text counts as empty; texts without any known
-    fragment get the score of no evidence.
+    ``evidence`` lists the nearest labelled examples as (similarity, toxic).
+    Null text counts as empty; texts without any known fragment get the score
+    of no evidence.  Equal texts get equal scores.
     """
     model = docs.sparkSession.sparkContext.broadcast(index)
     evidence = "array<struct<similarity:double,toxic:int>>"
@@ -256,10 +204,12 @@ def with_toxicity(docs: DataFrame, index: ExampleIndex) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = model.value
         reader = WordReader(known)
+        # Many texts hold nothing telling, or just the same.
+        nearest = lru_cache(4096)(lambda ids: known.nearest(*known.vector(set(ids[:-1]))))
         kind = pa.list_(pa.struct([("similarity", pa.float64()), ("toxic", pa.int32())]))
         for batch in batches:
-            near = [known.nearest(*reader.vector(t)) for t in batch.column(1).to_pylist()]
-            seen = [[{"similarity": s, "toxic": int(known.labels[i])} for s, i in x[:3]] for x in near]
+            near = [nearest(tuple(reader.vector(t)[0].tolist())) for t in batch.column(1).to_pylist()]
+            seen = [[{"similarity": s, "toxic": int(known.labels[i])} for s, i in x] for x in near]
             scores = pa.array([known.score(x) for x in near], pa.float64())
             yield pa.RecordBatch.from_arrays([batch.column(0), scores, pa.array(seen, kind)], ["row", "toxicity", "evidence"])
 
@@ -267,7 +217,10 @@ def with_toxicity(docs: DataFrame, index: ExampleIndex) -> DataFrame:
 
 
 def drop_toxic_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """The documents that score below the toxic threshold, columns unchanged."""
+    """The documents that score below the toxic threshold, columns unchanged.
+
+    Null and empty texts stay, and rows that repeat a text stay or go together.
+    """
     return with_toxicity(docs, learn(docs, labels)).where(F.col("toxicity") < TOXIC_FROM).select("row.*")
 
 

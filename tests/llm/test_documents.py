@@ -51,8 +51,7 @@ def test_toxic_documents_are_found_and_others_kept(docs, labels):
     assert ids >= {i for i in range(240) if i % 6} | {1000, 1001, 1002, 1003}
 
 
-def test_rare_insults_enter_the_vocabulary(spark, monkeypatch):
-    monkeypatch.setattr(toxicity, "EXAMPLES_PER_LABEL", 100)
+def test_rare_insults_enter_the_vocabulary(spark):
     rng = random.Random(8)
     rows = []
     for i in range(1200):  # every second text holds an invented insult, every 50th one of another language
@@ -68,12 +67,12 @@ def test_nearest_examples_match_brute_force():
     index = toxicity.ExampleIndex(examples, 0.2)
     reader = toxicity.WordReader(index)
     vectors = [reader.vector(t) for t, _ in examples]
-    dense = np.zeros((len(examples), len(index.terms)))
+    dense = np.zeros((len(examples), len(index.idf)))
     for i, (ids, w) in enumerate(vectors):
         dense[i, ids] = w
     for i in range(0, 60, 6):
         score = (dense @ dense[i]).round(12)
-        best = [k for k in np.lexsort((np.arange(len(score)), -score)) if score[k] > 0][:15]
+        best = [k for k in np.lexsort((np.arange(len(score)), -score)) if score[k] > 0][: toxicity.NEIGHBOURS]
         assert [at for _, at in index.nearest(*vectors[i])] == best
 
 
@@ -250,8 +249,8 @@ def test_stored_and_packed_ids_are_those_of_the_texts(spark, docs, workdir):
 def test_words_with_marks_encode_like_the_library():
     text = tokenizer_json("word_bpe_49k.json")
     own, library = WordTokens(text), Tokenizer.from_str(text)
-    for word in ['"a1"###', "It's,", "ÀB.", "x<|endoftext|>.", "...", "A.B!", "don't?!", "#1#"]:
-        assert np.frombuffer(own.encode(word, 9), "<u4").tolist()[:-1] == library.encode(word, add_special_tokens=False).ids
+    for word in ['"a1"###', "It's,", "ÀB.", "x<|endoftext|>.", "...", "A.B!", "don't?!", "#1#", "\u0130.", "TAR\u0130H\u0130.", "e\u0301!"]:
+        assert np.frombuffer(own.encode([word], 9)[0], "<u4").tolist()[:-1] == library.encode(word, add_special_tokens=False).ids
 
 
 def test_hilbert_neighbours_touch():
