@@ -13,7 +13,7 @@ from fieldbook.llm.packing import pack_documents
 from fieldbook.llm.personal_data import learn as learn_personal_data
 from fieldbook.llm.personal_data import redact
 from fieldbook.llm.quality_rules import keep_good_documents
-from fieldbook.llm.shingle_join import keep_one_of_each
+from fieldbook.llm.shingle_join import keep_one_of_each, run_keys
 from fieldbook.llm.toxicity import drop_toxic_documents
 from fieldbook.llm.word_tokens import tokenizer_json
 from fieldbook.sources.tables import read_table
@@ -32,7 +32,7 @@ def drop_poor(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
     """One document of each group whose shingles of five words overlap by 80 % or more."""
-    return keep_one_of_each(docs, words=5, percent=80)
+    return keep_one_of_each(docs, words=5, percent=80, keys_of=run_keys)
 
 
 def redact_personal_data(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
