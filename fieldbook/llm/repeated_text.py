@@ -218,23 +218,31 @@ def _refined(texts: DataFrame, first: DataFrame, length: int, level: int) -> Dat
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            data, starts = text_bytes(batch.column(2))
-            for i, places in enumerate(batch.column(3)):
+            data, starts = text_bytes(batch.column(3))
+            for i, places in enumerate(batch.column(4)):
                 start, size, _ = _unpacked(np.sort(np.asarray(places.values)))
                 # Only the part of the text with such pieces is read.
                 low = int(start[0])
                 pieces = Pieces(data[starts[i] + low : starts[i] + int((start + size).max()) + length - 1], length)
                 at, n, bucket, content = (pieces.parts if level == 1 else pieces.single)(start - low, size)
-                own, part = (np.full(len(at), batch.column(c)[i].as_py()) for c in (0, 1))
+                own, part = (np.full(len(at), batch.column(c)[i].as_py()) for c in (1, 2))
                 yield _batch(bucket, content, own, _place(part, at + low, n, level))
 
-    return texts.select("id", "part", "text").join(_by_text(open_places), ["id", "part"]).mapInArrow(run, FOUND)
+    # All columns of ``texts`` are kept, so that every use of them shares one shuffle.
+    joined = texts.join(_by_text(open_places), ["id", "part"])
+    return joined.select(*texts.columns, "places").mapInArrow(run, FOUND)
+
+
+def _first_of_each(found: DataFrame) -> DataFrame:
+    """(bucket, content, first): the earliest of equal pieces."""
+    return found.where("bucket IS NOT NULL").groupBy("bucket", "content").agg(F.min(F.struct("id", "place")).alias("first"))
 
 
 def _earliest(found: DataFrame) -> DataFrame:
     """(id, place) of the earliest of equal pieces, marked where their bucket also holds different pieces."""
-    first = found.groupBy("bucket", "content").agg(F.min(F.struct("id", "place")).alias("first"))
-    # Counting ``first`` rather than rows keeps both uses alike, so that Spark computes them once.
+    # Both uses of ``first`` need the same rows and columns, so that Spark computes it once:
+    # hence the filter, which the join would add to one of them, and the count of ``first`` instead of rows.
+    first = _first_of_each(found)
     mixed = first.groupBy("bucket").agg(F.count("first").alias("n")).where("n > 1")
     marked = first.join(mixed, "bucket", "left").select("first.id", "first.place", F.col("n").isNotNull().cast("long").alias("mixed"))
     return marked.select("id", F.col("place").bitwiseOR(F.col("mixed")).alias("place"))
@@ -307,14 +315,14 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     runs = stable(_earliest(_runs(texts, length, often)))
     # The last two levels and the cut below are one plan, in which texts are shuffled once.
     parts = _earliest(_refined(texts, runs, length, 1))
-    single = _earliest(_refined(texts, parts, length, 2))
+    single = _first_of_each(_refined(texts, parts, length, 2)).select("first.*")
     earliest = _by_text(runs.union(parts).union(single))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         spans = pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))
         for batch in batches:
-            data, starts = text_bytes(batch.column(1))
-            lists = batch.column(2)
+            data, starts = text_bytes(batch.column(3))
+            lists = batch.column(4)
             places = np.asarray(lists.flatten())
             start, size, marks = _unpacked(places)
             start = start + np.repeat(starts[:-1], np.asarray(pc.fill_null(pc.list_value_length(lists), 0)))
@@ -331,7 +339,7 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
             columns = [batch.column(0), pa.array(np.diff(starts)), pa.array(kept, pa.binary()), pa.array(removed, spans)]
             yield pa.RecordBatch.from_arrays(columns, ["doc_id", "n_bytes", "kept", "removed"])
 
-    marked = texts.join(earliest, ["id", "part"], "left").select("doc_id", "text", "places")
+    marked = texts.join(earliest, ["id", "part"], "left").select(*texts.columns, "places")
     return marked.mapInArrow(cut, "doc_id long, n_bytes long, kept binary, removed array<struct<start:long,end:long>>")
 
 
