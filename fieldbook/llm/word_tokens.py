@@ -11,7 +11,9 @@ import numpy as np
 from tokenizers import Tokenizer
 
 #: Words whose ids a task remembers before it starts afresh.
-REMEMBERED_WORDS = 1_000_000
+REMEMBERED_WORDS = 500_000
+#: New words encoded in one call: the library's results take far more memory than their ids.
+CALL = 4096
 #: Marks that never join the letters in front of them into one token.
 _MARKS = ".,;:!?*#$%&|)"
 
@@ -56,8 +58,10 @@ class WordTokens(dict):
     def _learn(self, words: set[str]) -> None:
         parts = {word: self._parts(word) for word in words}
         new = list({part for found in parts.values() for part in found} - self.keys())
-        for part, found in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False), strict=True):
-            self[part] = np.array(found.ids, dtype="<u4").tobytes()
+        for at in range(0, len(new), CALL):
+            some = new[at : at + CALL]
+            for part, found in zip(some, self.tokenizer.encode_batch_fast(some, add_special_tokens=False), strict=True):
+                self[part] = np.array(found.ids, dtype="<u4").tobytes()
         for word, found in parts.items():
             self[word] = b"".join(map(self.__getitem__, found))
 
