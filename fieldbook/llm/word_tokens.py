@@ -5,7 +5,7 @@ from __future__ import annotations
 import os
 from collections.abc import Iterable
 from functools import lru_cache
-from itertools import chain
+from itertools import chain, islice
 
 import numpy as np
 from tokenizers import Tokenizer
@@ -14,6 +14,8 @@ from tokenizers import Tokenizer
 REMEMBERED_WORDS = 500_000
 #: New words encoded in one call: the library's results take far more memory than their ids.
 CALL = 4096
+#: Texts split into words at a time: as separate words they take many times their own memory.
+TEXTS = 512
 #: Marks that never join the letters in front of them into one token.
 _MARKS = ".,;:!?*#$%&|)"
 
@@ -67,12 +69,14 @@ class WordTokens(dict):
 
     def encode(self, texts: Iterable[str | None], end: int) -> list[bytes]:
         """Little-endian 32-bit ids of each text, then the id ``end``; null counts as empty."""
-        if len(self) > REMEMBERED_WORDS:
-            self.clear()
-        words = [(text or "").replace("\n", " ").split(" ") for text in texts]
-        self._learn(set(chain.from_iterable(words)) - self.keys())
-        last = end.to_bytes(4, "little")
-        return [b"".join(map(self.__getitem__, own)) + last for own in words]
+        last, found, left = end.to_bytes(4, "little"), [], iter(texts)
+        while some := list(islice(left, TEXTS)):
+            if len(self) > REMEMBERED_WORDS:
+                self.clear()
+            words = [(text or "").replace("\n", " ").split(" ") for text in some]
+            self._learn(set(chain.from_iterable(words)) - self.keys())
+            found += [b"".join(map(self.__getitem__, own)) + last for own in words]
+        return found
 
 
 @lru_cache(maxsize=1)
