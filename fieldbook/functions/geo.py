@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+EARTH_KM = 6371.0  # mean radius
+
 
 def is_finite(c: Column) -> Column:
     """Not NULL, not NaN and not infinite."""

@@ -33,22 +33,24 @@ def boxes_by_cell(provinces: DataFrame) -> DataFrame:
     )
 
 
-def locate(rows: DataFrame, provinces: DataFrame, latitude: str, longitude: str) -> DataFrame:
-    """Append ``found``: the (province_code, name) of the one province box holding the point.
+def with_boxes(rows: DataFrame, provinces: DataFrame, latitude: str, longitude: str) -> DataFrame:
+    """Append ``boxes``: those that hold the point, bounds inside.
 
-    Bounds count as inside.  ``found`` is null if no box or several hold the
-    point, or if a coordinate is null or not a finite number.
+    The list is null or empty if there are none, or if a coordinate is null or
+    not a finite number.
     """
     lat, lon = F.col(latitude), F.col(longitude)
     known = is_finite(lat) & is_finite(lon)
     celled = rows.withColumns({"cell_lat": F.when(known, grid_cell(lat)), "cell_lon": F.when(known, grid_cell(lon))})
     holding = F.filter("boxes", lambda b: lat.between(b["min_lat"], b["max_lat"]) & lon.between(b["min_lon"], b["max_lon"]))
-    return (
-        join_dimension(celled, boxes_by_cell(provinces), ["cell_lat", "cell_lon"])
-        .withColumn("boxes", holding)
-        .withColumn("found", F.when(F.size("boxes") == 1, F.struct(F.col("boxes")[0]["province_code"].alias("province_code"), F.col("boxes")[0]["name"].alias("name"))))
-        .drop("boxes", "cell_lat", "cell_lon")
-    )
+    return join_dimension(celled, boxes_by_cell(provinces), ["cell_lat", "cell_lon"]).withColumn("boxes", holding).drop("cell_lat", "cell_lon")
+
+
+def locate(rows: DataFrame, provinces: DataFrame, latitude: str, longitude: str) -> DataFrame:
+    """Append ``found``: the (province_code, name) of the one province box holding the point, null if none or several do."""
+    box = F.col("boxes")[0]
+    single = F.when(F.size("boxes") == 1, F.struct(box["province_code"].alias("province_code"), box["name"].alias("name")))
+    return with_boxes(rows, provinces, latitude, longitude).withColumn("found", single).drop("boxes")
 
 
 def recover_missing_regions(occ: DataFrame, provinces: DataFrame) -> DataFrame:

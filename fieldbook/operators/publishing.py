@@ -55,23 +55,37 @@ def accepted_names(taxa: DataFrame) -> DataFrame:
     return resolve_synonyms(taxa).where("accepted_key IS NOT NULL").select("taxonKey", "accepted_key").join(names, "accepted_key")
 
 
-def publish_current(occ: DataFrame, taxa: DataFrame, provinces: DataFrame, table: str) -> None:
-    """Publish valid current records in ``table`` and quarantine the others with a reason.
+def current_records(occ: DataFrame, taxa: DataFrame, provinces: DataFrame) -> DataFrame:
+    """Each record's current row with its date, province and accepted taxon.
 
-    All rows are written in one pass, and both sides become visible together.
+    ``side`` is published for valid rows and quarantine, with a ``reason``, for
+    the others.
     """
     roles = Roles.resolve(occ)
     columns = [KEY, "datasetKey", ORDER, "taxonKey", roles.region, roles.entity, roles.date, roles.country, roles.latitude, roles.longitude]
     current = stable(validate(newest_rows(occ, columns), roles=roles))
     out = F.col("conflict") | ~F.col("is_valid")
     placed = join_dimension(with_province(current, provinces, roles.region), accepted_names(taxa), "taxonKey")
-    rows = placed.select(
+    return placed.select(
         KEY, "datasetKey", ORDER, "event_date", "province_code", "accepted_key", "canonicalName", roles.latitude, roles.longitude,
         F.when(F.col("conflict"), F.lit(CONFLICT)).otherwise(F.col("invalid_reason")).alias("reason"),
         F.when(out, F.lit("quarantine")).otherwise(F.lit("published")).alias("side"),
+        "event_date_raw",
     )
+
+
+def clean_records(occ: DataFrame, taxa: DataFrame, provinces: DataFrame) -> DataFrame:
+    """The published side of :func:`current_records`, with the date text in ``event_date_raw``."""
+    return current_records(occ, taxa, provinces).where("side = 'published'").drop("side", "reason")
+
+
+def publish_current(occ: DataFrame, taxa: DataFrame, provinces: DataFrame, table: str) -> None:
+    """Publish valid current records in ``table`` and quarantine the others with a reason.
+
+    All rows are written in one pass, and both sides become visible together.
+    """
     target = new_folder(table)
-    rows.write.partitionBy("side").parquet(target)
+    current_records(occ, taxa, provinces).drop("event_date_raw").write.partitionBy("side").parquet(target)
     publish(occ.sparkSession, table, {side: target for side in ("published", "quarantine")})
 
 
@@ -95,21 +109,29 @@ def observations(occ: DataFrame, taxa: DataFrame, provinces: DataFrame) -> DataF
     return placed.where("province_code IS NOT NULL").groupBy("province_code", "event_day", "accepted_key").agg(F.min(KEY).alias("known_as"))
 
 
+def partner_rows(partner: DataFrame) -> DataFrame:
+    """One validated row per ``record_id``, of which repeats are copies."""
+    roles = Roles.resolve(partner)
+    columns = [c for c in (roles.region, roles.entity, roles.date, roles.country, roles.latitude, roles.longitude) if c]
+    single = partner.groupBy("record_id").agg(F.min(F.struct(*columns)).alias("row")).select("record_id", "row.*")
+    return stable(validate(single).withColumn("event_day", exact_day()))
+
+
+def written_taxa(rows: DataFrame, taxa: DataFrame, entity: str) -> DataFrame:
+    """(entity as written, accepted_key) for each name in ``rows`` that the backbone knows."""
+    names = taxon_name_match(rows.select(F.col(entity).alias("scientificName")), taxa)
+    known = names.select(F.col("raw_name").alias(entity), F.col("taxon_key").alias("taxonKey"))
+    return join_dimension(known, accepted_names(taxa), "taxonKey", "inner").select(entity, "accepted_key")
+
+
 def match_partner(partner: DataFrame, occ: DataFrame, taxa: DataFrame, provinces: DataFrame) -> DataFrame:
     """One row per partner record: its province, taxon and day, and the observation it repeats.
 
-    ``outcome`` is invalid, known or new.  A repeated ``record_id`` is a copy.
+    ``outcome`` is invalid, known or new.
     """
     roles = Roles.resolve(partner)
-    columns = [c for c in (roles.region, roles.entity, roles.date, roles.country, roles.latitude, roles.longitude) if c]
-    single = partner.groupBy("record_id").agg(F.min(F.struct(*columns)).alias("row")).select("record_id", "row.*")
-    rows = stable(validate(single).withColumn("event_day", exact_day()))
-    names = taxon_name_match(rows.select(F.col(roles.entity).alias("scientificName")), taxa).select(
-        F.col("raw_name").alias(roles.entity), F.col("taxon_key").alias("taxonKey")
-    )
-    placed = join_dimension(
-        join_dimension(with_province(rows, provinces, roles.region), names, roles.entity, derived=True), accepted_names(taxa), "taxonKey"
-    )
+    rows = partner_rows(partner)
+    placed = join_dimension(with_province(rows, provinces, roles.region), written_taxa(rows, taxa, roles.entity), roles.entity, derived=True)
     matched = placed.join(observations(occ, taxa, provinces), ["province_code", "event_day", "accepted_key"], "left")
     known = F.when(F.col("is_valid"), F.col("known_as"))
     outcome = F.when(~F.col("is_valid"), F.lit("invalid")).when(F.col("known_as").isNotNull(), F.lit("known")).otherwise(F.lit("new"))

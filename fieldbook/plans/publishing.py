@@ -109,17 +109,20 @@ months AS (
   FROM seen GROUP BY ALL)
 SELECT *, CAST(sum(new_records) OVER (PARTITION BY datasetKey ORDER BY y, m) AS BIGINT) AS total_records FROM months"""
 
-PUBLISH_CLEAN_OCCURRENCES_SQL = "WITH RECURSIVE " + VALIDATED_SQL + ", " + RESOLVED_SQL + ", " + PROVINCE_ALIASES_SQL + f""",
-versions AS (SELECT DISTINCT {', '.join(OCCURRENCE_COLUMNS)}, event_date, is_valid FROM validated),
+CLEAN_SQL = "WITH RECURSIVE " + VALIDATED_SQL + ", " + RESOLVED_SQL + ", " + PROVINCE_ALIASES_SQL + f""",
+versions AS (SELECT DISTINCT {', '.join(OCCURRENCE_COLUMNS)}, event_date, event_date_raw, is_valid FROM validated),
 newest AS (SELECT * FROM versions QUALIFY lastInterpreted = max(lastInterpreted) OVER (PARTITION BY recordKey)),
-single AS (SELECT * FROM newest QUALIFY count(*) OVER (PARTITION BY recordKey) = 1)
-SELECT s.recordKey, s.datasetKey, s.lastInterpreted, s.event_date, a.p.code AS province_code, r.accepted_key, t.canonicalName,
-  s.decimalLatitude, s.decimalLongitude
-FROM single s
-LEFT JOIN aliases a ON a.k = {folded_sql('s.stateProvince')}
-LEFT JOIN resolved r ON r.taxonKey = s.taxonKey
-LEFT JOIN taxa t ON t.taxonKey = r.accepted_key
-WHERE s.is_valid"""
+single AS (SELECT * FROM newest QUALIFY count(*) OVER (PARTITION BY recordKey) = 1),
+clean AS (
+  SELECT s.recordKey, s.datasetKey, s.lastInterpreted, s.event_date, a.p.code AS province_code, r.accepted_key, t.canonicalName,
+    s.decimalLatitude, s.decimalLongitude, s.event_date_raw, t.taxonRank
+  FROM single s
+  LEFT JOIN aliases a ON a.k = {folded_sql('s.stateProvince')}
+  LEFT JOIN resolved r ON r.taxonKey = s.taxonKey
+  LEFT JOIN taxa t ON t.taxonKey = r.accepted_key
+  WHERE s.is_valid)"""
+
+PUBLISH_CLEAN_OCCURRENCES_SQL = CLEAN_SQL + " SELECT * EXCLUDE (event_date_raw, taxonRank) FROM clean"
 
 MERGE_PARTNER_EXPORT_SQL = "WITH RECURSIVE " + VALIDATED_SQL + ", " + RESOLVED_SQL + ", " + PROVINCE_ALIASES_SQL + f""",
 known AS (
