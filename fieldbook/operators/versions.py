@@ -129,7 +129,7 @@ def repeated_record_ids(df: DataFrame) -> DataFrame:
     )
 
 
-def _bucket(buckets: int) -> Column:
+def bucket(buckets: int) -> Column:
     """Bucket of a recordKey.
 
     The hash is the one Spark shuffles by, so with as many shuffle partitions
@@ -152,7 +152,7 @@ def upsert_current(spark, table: str, incoming: DataFrame, buckets: int | None =
     cols = incoming.columns
     parts = current_parts(spark, table)
     buckets = int(parts.get("buckets") or buckets or spark.conf.get("spark.sql.shuffle.partitions"))
-    touched = {r[0] for r in incoming.select(_bucket(buckets)).distinct().collect()}
+    touched = {r[0] for r in incoming.select(bucket(buckets)).distinct().collect()}
     rows = incoming.withColumns({"_fp": fingerprint(incoming), "_stored": F.lit(0)})
     seen = rows.select(KEY, "_fp")
     stored = [parts[f"rows/{b}"] for b in touched if f"rows/{b}" in parts]
@@ -164,7 +164,7 @@ def upsert_current(spark, table: str, incoming: DataFrame, buckets: int | None =
     ).select(KEY, "_row.*").select(*cols, "_fp")
     target = new_folder(table)
     for kind, df in (("rows", current), ("seen", seen.distinct())):
-        df.withColumn("_bucket", _bucket(buckets)).write.partitionBy("_bucket").parquet(f"{target}/{kind}")
+        df.withColumn("_bucket", bucket(buckets)).write.partitionBy("_bucket").parquet(f"{target}/{kind}")
         parts |= {f"{kind}/{b}": f"{target}/{kind}/_bucket={b}" for b in touched}
     columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in incoming.schema)
     publish(spark, table, parts | {"buckets": str(buckets), "columns": columns})

@@ -17,13 +17,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from fieldbook.functions.ratios import percentage
 from fieldbook.operators import layout as L
 from fieldbook.operators import quality as Q
 from fieldbook.operators import reports as R
 from fieldbook.operators import timeseries as TS
 from fieldbook.operators.exports import optional_columns
 from fieldbook.operators.joins import join_dimension
+from fieldbook.operators.report_counts import report_counts, reports_from_counts, with_counted
 from fieldbook.operators.roles import COUNTRY_COLUMN, LATITUDE_COLUMN, LONGITUDE_COLUMN, Roles
 from fieldbook.plans import exports as X
 from fieldbook.plans.quality import VALIDATED_SQL, occurrences, valid_records, validated
@@ -31,15 +31,6 @@ from fieldbook.sources.sinks import check_output_format, read_report, write_repo
 from fieldbook.sources.tables import read_table
 from fieldbook.sources.workspace import fresh_dir, stable
 
-REPORT_NAMES = (
-    "01_total_por_region",
-    "02_top10_entidades",
-    "03_pct_invalidas_por_region",
-    "04_conteo_mensual",
-    "05_spikes_mensuales",
-)
-
-
 def build_reports(
     df: DataFrame, rules: Q.QualityRules = Q.DEFAULT_RULES, k: float = TS.DEFAULT_K, top_n: int = 10
 ) -> dict[str, DataFrame]:
@@ -50,53 +41,7 @@ def build_reports(
 
 def reports_of(validated_rows: DataFrame, roles: Roles, k: float = TS.DEFAULT_K, top_n: int = 10) -> dict[str, DataFrame]:
     """The five reports of rows that are already validated."""
-    annotated = TS.with_year_month(validated_rows).select(
-        R.region_bucket(F.col(roles.region)).alias("region"),
-        F.col(roles.entity).alias("entity"),
-        "y",
-        "m",
-        "is_valid",
-    )
-    counts = annotated.groupingSets(
-        [["region", "is_valid"], ["entity", "is_valid"], ["y", "m", "is_valid"]],
-        "region",
-        "entity",
-        "y",
-        "m",
-        "is_valid",
-    ).agg(F.count(F.lit(1)).alias("n"), F.grouping_id().alias("gid"))
-    counts = stable(counts)
-    # grouping_id bits follow (region, entity, y, m, is_valid): 1 marks an absent column.
-    by_region = counts.where(F.col("gid") == 0b01110)
-    by_entity = counts.where(F.col("gid") == 0b10110)
-    by_month = counts.where(F.col("gid") == 0b11000)
-
-    region_totals = (
-        by_region.where(F.col("is_valid"))
-        .select("region", F.col("n").alias("total_registros"))
-        .orderBy(F.desc("total_registros"), F.asc("region"))
-    )
-    top = (
-        by_entity.where(F.col("is_valid"))
-        .select(F.col("entity").alias("entidad"), F.col("n").alias("total"))
-        .orderBy(F.desc("total"), F.asc_nulls_last("entidad"))
-        .limit(top_n)
-    )
-    rate = (
-        by_region.groupBy("region")
-        .agg(
-            F.sum("n").cast("bigint").alias("total"),
-            F.sum(F.when(~F.col("is_valid"), F.col("n")).otherwise(0)).cast("bigint").alias("invalidas"),
-        )
-        .withColumn("pct_invalidas", percentage(F.col("invalidas"), F.col("total")))
-        .orderBy(F.desc("pct_invalidas"), F.asc("region"))
-    )
-    series = by_month.where(F.col("is_valid") & F.col("y").isNotNull() & F.col("m").isNotNull()).select(
-        "y", "m", F.col("n").alias("total")
-    )
-    monthly = series.orderBy("y", "m")
-    spikes = TS.spikes(series, k).select("y", "m", "total").orderBy(F.desc("total"), F.asc("y"), F.asc("m"))
-    return dict(zip(REPORT_NAMES, [region_totals, top, rate, monthly, spikes]))
+    return reports_from_counts(stable(report_counts(with_counted(validated_rows, roles))), k, top_n)
 
 
 def run_report_job(

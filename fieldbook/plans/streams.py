@@ -12,6 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fieldbook.functions.ratios import percentage
+from fieldbook.operators.live_reports import read_reports
+from fieldbook.plans.quality import VALIDATED_SQL
 from fieldbook.sources.tables import read_table
 from fieldbook.streaming import jobs as S
 from fieldbook.streaming.source import file_stream, table_glob
@@ -61,3 +63,32 @@ def streaming_current_versions(spark: SparkSession, tables: str, out: str | None
     rows = occurrence_stream(spark, tables)
     S.current_versions_stream(rows, out)
     return S.read_current_versions(spark, out, rows.columns)
+
+
+def live_report_job(spark: SparkSession, tables: str, out: str | None = None) -> DataFrame:
+    """The five reports over current records, kept up to date while the table streams in."""
+    out = S.default_out(spark, "live-reports", out)
+    S.live_reports_stream(occurrence_stream(spark, tables), out)
+    return read_reports(spark, os.path.join(out, "table"))
+
+
+# Expected result as SQL (DuckDB dialect): the reports over each recordKey's only newest row.
+LIVE_REPORT_JOB_SQL = """
+WITH versions AS (SELECT DISTINCT * FROM occurrence),
+newest AS (SELECT * FROM versions QUALIFY lastInterpreted = max(lastInterpreted) OVER (PARTITION BY recordKey)),
+single AS (SELECT * FROM newest QUALIFY count(*) OVER (PARTITION BY recordKey) = 1),
+""" + VALIDATED_SQL.replace("FROM occurrence", "FROM single") + """,
+months AS (SELECT y, m, count(*) AS total FROM valid_ym WHERE y IS NOT NULL AND m IS NOT NULL GROUP BY y, m),
+regions AS (
+  SELECT coalesce(stateProvince, 'SIN_REGION') AS region, count(*) AS total,
+    CAST(count(*) FILTER (WHERE NOT is_valid) AS BIGINT) AS invalidas
+  FROM validated GROUP BY 1),
+top AS (SELECT scientificName, count(*) AS total FROM valid GROUP BY 1 ORDER BY total DESC, scientificName LIMIT 10)
+SELECT '01_total_por_region' AS dataset, region AS label, CAST(NULL AS INTEGER) AS y, CAST(NULL AS INTEGER) AS m,
+  total - invalidas AS total, CAST(NULL AS BIGINT) AS invalidas, CAST(NULL AS DOUBLE) AS pct_invalidas
+FROM regions WHERE total > invalidas
+UNION ALL SELECT '02_top10_entidades', scientificName, NULL, NULL, total, NULL, NULL FROM top
+UNION ALL SELECT '03_pct_invalidas_por_region', region, NULL, NULL, total, invalidas, round(invalidas / total * 100, 4) FROM regions
+UNION ALL SELECT '04_conteo_mensual', NULL, y, m, total, NULL, NULL FROM months
+UNION ALL SELECT '05_spikes_mensuales', NULL, y, m, total, NULL, NULL FROM months
+WHERE total >= (SELECT avg(total) + 2 * stddev_samp(total) FROM months)"""

@@ -25,6 +25,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from fieldbook.operators import live_reports as LR
 from fieldbook.operators import quality as Q
 from fieldbook.operators import reports as R
 from fieldbook.operators import timeseries as TS
@@ -155,5 +156,15 @@ def read_current_versions(spark: SparkSession, out: str, columns: list[str]) ->
     return V.read_current(spark, os.path.join(out, "table")).select(*columns, "versions")
 
 
+def live_reports_stream(rows: DataFrame, out: str, k: float = TS.DEFAULT_K, available_now: bool = True):
+    """Keep the five reports over current records in ``out/table``, up to date after every batch."""
+    table = os.path.join(out, "table")
+
+    def sink(batch: DataFrame, batch_id: int) -> None:
+        LR.merge_into_reports(batch.sparkSession, table, batch, k)
+
+    return _run(rows.writeStream.foreachBatch(sink), os.path.join(out, "_checkpoint"), available_now)
+
+
 def default_out(spark: SparkSession, label: str, out: str | None) -> str:
     return out or fresh_dir(spark, label)

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from fieldbook.operators import layout as L
 from fieldbook.operators import quality as Q
 from fieldbook.operators import reports as R
+from fieldbook.operators.report_counts import REPORT_NAMES
 from fieldbook.plans import pipeline as PP
 from fieldbook.plans import quality as PQ
 from fieldbook.plans import reports as PR
@@ -78,7 +79,7 @@ def test_report_job_writes_five_datasets_and_rejects_unknown_format(spark, sf000
         PP.run_report_job(PQ.occurrences(spark, sf0001), out, fmt="json")
     assert not os.path.exists(out)
     paths = PP.run_report_job(PQ.occurrences(spark, sf0001), out, fmt="parquet")
-    assert sorted(os.listdir(out)) == sorted(PP.REPORT_NAMES)
+    assert sorted(os.listdir(out)) == sorted(REPORT_NAMES)
     got = sorted(map(tuple, spark.read.parquet(paths["01_total_por_region"]).collect()))
     assert got == sorted(map(tuple, PR.region_totals(spark, sf0001).collect()))
     again = PP.run_report_job(PQ.occurrences(spark, sf0001), out, fmt="parquet")
@@ -147,7 +148,7 @@ def test_report_job_from_a_tsv_export_matches_the_parquet_run(spark, sf0001, wor
     assert dict(from_tsv.dtypes)["eventDate"] == "string"
     out_tsv = PP.run_report_job(from_tsv, os.path.join(workdir, "a"), fmt="parquet")
     out_pq = PP.run_report_job(occ, os.path.join(workdir, "b"), fmt="parquet")
-    for name in PP.REPORT_NAMES:
+    for name in REPORT_NAMES:
         a = sorted(map(tuple, spark.read.parquet(out_tsv[name]).collect()))
         b = sorted(map(tuple, spark.read.parquet(out_pq[name]).collect()))
         assert a == b, name

@@ -7,6 +7,7 @@ from fieldbook.plans import publishing as PU
 from fieldbook.plans import quality as PQ
 from fieldbook.plans import records as PRC
 from fieldbook.plans import reports as PR
+from fieldbook.plans import streams as PS
 from fieldbook.plans import taxonomy as PT
 from tests.oracle import assert_matches
 
@@ -106,6 +107,7 @@ FULL = [
     (PU.species_trends, PU.SPECIES_TRENDS_SQL),
     (PU.dataset_growth, PU.DATASET_GROWTH_SQL),
     (PP.export_report_job, PP.EXPORT_REPORT_JOB_SQL),
+    (PS.live_report_job, PS.LIVE_REPORT_JOB_SQL),
 ]
 
 

@@ -7,12 +7,15 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from fieldbook.operators import live_reports as LR
 from fieldbook.plans import quality as PQ
 from fieldbook.plans import records as PRC
 from fieldbook.plans import reports as PR
+from fieldbook.plans import streams as PS
 from fieldbook.sources.tables import read_table
 from fieldbook.streaming import jobs as S
 from fieldbook.streaming.source import file_stream
+from tests.oracle import assert_matches
 
 PARTS = 5
 
@@ -97,3 +100,33 @@ def test_current_versions_survive_restarts(spark, sf0001, arrivals):
     assert got.count() == expected.count()
     keyed = ["recordKey", "lastInterpreted", "versions"]
     _same(got.select(*keyed), expected.select(*keyed))
+
+
+def test_live_reports_survive_restarts_and_any_order(spark, sf0001, arrivals):
+    schema, files = arrivals
+    backwards = (schema, files[::-1])
+    for order in (arrivals, backwards):
+        out = _run_with_restarts(spark, order, lambda rows, o: S.live_reports_stream(rows, o))
+        assert_matches(LR.read_reports(spark, f"{out}/table"), sf0001, PS.LIVE_REPORT_JOB_SQL)
+
+
+def test_live_reports_replace_corrected_and_tied_records(spark, sf0001, workdir):
+    row = read_table(spark, sf0001, "occurrence").limit(1).drop("recordKey", "lastInterpreted", "stateProvince", "scientificName", "countryCode")
+    row = row.withColumns({"decimalLatitude": F.lit(0.5), "decimalLongitude": F.lit(-78.5), "countryCode": F.lit("EC")})
+
+    def merge(*versions):
+        """Merge made-up versions: (recordKey, day, region, entity)."""
+        rows = spark.createDataFrame(versions, "recordKey long, day string, stateProvince string, scientificName string")
+        LR.merge_into_reports(spark, workdir, rows.withColumn("lastInterpreted", F.to_timestamp("day")).drop("day").crossJoin(row))
+        totals = LR.read_reports(spark, workdir).where("dataset = '03_pct_invalidas_por_region'")
+        return {r.label: (r.total, r.invalidas) for r in totals.collect()}
+
+    assert LR.read_reports(spark, workdir).count() == 0
+    first = [(1, "2024-01-01", "Napo", "a"), (2, "2024-01-01", "Napo", None), (2, "2024-01-01", "Napo", None)]
+    assert merge(*first) == {"Napo": (2, 1)}
+    assert merge(*first) == {"Napo": (2, 1)}  # a replayed batch
+    assert merge((1, "2024-01-02", "Loja", "a"), (1, "2023-01-01", "Azuay", "a")) == {"Napo": (1, 1), "Loja": (1, 0)}
+    assert merge((1, "2024-01-02", "Loja", "b")) == {"Napo": (1, 1)}  # two different newest rows
+    assert merge((1, "2024-01-02", "Loja", "a")) == {"Napo": (1, 1)}
+    assert merge((1, "2024-01-03", None, "a")) == {"Napo": (1, 1), "SIN_REGION": (1, 1)}
+    assert merge() == {"Napo": (1, 1), "SIN_REGION": (1, 1)}
