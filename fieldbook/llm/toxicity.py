@@ -16,7 +16,6 @@ are its evidence.
 from __future__ import annotations
 
 import math
-from collections import Counter
 from collections.abc import Iterator
 from functools import lru_cache
 from operator import itemgetter
@@ -48,10 +47,27 @@ def marked(word: str) -> str:
     return f"^{word.strip('.,;:!?*#$%&|<>()')}$"
 
 
-def fragments(word: str) -> set[str]:
-    """The marked word and all its parts that have one of the fragment sizes."""
+def fragments(word: str, size: int) -> list[str]:
+    """Parts of the marked word that have this size; for size 0 the whole of it, where no other size yields that."""
     whole = marked(word)
-    return {whole, *(whole[i : i + n] for n in FRAGMENT_SIZES for i in range(len(whole) - n + 1))}
+    if size:
+        return [whole[i : i + size] for i in range(len(whole) - size + 1)]
+    return [] if len(whole) in FRAGMENT_SIZES else [whole]
+
+
+def _texts_with(texts: list[str], size: int, numbers: dict[str, int], add: bool) -> np.ndarray:
+    """How many texts hold each numbered fragment of ``size``; ``add`` numbers unseen ones too."""
+    parts: dict[str, np.ndarray] = {}
+    found = [np.empty(0, np.int32)]
+    for text in texts:
+        words = set(text.lower().split())
+        for word in words - parts.keys():
+            own = fragments(word, size)
+            at = [numbers.setdefault(f, len(numbers)) for f in own] if add else [numbers[f] for f in own if f in numbers]
+            parts[word] = np.array(at, np.int32)
+        if words:
+            found.append(np.unique(np.concatenate([parts[word] for word in words])))
+    return np.bincount(np.concatenate(found), minlength=len(numbers))
 
 
 def term_weights(examples: list[tuple[str, int]]) -> dict[str, float]:
@@ -60,24 +76,19 @@ def term_weights(examples: list[tuple[str, int]]) -> dict[str, float]:
     It is the logarithm of how much rarer a fragment is among clean examples
     than among toxic ones, less the standard error of that estimate.
     """
-    held: tuple[Counter, Counter] = (Counter(), Counter())
-    parts: dict[str, set[str]] = {}
-    # Toxic examples first: only their fragments need counting in clean ones.
-    for label in (1, 0):
-        for text, own in examples:
-            if own == label:
-                words = set(text.lower().split())
-                for word in words - parts.keys():
-                    parts[word] = fragments(word) if label else fragments(word) & held[1].keys()
-                held[label].update(set().union(*map(parts.__getitem__, words)))
-        parts.clear()
-    toxic = sum(label for _, label in examples)
+    toxic, clean = ([text for text, own in examples if own == label] for label in (1, 0))
     out = {}
-    for term, a in sorted(held[1].items()):
-        a, b = a + 0.5, held[0][term] + 0.5
-        weight = math.log(a / (toxic + 1)) - math.log(b / (len(examples) - toxic + 1)) - math.sqrt(1 / a + 1 / b)
-        if a > 2 and weight > 0:
-            out[term] = weight
+    # One size at a time: the fragments of all sizes together take several times the memory.
+    for size in (0, *FRAGMENT_SIZES):
+        numbers: dict[str, int] = {}
+        held = _texts_with(toxic, size, numbers, add=True)
+        common = [(term, int(held[at])) for term, at in numbers.items() if held[at] > 1]
+        against = _texts_with(clean, size, {term: at for at, (term, _) in enumerate(common)}, add=False)
+        for (term, a), b in zip(common, against.tolist(), strict=True):
+            a, b = a + 0.5, b + 0.5
+            weight = math.log(a / (len(toxic) + 1)) - math.log(b / (len(clean) + 1)) - math.sqrt(1 / a + 1 / b)
+            if weight > 0:
+                out[term] = weight
     return out
 
 
