@@ -44,8 +44,6 @@ BASE_NEEDS = {"email": "@", "ip": r"[0-9]\.[0-9]", "card": r"[0-9](?:[\x20-]?[0-
 LOOSE_NEEDS = {"email": r"@|[\[(]at[\])]", "ip": r"[0-9]\.[0-9]", "card": "[0-9]{4}", "phone": r"[0-9]{3}[\x20.-][0-9]{4}"}
 
 FEATURES = ("kind", "chars", "digits", "valid", "plus", "brackets", "separators", "before", "after")
-#: Candidates that the trees learn from at most; more are left out by a hash of their surroundings.
-EXAMPLES = 20_000
 MIN_PRECISION = 0.98
 
 
@@ -203,20 +201,23 @@ def _examples(docs: DataFrame) -> DataFrame:
 def learn(docs: DataFrame) -> SpanModel | None:
     """Trees that tell personal data in loose formats from other numbers.
 
-    None where the corpus has no examples of both sorts; then only base
-    spans are found.
+    They learn from every example in the corpus.  Examples with equal features
+    are counted first and enter as one row with that weight, so training stays
+    small however large the corpus is.  None where the corpus has no examples
+    of both sorts; then only base spans are found.
     """
-    rows = _examples(docs).distinct()  # else one passage that many documents share could fill the sample
-    rows = rows.orderBy("h", *FEATURES).limit(EXAMPLES).checkpoint()
+    each = _examples(docs).distinct()  # else a passage that many documents share would outweigh all others
+    rows = each.groupBy(*FEATURES, "label", (F.col("h") % 4 == 0).alias("held_out")).agg(F.count("*").cast("double").alias("weight")).checkpoint()
     if rows.select("label").distinct().count() < 2:
         return None
-    train, test = rows.where("h % 4 != 0"), rows.where("h % 4 = 0")
+    train, test = rows.where("NOT held_out"), rows.where("held_out")
     if train.select("label").distinct().count() < 2:
         train = test = rows
-    ready = VectorAssembler(inputCols=list(FEATURES), outputCol="features").transform(train).select("features", "label")
-    model = SpanModel(_trees(GBTClassifier(maxIter=8, maxDepth=3, seed=5).fit(ready)), 1.0)
+    ready = VectorAssembler(inputCols=list(FEATURES), outputCol="features").transform(train).select("features", "label", "weight")
+    model = SpanModel(_trees(GBTClassifier(maxIter=8, maxDepth=3, seed=5, weightCol="weight").fit(ready)), 1.0)
     score = F.round(model.score({k: F.col(k) for k in FEATURES}), 2)
-    counts = test.groupBy(score.alias("score")).agg(F.count("*").alias("n"), F.sum("label").alias("hits")).orderBy(F.desc("score")).collect()
+    totals = F.sum("weight").alias("n"), F.sum(F.col("label") * F.col("weight")).alias("hits")
+    counts = test.groupBy(score.alias("score")).agg(*totals).orderBy(F.desc("score")).collect()
     n = hits = 0
     for row in counts:  # at most 101 rows
         n, hits = n + row["n"], hits + row["hits"]

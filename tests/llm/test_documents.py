@@ -187,14 +187,30 @@ def test_common_loose_formats_are_added(spark):
     assert all(a == b for a, b in zip(texts, clean, strict=True) if a.startswith("part"))
 
 
-def test_a_repeated_passage_does_not_fill_the_sample(spark, monkeypatch):
-    monkeypatch.setattr(personal_data, "EXAMPLES", 40)
+def test_a_repeated_passage_does_not_fill_the_sample(spark):
     # Invented card numbers: one fails the check-digit rule, the other, in very many texts, passes it.
     for common, rare in (("4111 1111 1111 1111", "4111 1111 1111 1112"), ("4111 1111 1111 1112", "4111 1111 1111 1111")):
         docs = spark.createDataFrame([(f"paid by {common} today",)] * 300 + [(f"or by {rare} then",)], "text string")
         assert personal_data.learn(docs) is not None
 
 
+def test_trees_learn_from_every_example(spark, monkeypatch):
+    seen = []
+
+    class Watched(personal_data.GBTClassifier):
+        def fit(self, rows):
+            seen.append(rows.agg(F.sum("weight")).first()[0])
+            return super().fit(rows)
+
+    monkeypatch.setattr(personal_data, "GBTClassifier", Watched)
+    # Invented card numbers, more than 20,000 of them for training, of which some fail the check-digit rule.
+    number = F.concat_ws(" ", F.lit("4111"), *(F.lpad((F.col("id") * k % 10_000).cast("string"), 4, "0") for k in (1, 7, 13)))
+    docs = spark.range(40_000).select(F.concat(F.lit("paid by "), number, F.lit(" for order "), F.col("id").cast("string")).alias("text"))
+    each = personal_data._examples(docs).distinct()
+    assert personal_data.learn(docs) is not None
+    assert seen == [each.where("h % 4 != 0").count()] and seen[0] > 20_000
+
+
 def test_printed_trees_score_like_the_formula(spark):
     trees = [(1.0, "  If (feature 3 <= 0.5)\n   Predict: -1.0\n  Else (feature 3 > 0.5)\n   Predict: 1.0")]
     model = personal_data.SpanModel(trees, 0.5)
