@@ -9,7 +9,8 @@ grid of ``tol``-sized cells: records sharing a cell are always linked, so a
 cell is one node; records in cells two or more apart never are.  Whether two
 neighbouring cells are linked is decided without pairs too: for side
 neighbours from the cells' extreme coordinates, for diagonal neighbours with
-one ordered running maximum over the two cells' points.  Components are
+one ordered running maximum over the two cells' points, and only for cells
+whose extremes leave a link possible.  Components are
 then found on the much smaller cell graph by iterative minimum-label
 propagation, each node labelled by the smallest recordKey it reaches.
 
@@ -37,9 +38,28 @@ def _cells(points: DataFrame) -> DataFrame:
         F.max("lat").alias("max_lat"),
         F.min("lon").alias("min_lon"),
         F.max("lon").alias("max_lon"),
+        F.count(F.lit(1)).alias("records"),
     )
 
 
+def _with_company(cells: DataFrame) -> DataFrame:
+    """Cells whose name and date have other cells too; no others can be linked."""
+    several = cells.groupBy(*GROUP).agg(F.count(F.lit(1)).alias("n")).where("n > 1")
+    return cells.join(several, list(GROUP), "left_semi")
+
+
+def _corner_cells(cells: DataFrame, tol: float) -> DataFrame:
+    """Keys of the cells that may be linked to a diagonal neighbour, judged by their extreme coordinates."""
+    found = []
+    for di in (1, -1):
+        a, b = cells.alias("a"), cells.withColumns({"ci": F.col("ci") - di, "cj": F.col("cj") - 1}).alias("b")
+        lat_gap = F.col("b.min_lat") - F.col("a.max_lat") if di > 0 else F.col("a.min_lat") - F.col("b.max_lat")
+        pairs = a.join(b, [*GROUP, "ci", "cj"]).where((lat_gap <= tol) & (F.col("b.min_lon") - F.col("a.max_lon") <= tol))
+        both = F.array(F.struct("ci", "cj"), F.struct((F.col("ci") + di).alias("ci"), (F.col("cj") + 1).alias("cj")))
+        found.append(pairs.select(*GROUP, F.inline(both)))
+    return found[0].unionByName(found[1]).distinct()
+
+
 def _side_edges(cells: DataFrame, tol: float) -> DataFrame:
     a, b = cells.alias("a"), cells.alias("b")
     same_group = [F.col(f"a.{g}").eqNullSafe(F.col(f"b.{g}")) for g in GROUP]
@@ -138,9 +158,8 @@ def connected_labels(edges: DataFrame) -> DataFrame:
     among neighbours until no label changes; the number of rounds is the
     largest component's diameter, small for near-duplicates.
     """
-    both = stable(
-        edges.unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst"))).distinct()
-    )
+    ways = F.array(F.struct("src", "dst"), F.struct(F.col("dst").alias("src"), F.col("src").alias("dst")))
+    both = stable(edges.select(F.inline(ways)).distinct())
     labels = stable(both.select(F.col("src").alias("node")).distinct().withColumn("label", F.col("node")))
     while True:
         offered = both.join(labels, both.src == labels.node).select(
@@ -170,17 +189,15 @@ def duplicate_clusters(points: DataFrame, tol: float = TOLERANCE) -> DataFrame:
     whole = points.withColumns({"lat": F.round(F.col("lat") * 1e7), "lon": F.round(F.col("lon") * 1e7)})
     pts = stable(whole.withColumns({"ci": F.floor(F.col("lat") / tol), "cj": F.floor(F.col("lon") / tol)}))
     cells = stable(_cells(pts))
+    near = stable(_with_company(cells))
+    corner_pts = stable(pts.join(_corner_cells(near, tol), [*GROUP, "ci", "cj"], "left_semi"))
     edges = (
-        _side_edges(cells, tol)
-        .unionByName(_diagonal_edges(pts, cells, tol, +1))
-        .unionByName(_diagonal_edges(pts, cells, tol, -1))
-    )
-    labels = connected_labels(edges)
-    keyed = pts.join(cells.select(*GROUP, "ci", "cj", "node"), [*GROUP, "ci", "cj"])
-    labelled = keyed.join(labels, "node", "left").select(
-        "recordKey", F.coalesce("label", "node").alias("cluster_id")
-    )
-    sizes = labelled.groupBy("cluster_id").agg(F.count(F.lit(1)).alias("cluster_size"))
-    return labelled.join(sizes, "cluster_id").where(F.col("cluster_size") >= 2).select(
-        "recordKey", "cluster_id", "cluster_size"
+        _side_edges(near, tol)
+        .unionByName(_diagonal_edges(corner_pts, near, tol, +1))
+        .unionByName(_diagonal_edges(corner_pts, near, tol, -1))
     )
+    # A cell with a link or with several records belongs to a cluster of two or more; its records are looked up last.
+    labelled = cells.join(connected_labels(edges), "node", "left").where("label IS NOT NULL OR records > 1")
+    members = stable(labelled.select(*GROUP, "ci", "cj", "records", F.coalesce("label", "node").alias("cluster_id")))
+    sizes = members.groupBy("cluster_id").agg(F.sum("records").alias("cluster_size"))
+    return pts.join(members.join(sizes, "cluster_id"), [*GROUP, "ci", "cj"]).select("recordKey", "cluster_id", "cluster_size")

@@ -61,13 +61,12 @@ def exact_duplicates(df: DataFrame) -> DataFrame:
 def latest_rows(df: DataFrame) -> DataFrame:
     """One row per recordKey: the version with the greatest lastInterpreted.
 
-    A ``max_by`` over the recency order: partially aggregated on every task,
-    and deterministic when different versions tie on time.
+    The greatest row in recency order, which holds all columns, so each row is
+    shuffled once: partially aggregated on every task, and deterministic when
+    different versions tie on time.
     """
     cols = df.columns
-    latest = df.groupBy(KEY).agg(
-        F.max_by(F.struct(*[F.col(c) for c in cols if c != KEY]), recency(cols)).alias("_row")
-    )
+    latest = df.groupBy(KEY).agg(F.max(recency(cols)).alias("_row"))
     return latest.select(KEY, "_row.*").select(*cols)
 
 
@@ -83,7 +82,7 @@ def current_versions(df: DataFrame, repeats: bool = False) -> DataFrame:
     cols = df.columns
     fp = df.withColumn("_fp", fingerprint(df))
     merged = fp.groupBy(KEY).agg(
-        F.max_by(F.struct(*[F.col(c) for c in cols if c != KEY]), recency(cols)).alias("_row"),
+        F.max(recency(cols)).alias("_row"),
         F.count_distinct("_fp").alias("versions"),
         F.count(F.lit(1)).alias("_rows"),
     )
@@ -159,9 +158,8 @@ def upsert_current(spark, table: str, incoming: DataFrame, buckets: int | None =
     if stored:
         rows = rows.unionByName(spark.read.schema(rows.drop("_stored").schema).parquet(*stored).withColumn("_stored", F.lit(1)))
         seen = seen.unionByName(spark.read.parquet(*[parts[f"seen/{b}"] for b in touched if f"seen/{b}" in parts]))
-    current = rows.groupBy(KEY).agg(
-        F.max_by(F.struct(*[F.col(c) for c in cols if c != KEY], "_fp"), recency(cols, "_stored")).alias("_row")
-    ).select(KEY, "_row.*").select(*cols, "_fp")
+    latest = rows.groupBy(KEY).agg(F.max(recency([*cols, "_fp"], "_stored")).alias("_row"))
+    current = latest.select(KEY, "_row.*").select(*cols, "_fp")
     target = new_folder(table)
     for kind, df in (("rows", current), ("seen", seen.distinct())):
         df.withColumn("_bucket", bucket(buckets)).write.partitionBy("_bucket").parquet(f"{target}/{kind}")

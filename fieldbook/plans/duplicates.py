@@ -11,6 +11,7 @@ from fieldbook.operators import quality as Q
 from fieldbook.operators import versions as V
 from fieldbook.operators.names import with_folded
 from fieldbook.plans.quality import occurrences, valid_records
+from fieldbook.sources.workspace import stable
 
 
 def cluster_points(occ: DataFrame) -> DataFrame:
@@ -20,9 +21,9 @@ def cluster_points(occ: DataFrame) -> DataFrame:
     rows = current.where(
         F.col("is_valid") & F.col("event_date").isNotNull() & is_finite(lat) & is_finite(lon)
     )
-    return with_folded(rows, "scientificName", "name_key").select(
-        "recordKey", "name_key", "event_date", lat.alias("lat"), lon.alias("lon")
-    )
+    # Read twice, for the distinct names and the points: find the current rows once.
+    points = stable(rows.select("recordKey", "scientificName", "event_date", lat.alias("lat"), lon.alias("lon")))
+    return with_folded(points, "scientificName", "name_key").select("recordKey", "name_key", "event_date", "lat", "lon")
 
 
 def duplicate_cluster_components(spark: SparkSession, tables: str) -> DataFrame:

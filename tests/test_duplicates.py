@@ -50,6 +50,11 @@ def test_clusters_match_brute_force(spark, data_root, scale):
     assert got == expected
 
 
+def test_current_rows_are_found_once(spark, sf001):
+    # Names and points are both taken from the stored points, not from the table again.
+    assert PD.cluster_points(PQ.occurrences(spark, sf001)).inputFiles() == []
+
+
 def test_clusters_link_transitively_across_cells(spark):
     # A chain of points 0.009 apart crossing several grid cells, a diagonal
     # pair, and a lone point just too far away; made up for the test.
