@@ -28,15 +28,16 @@ PUBLISHED = (
 MERGED = "record_id long, province_code string, accepted_key long, event_day date, known_as long, outcome string"
 
 
-def newest_rows(occ: DataFrame, columns: list[str]) -> DataFrame:
-    """Each recordKey's newest row, and whether different rows tie for it (``conflict``).
+def newest_rows(occ: DataFrame, columns: list[str], roles: Roles) -> DataFrame:
+    """Each recordKey's newest row, validated, and whether different rows tie for it (``conflict``).
 
     The greatest and smallest fingerprint at the newest time differ exactly if
     different rows stand there, so one partial aggregate finds both.
     """
     fp = fingerprint(occ)
     kept = F.struct(*[c for c in columns if c != KEY])
-    newest = occ.select(KEY, kept.alias("row"), F.struct(ORDER, fp.alias("fp")).alias("high"), F.struct(ORDER, F.bitwise_not(fp).alias("fp")).alias("low"))
+    # Validated first, as the outcome takes less room in the shuffle than the columns it comes from.
+    newest = validate(occ, roles=roles).select(KEY, kept.alias("row"), F.struct(ORDER, fp.alias("fp")).alias("high"), F.struct(ORDER, F.bitwise_not(fp).alias("fp")).alias("low"))
     return (
         newest.groupBy(KEY)
         .agg(F.max_by("row", "high").alias("row"), F.max("high").alias("high"), F.max("low").alias("low"))
@@ -62,8 +63,8 @@ def current_records(occ: DataFrame, taxa: DataFrame, provinces: DataFrame) -> Da
     the others.
     """
     roles = Roles.resolve(occ)
-    columns = [KEY, "datasetKey", ORDER, "taxonKey", roles.region, roles.entity, roles.date, roles.country, roles.latitude, roles.longitude]
-    current = stable(validate(newest_rows(occ, columns), roles=roles))
+    columns = [KEY, "datasetKey", ORDER, "taxonKey", roles.region, roles.latitude, roles.longitude]
+    current = stable(newest_rows(occ, [*columns, "event_date", "event_date_raw", "is_valid", "invalid_reason"], roles))
     out = F.col("conflict") | ~F.col("is_valid")
     placed = join_dimension(with_province(current, provinces, roles.region), accepted_names(taxa), "taxonKey")
     return placed.select(

@@ -6,7 +6,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from fieldbook.operators import deliveries, ranges
+from fieldbook.operators import deliveries, nearest, ranges
 from fieldbook.operators.nearest import nearest_known
 from fieldbook.plans import publishing
 from fieldbook.plans import surveys as S
@@ -92,6 +92,25 @@ def test_partner_distances_match_every_pair(spark, data_root):
         assert way is None or r["distance_km"] == pytest.approx(way, abs=2e-3)
 
 
+def test_positions_lie_in_their_numbered_cube(spark):
+    places = [(0.0, 0.0), (90.0, 0.0), (-90.0, 12.0), (0.0, 180.0), (0.0, -90.0), (-2.19, -79.88), (51.5, -0.12)]
+    points = nearest.with_position(spark.createDataFrame(places, "latitude double, longitude double"), "latitude", "longitude")
+    for side in nearest.CUBE_SIDES_KM:
+        cubes = points.withColumn("cube", nearest._cube(side))
+        assert [r[0] for r in cubes.select(nearest._to_cube(F.col("cube"), side)).collect()] == [0.0] * len(places)
+        assert cubes.where(nearest._to_cube(F.col("cube") + 2, side) >= (0.99 * side) ** 2).count() == len(places)
+
+
+def test_newest_rows_carry_their_validity_instead_of_its_columns(spark):
+    # Made-up record: its correction, interpreted a day later, lacks the region.
+    rows = [(1, "2024-01-01 00:00:00", "Napo", "2020-05-06"), (1, "2024-01-02 00:00:00", None, "2020-05-07")]
+    occ = spark.createDataFrame(rows, "recordKey long, at string, stateProvince string, eventDate string").select(
+        "recordKey", F.col("at").cast("timestamp").alias("lastInterpreted"), "stateProvince", F.lit("Aa bb").alias("scientificName"), "eventDate"
+    )
+    newest = S.P.newest_rows(occ, ["recordKey", "event_date_raw", "is_valid"], S.P.Roles.resolve(occ))
+    assert [tuple(r) for r in newest.collect()] == [(1, "2020-05-07", False, False)]
+
+
 def test_hull_keeps_outer_corners_only():
     square = [(0.0, 0.0), (4.0, 0.0), (4.0, 4.0), (0.0, 4.0)]
     inner = [(x / 2, y / 2) for x in range(9) for y in range(9)]
