@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fieldbook.llm.word_tokens import tokenizer_json, word_tokens
+from fieldbook.llm.word_tokens import TEXTS, tokenizer_json, word_tokens
 from fieldbook.sources.tables import read_table
 from fieldbook.sources.workspace import fresh_dir
 
@@ -70,11 +70,11 @@ def encode_documents(docs: DataFrame, tokenizer: str, end: int = END_OF_DOCUMENT
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words, directions = word_tokens(shared.value), _directions()
         for batch in batches:
-            ids = words.encode(batch.column(1).to_pylist(), end)
-            if not ids:
-                continue
-            keys = curve_keys(ids, directions)
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(keys, pa.int64()), pa.array(ids, pa.binary())], ["doc_id", "key", "ids"])
+            for at in range(0, batch.num_rows, TEXTS):
+                doc_ids, texts = batch.slice(at, TEXTS).columns
+                ids = words.encode(texts, end)
+                keys = curve_keys(ids, directions)
+                yield pa.RecordBatch.from_arrays([doc_ids, pa.array(keys, pa.int64()), pa.array(ids, pa.binary())], ["doc_id", "key", "ids"])
 
     return docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(run, "doc_id long, key long, ids binary")
 

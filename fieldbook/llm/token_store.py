@@ -140,8 +140,8 @@ def write_shards(docs: DataFrame, path: str, tokenizer: str, end: int = END_OF_D
             return pa.RecordBatch.from_arrays([pa.array([v], f.type) for v, f in zip(row, schema, strict=True)], schema=schema)
 
         for batch in batches:
-            doc_ids, texts, parts = (c.to_pylist() for c in batch.columns)
-            for doc_id, encoded, part in zip(doc_ids, words.encode(texts, end), parts, strict=True):
+            doc_ids, texts, parts = batch.columns
+            for doc_id, encoded, part in zip(doc_ids.to_pylist(), words.encode(texts, end), parts.to_pylist(), strict=True):
                 ids.append(doc_id)
                 found.append(encoded)
                 tokens += len(found[-1]) // 4

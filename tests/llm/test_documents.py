@@ -269,6 +269,24 @@ def test_words_with_marks_encode_like_the_library():
         assert np.frombuffer(own.encode([word], 9)[0], "<u4").tolist()[:-1] == library.encode(word, add_special_tokens=False).ids
 
 
+def test_new_words_reach_the_library_together():
+    text = tokenizer_json("word_bpe_49k.json")
+    own, library = WordTokens(text), Tokenizer.from_str(text)
+    calls = []
+
+    class Counting:
+        def encode_batch_fast(self, texts, **options):
+            calls.extend(texts)
+            return library.encode_batch_fast(texts, **options)
+
+    own.tokenizer = Counting()
+    rng = random.Random(2)
+    texts = [" ".join("".join(rng.choices("abcdeéßжд", k=rng.randint(1, 12))) + rng.choice(["", ",", "?!"]) for _ in range(40)) for _ in range(50)]
+    found = own.encode([*texts, None], 9)
+    assert len(calls) < 10
+    assert [np.frombuffer(ids, "<u4").tolist() for ids in found] == [[*library.encode(t, add_special_tokens=False).ids, 9] for t in [*texts, ""]]
+
+
 def test_hilbert_neighbours_touch():
     for d in (2, 3):
         cells = np.array(list(itertools.product(range(8), repeat=d)))
