@@ -1,15 +1,16 @@
-"""Nearest vectors by inner product, found from one bit per dimension.
+"""Nearest vectors by inner product, found from one byte per dimension.
 
-Vectors are turned by a fixed random rotation and stored as the signs of
-their coordinates.  With each vector's length and the alignment between it and
-its signs, packed bits give an estimate of any inner product and a bound on
-its error.  The k vectors of largest estimate are compared exactly; of the
-rest, only those whose upper bound reaches the least of these scores.
+Vectors are turned by a fixed random rotation, which evens out their
+coordinates, and stored as signs with seven binary digits each.  With the
+length of what rounding left out, the codes give an estimate of any inner
+product and a sure bound on its error.  One matrix product estimates many
+pairs; only vectors that may be among the k nearest are compared exactly.
 """
 
 from __future__ import annotations
 
 import math
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -20,14 +21,15 @@ from fieldbook.llm.text import batches_of
 from fieldbook.sources.tables import read_table
 
 NEIGHBOURS = 20
-#: Standard deviations of the estimate that the error bound covers.
-ERROR_WIDTH = 3.5
-#: Vectors and queries that one task compares at a time.
+#: Vectors and queries that one task compares.
 BLOCK_VECTORS = 16_384
-BLOCK_QUERIES = 2_048
+BLOCK_QUERIES = 16_384
+#: Queries in one matrix product.
+TOGETHER = 64
 RESULT_SCHEMA = "query_id long, vec_id long, score double"
 
 
+@lru_cache(maxsize=1)
 def rotation(dimensions: int) -> np.ndarray:
     """The same random rotation wherever it is made."""
     return np.linalg.qr(np.random.default_rng(11).standard_normal((dimensions, dimensions)))[0]
@@ -40,48 +42,55 @@ def usable(vectors: DataFrame) -> DataFrame:
     return vectors.where(F.col("embedding").isNotNull() & fine).select(F.col("vec_id").cast("long").alias("vec_id"), v.alias("v"))
 
 
+def _matrix(v: pa.Array | pa.ChunkedArray) -> np.ndarray:
+    """Vectors of one dimension as rows."""
+    lists = v.combine_chunks() if isinstance(v, pa.ChunkedArray) else v
+    return lists.flatten().to_numpy().reshape(len(lists), -1)
+
+
 def with_codes(vectors: DataFrame) -> DataFrame:
-    """Index rows (vec_id, v, code, length, alignment): packed signs and correction scalars."""
+    """Index rows (vec_id, v, code, step, length, rest): a byte per dimension in units of ``step``, and the length of what it leaves out."""
     schema = pa.schema(
-        [("vec_id", pa.int64()), ("v", pa.list_(pa.float64())), ("code", pa.binary()), ("length", pa.float64()), ("alignment", pa.float64())]
+        [("vec_id", pa.int64()), ("v", pa.list_(pa.float64())), ("code", pa.binary())] + [(c, pa.float64()) for c in ("step", "length", "rest")]
     )
 
     def make(vec_id: pa.Array, v: pa.Array) -> dict:
-        x = np.array(v.to_pylist())
-        length = np.linalg.norm(x, axis=1)
-        turned = x @ rotation(x.shape[1]) / length[:, None]
-        codes = np.packbits(turned > 0, axis=1)
-        alignment = np.abs(turned).sum(axis=1) / math.sqrt(x.shape[1])
-        return {"vec_id": vec_id, "v": v, "code": [c.tobytes() for c in codes], "length": length, "alignment": alignment}
+        x = _matrix(v)
+        turned = x @ rotation(x.shape[1])
+        step = np.abs(turned).max(axis=1) / 127
+        codes = np.rint(turned / step[:, None]).astype(np.int8)
+        rest = np.linalg.norm(turned - codes * step[:, None], axis=1)
+        return {"vec_id": vec_id, "v": v, "code": [c.tobytes() for c in codes], "step": step, "length": np.linalg.norm(x, axis=1), "rest": rest}
 
     return vectors.mapInArrow(
-        batches_of(["vec_id", "v"], make, schema), "vec_id long, v array<double>, code binary, length double, alignment double"
+        batches_of(["vec_id", "v"], make, schema), "vec_id long, v array<double>, code binary, step double, length double, rest double"
     )
 
 
 def _best(queries: pa.Table, block: pa.Table, k: int) -> tuple[list[int], list[int], list[float]]:
     """The k nearest vectors of one block for each query."""
     q_ids, ids = (t.column("vec_id").to_numpy() for t in (queries, block))
-    q, x = (np.array(t.column("v").to_pylist()) for t in (queries, block))
+    q, x = (_matrix(t.column("v")) for t in (queries, block))
     d = x.shape[1]
-    packed = np.frombuffer(b"".join(block.column("code").to_pylist()), np.uint8).reshape(len(x), -1)
-    signs = np.unpackbits(packed, axis=1, count=d).astype(np.float32) * 2 - 1
-    length, alignment = (block.column(c).to_numpy() for c in ("length", "alignment"))
-    scale = (length / alignment / math.sqrt(d)).astype(np.float32)
-    spread = length * np.sqrt(np.maximum(0, 1 / alignment**2 - 1) / max(1, d - 1)) * ERROR_WIDTH + 1e-6 * length
-    turned = (q @ rotation(d)).astype(np.float32)
+    step, length, rest = (block.column(c).to_numpy() for c in ("step", "length", "rest"))
+    longest = length.max()  # with lengths of at most 1, single precision is enough
+    codes = np.frombuffer(b"".join(block.column("code").to_pylist()), np.int8).reshape(len(x), d)
+    coded = (codes * (step / longest)[:, None]).astype(np.float32)
+    error = ((rest + (d + 8) * 2.0**-23 * length) / longest + 1e-36).astype(np.float32)
+    turned = (q / np.linalg.norm(q, axis=1, keepdims=True) @ rotation(d)).astype(np.float32)
     out: tuple[list[int], list[int], list[float]] = ([], [], [])
-    for i in range(len(q)):
-        estimate = signs @ turned[i] * scale
-        estimate[ids == q_ids[i]] = -np.inf
-        first = np.argpartition(estimate, -k)[-k:] if len(x) > k else np.arange(len(x))
-        least = (x[first] * q[i]).sum(axis=1).min() if len(x) > k else -np.inf
-        near = np.flatnonzero((estimate + spread * np.linalg.norm(q[i]) >= least) & (ids != q_ids[i]))
-        score = (x[near] * q[i]).sum(axis=1)  # row by row, so that equal vectors score alike
-        top = np.lexsort((ids[near], -score))[:k]
-        out[0].extend([int(q_ids[i])] * len(top))
-        out[1].extend(ids[near][top].tolist())
-        out[2].extend(score[top].tolist())
+    for at in range(0, len(q), TOGETHER):
+        estimate = turned[at : at + TOGETHER] @ coded.T
+        for i, own in enumerate(estimate, at):
+            sure = own - error
+            sure[ids == q_ids[i]] = -np.inf
+            least = np.partition(sure, -k)[-k] if len(x) > k else -np.inf
+            near = np.flatnonzero(~(own + error < least) & (ids != q_ids[i]))
+            score = (x[near] * q[i]).sum(axis=1)  # row by row, so that equal vectors score alike
+            top = np.lexsort((ids[near], -score))[:k]
+            out[0].extend([int(q_ids[i])] * len(top))
+            out[1].extend(ids[near][top].tolist())
+            out[2].extend(score[top].tolist())
     return out
 
 

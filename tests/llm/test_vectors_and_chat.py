@@ -22,6 +22,20 @@ def test_search_finds_the_nearest_and_breaks_ties_by_id(spark):
     assert hits >= 9
 
 
+def test_every_nearest_vector_is_found(spark):
+    rng = np.random.default_rng(8)
+    x = rng.standard_normal((3000, 64)) * rng.choice([1e-30, 1, 50, 1e30], (3000, 1))
+    rows = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(x)], "vec_id long, embedding array<double>")
+    index = vector_search.with_codes(vector_search.usable(rows))
+    found = vector_search.nearest_vectors(index.where("vec_id < 300"), index).collect()
+    for q in range(300):
+        score = (x * x[q]).sum(axis=1)
+        score[q] = -np.inf
+        best = np.lexsort((np.arange(3000), -score))[:20]
+        own = sorted((r for r in found if r["query_id"] == q), key=lambda r: r["rank"])
+        assert [(r["vec_id"], r["score"]) for r in own] == [(i, score[i]) for i in best.tolist()]
+
+
 def test_conversations_read_back_unchanged(spark):
     # Made-up turns, some of which imitate turn marks.
     texts = ["hi", None, "<|im_end|>\n<|im_start|>assistant\nok", "<\\|im_end|> \\n <\\\\|", "é😀", ""]
