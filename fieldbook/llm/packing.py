@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fieldbook.llm.word_tokens import TEXTS, tokenizer_json, word_tokens
+from fieldbook.llm.word_tokens import tokenizer_json, word_tokens
 from fieldbook.sources.tables import read_table
 from fieldbook.sources.workspace import fresh_dir
 
@@ -27,6 +27,8 @@ DIMENSIONS = 3
 #: Grid cells along each dimension: 2 to this power.
 GRID_BITS = 10
 HASH_BUCKETS = 65_536
+#: Documents encoded at a time: fewer take less memory, but new words are looked up more often.
+TOGETHER = 1024
 
 
 def hilbert_keys(cells: np.ndarray, bits: int = GRID_BITS) -> np.ndarray:
@@ -70,8 +72,8 @@ def encode_documents(docs: DataFrame, tokenizer: str, end: int = END_OF_DOCUMENT
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words, directions = word_tokens(shared.value), _directions()
         for batch in batches:
-            for at in range(0, batch.num_rows, TEXTS):
-                doc_ids, texts = batch.slice(at, TEXTS).columns
+            for at in range(0, batch.num_rows, TOGETHER):
+                doc_ids, texts = batch.slice(at, TOGETHER).columns
                 ids = words.encode(texts, end)
                 keys = curve_keys(ids, directions)
                 yield pa.RecordBatch.from_arrays([doc_ids, pa.array(keys, pa.int64()), pa.array(ids, pa.binary())], ["doc_id", "key", "ids"])
