@@ -98,6 +98,55 @@ def test_layout_operators_preserve_reports(spark, sf0001):
     assert L.replicate_rows(valid, 0) is valid and L.replicate_rows(valid, None) is valid
 
 
+def _shuffled_bytes(df):
+    """Bytes that ``df`` writes for its shuffles."""
+
+    def written(node):
+        own = node.metrics().get("shuffleBytesWritten")
+        children = node.children()
+        return (own.get().value() if own.isDefined() else 0) + sum(written(children.apply(i)) for i in range(children.size()))
+
+    df.collect()
+    return written(df._jdf.queryExecution().executedPlan())
+
+
+def test_repartitioned_rows_travel_in_less_than_half_the_room(spark):
+    rows = spark.range(40_000, numPartitions=2).select(
+        "id",
+        F.concat(F.lit("Provincia "), F.hash("id") % 20).alias("region"),
+        F.concat(F.lit("Genus species"), F.hash("id", F.lit(1)) % 500).alias("name"),
+        *[(F.hash("id", F.lit(i)) % 50).cast("double").alias(f"x{i}") for i in range(8)],
+    )
+    spark.conf.set("spark.sql.adaptive.enabled", "false")  # so that the plan holds its figures
+    try:
+        assert _shuffled_bytes(L.repartition_rows(rows, 4)) < 0.5 * _shuffled_bytes(rows.repartition(4))
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+
+
+def test_repartitioned_rows_are_unchanged_and_evenly_dealt(spark):
+    rows = spark.range(0, 3000, numPartitions=3).select(
+        (F.col("id") % 700).alias("a.b"),  # with copies
+        F.when(F.col("id") % 3 > 0, F.col("id").cast("string")).alias("name"),
+        F.col("id").cast("string").alias("name"),
+        F.create_map(F.lit("k"), "id").alias("m"),
+        F.array(F.struct(F.lit(None).cast("string").alias("x"), F.lit("ñ").alias("y"))).alias("s"),
+        F.timestamp_micros(F.col("id") - 10**15).alias("t"),
+        F.lit(None).cast("decimal(20,3)").alias("d"),
+    )
+    dealt = L.repartition_rows(rows, 7)
+    assert dealt.schema == rows.schema
+    assert sorted(map(str, dealt.collect())) == sorted(map(str, rows.collect()))
+    sizes = dealt.rdd.mapPartitions(lambda part: [sum(1 for _ in part)]).collect()
+    assert len(sizes) == 7 and max(sizes) - min(sizes) <= 3
+    # Many partitions of two rows each don't all end in the same place.
+    sizes = L.repartition_rows(spark.range(100, numPartitions=50), 8).rdd.mapPartitions(lambda part: [sum(1 for _ in part)]).collect()
+    assert sum(sizes) == 100 and max(sizes) <= 16
+    spans = spark.range(10).select(F.expr("make_interval(0, 0, 0, int(id))").alias("span"))
+    assert L.repartition_rows(spans, 3).count() == 10
+    assert L.repartition_rows(spark.range(10).select(), 3).count() == 10
+
+
 def test_invalid_rate_forms_agree_and_laws_hold(spark, sf0001, workdir):
     annotated = PQ.validated(spark, sf0001)
     one = sorted(map(tuple, R.invalid_rate_by_region(annotated).collect()))
